@@ -1,0 +1,7 @@
+"""Adapter for the leadership fund's grant pages (labelled meta buckets)."""
+
+from __future__ import annotations
+
+# Host and url pattern of the fund's grant pages in its sitemaps.
+SITEMAP_HOSTS = ("www.leadership-fund.example",)
+SITEMAP_PATTERN = r"/grants/[^/?#]+/?$"

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from grantlake.operators import currency, validate
 from grantlake.plans import award_reports as ar
-from grantlake.plans import nih_api, nih_bulk
+from grantlake.adapters import pages_funders as web
+from grantlake.plans import lake, nih_api, nih_bulk, pages
 from grantlake.sources import payloads as pl
 from grantlake.sources.tables import read_table
 
@@ -192,3 +193,58 @@ def mellon_missing_details(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def grants_by_url(spark: SparkSession, base_dir: str) -> DataFrame:
     return pl.grants_by_url(_payloads(spark, base_dir))
+
+
+# Landed pages -------------------------------------------------------------
+
+def _pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "grant_pages")
+
+
+def latest_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pages.latest_pages(_pages(spark, base_dir))
+
+
+def page_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pages.page_text(_pages(spark, base_dir))
+
+
+def page_links(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pages.page_links(_pages(spark, base_dir))
+
+
+def sitemap_grant_urls(spark: SparkSession, base_dir: str, hosts: Sequence[str] | None = None,
+                       pattern: str | None = None) -> DataFrame:
+    """Grant urls of the leadership fund's sitemaps unless other rules are given."""
+    from grantlake.adapters.templeton import SITEMAP_HOSTS, SITEMAP_PATTERN
+    return pages.sitemap_grant_urls(_pages(spark, base_dir), hosts or SITEMAP_HOSTS, pattern or SITEMAP_PATTERN)
+
+
+# Funder adapters and the lake ---------------------------------------------
+
+def _page_adapter(fn):
+    def job(spark: SparkSession, base_dir: str) -> DataFrame:
+        return lake.with_record_ids(fn(_pages(spark, base_dir)))
+    job.__name__ = fn.__name__
+    job.__doc__ = fn.__doc__
+    return job
+
+
+awards_dfg = _page_adapter(web.awards_dfg)
+awards_helmsley = _page_adapter(web.awards_helmsley)
+awards_templeton = _page_adapter(web.awards_templeton)
+awards_macarthur = _page_adapter(web.awards_macarthur)
+awards_moore = _page_adapter(web.awards_moore)
+
+
+def awards_sshrc(spark: SparkSession, base_dir: str) -> DataFrame:
+    return lake.with_record_ids(web.awards_sshrc(_pages(spark, base_dir), _rates(spark, base_dir)))
+
+
+def build_award_lake(spark: SparkSession, base_dir: str, as_of_year: int = DEFAULT_AS_OF_YEAR) -> DataFrame:
+    return lake.build_award_lake(spark, base_dir, as_of_year)
+
+
+def publish_awards(spark: SparkSession, base_dir: str, as_of_year: int = DEFAULT_AS_OF_YEAR,
+                   max_bytes: int = 80_000_000, out_dir: str | None = None) -> DataFrame:
+    return lake.publish_awards(_awards(spark, base_dir), as_of_year, max_bytes, out_dir)
