@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from grantlake.adapters.common import (conform_awards, first_pi_name, funder_columns, identifier, money,
                                        named_only, participant)
@@ -16,6 +17,7 @@ from grantlake.functions.dates import date_from_epoch_millis, days_label, first_
 from grantlake.functions.text import blank_to_null, join_levels, join_present
 from grantlake.operators.dedupe import keep_first
 from grantlake.operators.joins import join_dimension
+from grantlake.schema import PARTICIPANT
 from grantlake.sources import payloads as pl
 
 # Comment on NIH subproject records, whose amounts are part of the parent's.
@@ -78,7 +80,7 @@ def awards_nih(payloads: DataFrame, agencies: DataFrame) -> DataFrame:
         "recipient_org_name": F.col("org_name"),
         "recipient_org_location": postal_location(F.coalesce("org_city", "city"), F.col("org_zipcode"),
                                                   F.coalesce("org_country", "country")),
-        "pi_name": first_pi_name(F.coalesce(people, F.array().cast(people.dataType))),
+        "pi_name": first_pi_name(F.coalesce(people, F.array().cast(T.ArrayType(PARTICIPANT)))),
         "named_participants": people,
         "grant_year": F.year(start),
         "grant_duration": days_label(start, end),
@@ -107,7 +109,7 @@ def awards_rwjf(payloads: DataFrame) -> DataFrame:
     people = named_only(F.transform(contacts, lambda c: participant(
         blank_to_null(_g(c, "$.name")), F.coalesce(_g(c, "$.role") == "Project Director", F.lit(False)),
         _g(c, "$.role"), identifiers=identifier("email", _g(c, "$.email")))))
-    pis = F.transform(F.filter(F.coalesce(people, F.array().cast(people.dataType)),
+    pis = F.transform(F.filter(F.coalesce(people, F.array().cast(T.ArrayType(PARTICIPANT))),
                                lambda p: p.getField("is_pi")), lambda p: p.getField("full_name"))
     start = date_from_epoch_millis(_g(rec, "$.startDate", "bigint"))
     end = date_from_epoch_millis(_g(rec, "$.endDate", "bigint"))
