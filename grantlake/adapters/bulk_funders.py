@@ -131,7 +131,7 @@ def awards_wellcome(rows: DataFrame, rates: DataFrame, crawled_at: dt.datetime)
     main = (df.groupBy("funding_org_name").agg(F.count(F.lit(1)).alias("_n"))
               .agg(F.max(F.struct("_n", F.col("funding_org_name"))).alias("_m"))
               .select(F.col("_m.funding_org_name").alias("_main_funder")))
-    df = join_dimension(df, main, F.col("funding_org_name") == F.col("_main_funder"), "left")
+    df = join_dimension(df, main, F.col("funding_org_name") == F.col("_main_funder"), "left", row_bound=1)
     lead = blank_to_null(F.col("lead_applicant"))
     people = F.concat(
         F.when(lead.isNotNull(), F.array(participant(lead, True, "Lead Applicant",

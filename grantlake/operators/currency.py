@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from grantlake.operators.joins import join_dimension
+from grantlake.operators.joins import MAX_BROADCAST_ROWS, count_upto, join_dimension
 
 
 def currency_code(col: str | Column = "award_currency") -> Column:
@@ -83,8 +83,12 @@ def convert_currency_asof(awards: DataFrame, rates: DataFrame, date_col: str = "
     cur = currency_code()
     keyed = awards.withColumn("_code", cur).withColumn(
         "_lookup_day", F.when(F.col("_code") != "USD", F.col(date_col)))
+    # Each rate row offers itself to at most lookback + 1 days, and EUR adds
+    # one pair per USD row, so the dense table is bounded by the raw table.
+    bound = 2 * count_upto(rates, MAX_BROADCAST_ROWS) * (lookback + 1)
     joined = join_dimension(keyed, dense,
-                            (F.col("_lookup_day") == F.col("_day")) & (F.col("_code") == F.col("_cur")))
+                            (F.col("_lookup_day") == F.col("_day")) & (F.col("_code") == F.col("_cur")),
+                            row_bound=bound)
     amount = F.col("award_amount")
     usd = (F.when(F.col("_code") == "USD", amount)
             .when(F.col("_rate_date").isNotNull(), amount / F.col("cur_per_eur") * F.col("usd_per_eur")))
@@ -143,8 +147,14 @@ def convert_currency_interpolated(awards: DataFrame, rates: DataFrame, year_col:
                    .withColumn("_day", F.when(year.between(1900, 2100) & (F.col("_code") != "USD"),
                                               F.make_date(year, F.lit(1), F.lit(1)))))
     keyed = keyed.withColumn("_cur_day", F.when(F.col("_code") != "EUR", F.col("_day")))
-    joined = join_dimension(keyed, cur_side, (F.col("_cur_day") == F.col("_cd")) & (F.col("_code") == F.col("_cc")))
-    joined = join_dimension(joined, usd_side, F.col("_day") == F.col("_ud"))
+    # One row per currency and 1 January inside its series: at most the
+    # currencies times the years the whole table spans.
+    span = rates.agg(F.count_distinct("currency").alias("c"),
+                     (F.year(F.max("rate_date")) - F.year(F.min("rate_date")) + 1).alias("y")).first()
+    bound = (span["c"] or 0) * (span["y"] or 0)
+    joined = join_dimension(keyed, cur_side, (F.col("_cur_day") == F.col("_cd")) & (F.col("_code") == F.col("_cc")),
+                            row_bound=bound)
+    joined = join_dimension(joined, usd_side, F.col("_day") == F.col("_ud"), row_bound=bound)
     cur_rate = F.when(F.col("_code") == "EUR", F.lit(1.0)).otherwise(F.col("_cur_rate"))
     amount = F.col("award_amount")
     usd = (F.when(F.col("_code") == "USD", amount)

@@ -22,8 +22,21 @@ def fits_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
 
 
 def join_dimension(fact: DataFrame, dim: DataFrame, on: str | Sequence[str] | object,
-                   how: str = "left", max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                   how: str = "left", max_rows: int = MAX_BROADCAST_ROWS,
+                   row_bound: int | None = None) -> DataFrame:
     """Join a fact table to a dimension, broadcasting the dimension when its
-    row count is proven small, and leaving a shuffle join otherwise."""
-    side = F.broadcast(dim) if fits_broadcast(dim, max_rows) else dim
+    row count is proven small, and leaving a shuffle join otherwise.
+
+    ``row_bound`` is an upper bound on the dimension's rows that the caller
+    has proven from cheaper facts (for a table derived from a small input,
+    the input's size times the most rows one input row can yield); without
+    it, the dimension itself is counted up to ``max_rows + 1`` rows.
+    """
+    small = row_bound <= max_rows if row_bound is not None else fits_broadcast(dim, max_rows)
+    side = F.broadcast(dim) if small else dim
     return fact.join(side, on, how)
+
+
+def count_upto(df: DataFrame, cap: int = MAX_BROADCAST_ROWS) -> int:
+    """Rows of ``df``, counted only up to ``cap + 1``."""
+    return df.limit(cap + 1).count()

@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from grantlake.operators import currency, validate
 from grantlake.plans import award_reports as ar
+from grantlake.adapters import bulk_funders as bulk
 from grantlake.adapters import pages_funders as web
+from grantlake.adapters import payload_funders as api
 from grantlake.plans import lake, nih_api, nih_bulk, pages
 from grantlake.sources import payloads as pl
 from grantlake.sources.tables import read_table
@@ -72,8 +74,17 @@ def validate_all(spark: SparkSession, base_dir: str, as_of_year: int = DEFAULT_A
 
 
 def quarantine_awards(spark: SparkSession, base_dir: str, as_of_year: int = DEFAULT_AS_OF_YEAR,
-                      additional_required: Sequence[str] = ()) -> DataFrame:
-    return ar.quarantine_report(_awards(spark, base_dir), as_of_year, additional_required)
+                      additional_required: Sequence[str] = (), out_dir: str | None = None) -> DataFrame:
+    """Per award: whether it is good and the rules it breaks.  With
+    ``out_dir``, good rows go to ``<out_dir>/good`` and quarantined rows, with
+    their rules, to ``<out_dir>/quarantined``, as Parquet tables."""
+    awards = _awards(spark, base_dir)
+    if out_dir:
+        good, bad = validate.quarantine_awards(awards, as_of_year, additional_required)
+        base = out_dir.rstrip("/")
+        good.write.mode("overwrite").parquet(f"{base}/good")
+        bad.write.mode("overwrite").parquet(f"{base}/quarantined")
+    return ar.quarantine_report(awards, as_of_year, additional_required)
 
 
 def duplicate_grant_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -241,8 +252,61 @@ def awards_sshrc(spark: SparkSession, base_dir: str) -> DataFrame:
     return lake.with_record_ids(web.awards_sshrc(_pages(spark, base_dir), _rates(spark, base_dir)))
 
 
-def build_award_lake(spark: SparkSession, base_dir: str, as_of_year: int = DEFAULT_AS_OF_YEAR) -> DataFrame:
-    return lake.build_award_lake(spark, base_dir, as_of_year)
+def awards_gates(spark: SparkSession, base_dir: str, crawled_at: dt.datetime = lake.DEFAULT_CRAWLED_AT) -> DataFrame:
+    """Committed-grants CSV export mapped to awards."""
+    return lake.with_record_ids(bulk.awards_gates(read_table(spark, base_dir, "gates_rows"), crawled_at))
+
+
+def awards_neh(spark: SparkSession, base_dir: str, crawled_at: dt.datetime = lake.DEFAULT_CRAWLED_AT) -> DataFrame:
+    """Humanities grant CSVs (one per decade) mapped to awards."""
+    return lake.with_record_ids(bulk.awards_neh(read_table(spark, base_dir, "neh_rows"), crawled_at))
+
+
+def awards_arcadia(spark: SparkSession, base_dir: str,
+                   crawled_at: dt.datetime = lake.DEFAULT_CRAWLED_AT) -> DataFrame:
+    """The arts-and-environment fund's 360Giving export mapped to awards."""
+    return lake.with_record_ids(bulk.awards_arcadia(read_table(spark, base_dir, "giving_rows"),
+                                                    _rates(spark, base_dir), crawled_at))
+
+
+def awards_wellcome(spark: SparkSession, base_dir: str,
+                    crawled_at: dt.datetime = lake.DEFAULT_CRAWLED_AT) -> DataFrame:
+    """The biomedical trust's 360Giving export mapped to awards, amounts converted to US dollars."""
+    return lake.with_record_ids(bulk.awards_wellcome(read_table(spark, base_dir, "giving_rows"),
+                                                     _rates(spark, base_dir), crawled_at))
+
+
+def awards_nih(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Health-funder search payloads mapped to awards, agencies enriched from the agency table."""
+    return lake.with_record_ids(api.awards_nih(_payloads(spark, base_dir), read_table(spark, base_dir, "agencies")))
+
+
+def _payload_adapter(fn):
+    def job(spark: SparkSession, base_dir: str) -> DataFrame:
+        return lake.with_record_ids(fn(_payloads(spark, base_dir)))
+    job.__name__ = fn.__name__
+    job.__doc__ = fn.__doc__
+    return job
+
+
+awards_rwjf = _payload_adapter(api.awards_rwjf)
+awards_czi = _payload_adapter(api.awards_czi)
+awards_knight = _payload_adapter(api.awards_knight)
+awards_nasa = _payload_adapter(api.awards_nasa)
+awards_mellon = _payload_adapter(api.awards_mellon)
+awards_kress = _payload_adapter(api.awards_kress)
+
+
+def build_award_lake(spark: SparkSession, base_dir: str, as_of_year: int = DEFAULT_AS_OF_YEAR,
+                     out_dir: str | None = None) -> DataFrame:
+    """Every adapter's awards stacked by column name, one current row per
+    grant id, flagged by validation.  With ``out_dir`` the lake is also
+    written as Parquet, one folder per source."""
+    awards = lake.build_award_lake(spark, base_dir, as_of_year)
+    if out_dir:
+        lake.write_award_lake(awards, out_dir)
+        return spark.read.parquet(out_dir)
+    return awards
 
 
 def publish_awards(spark: SparkSession, base_dir: str, as_of_year: int = DEFAULT_AS_OF_YEAR,

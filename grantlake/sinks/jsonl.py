@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from grantlake.operators.joins import join_dimension
 from grantlake.schema import AWARD_COLUMNS
 
 DEFAULT_MAX_BYTES = 80_000_000
@@ -30,11 +29,19 @@ def award_line(cols: list[str] | None = None) -> Column:
 
 
 def plan_shards(awards: DataFrame, max_bytes: int = DEFAULT_MAX_BYTES, key: str = "source",
-                order: list[str] | None = None, buckets: int = DEFAULT_BUCKETS) -> tuple[DataFrame, DataFrame]:
+                order: list[str] | None = None, buckets: int | None = None) -> tuple[DataFrame, DataFrame]:
     """(lines, quarantined): lines carry key, shard, line and n_bytes;
-    quarantined lists the lines longer than ``max_bytes``."""
+    quarantined lists the lines longer than ``max_bytes``.
+
+    ``buckets`` defaults to four per shuffle partition (at least
+    ``DEFAULT_BUCKETS``), so a source holding a large share of all rows is
+    still spread over many tasks at cluster scale.
+    """
     if max_bytes < 2:
         raise ValueError("max_bytes must allow at least one character and a newline")
+    if buckets is None:
+        parts = int(awards.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+        buckets = max(DEFAULT_BUCKETS, 4 * parts)
     order = order or ["grant_id", "_crawled_at"]
     lines = awards.select(F.col(key), *order, award_line().alias("line"))
     lines = lines.withColumn("n_bytes", (F.octet_length("line") + 1).cast("bigint"))
@@ -50,8 +57,12 @@ def plan_shards(awards: DataFrame, max_bytes: int = DEFAULT_MAX_BYTES, key: str
         F.coalesce(F.sum("_bucket_bytes").over(
             by_key.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_bucket_start"),
         F.max("_longest").over(by_key).alias("_longest"))
-    within = Window.partitionBy(key, "_bucket").orderBy(*order, "line")
-    placed = join_dimension(kept, offsets, [key, "_bucket"], "inner").withColumn(
+    # Rows frame, so that identical lines still get distinct offsets.
+    within = (Window.partitionBy(key, "_bucket").orderBy(*order, F.xxhash64("line"))
+                    .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    # A shuffle join on (key, bucket): the running sum below needs that same
+    # distribution, so the join adds no exchange of its own.
+    placed = kept.join(offsets, [key, "_bucket"], "inner").withColumn(
         "_start", F.col("_bucket_start") + F.sum("n_bytes").over(within) - F.col("n_bytes"))
     span = F.lit(max_bytes) - F.col("_longest") + 1
     planned = placed.withColumn("shard", F.floor(F.col("_start") / span).cast("int"))
