@@ -219,3 +219,43 @@ def visible_text(nodes: str | Column) -> Column:
     runs = F.filter(n, lambda x: (x.getField("tag") == TEXT_TAG) & x.getField("in_body") & ~x.getField("in_raw"))
     trimmed = F.transform(runs, lambda x: F.regexp_replace(x.getField("text"), r"(?U)^\s+|\s+$", ""))
     return F.array_join(F.filter(trimmed, lambda t: t != ""), " ")
+
+
+def direct_text(nodes: str | Column, element: Column) -> Column:
+    """Trimmed text runs that are direct children of ``element``, joined by
+    single spaces; null when there are none.  Labels nested in child
+    elements (``<div><span>Label</span> value</div>``) are left out."""
+    n = F.col(nodes) if isinstance(nodes, str) else nodes
+    runs = F.filter(n, lambda x: (x.getField("tag") == TEXT_TAG)
+                    & (x.getField("parent_id") == element.getField("node_id")))
+    trimmed = F.filter(F.transform(runs, lambda x: F.regexp_replace(x.getField("text"), r"(?U)^\s+|\s+$", "")),
+                       lambda t: t != "")
+    return F.when(F.size(trimmed) > 0, F.array_join(trimmed, " "))
+
+
+def text_runs_inside(nodes: str | Column, element: Column) -> Column:
+    """Trimmed, non-empty text runs anywhere inside ``element``, in order."""
+    n = F.col(nodes) if isinstance(nodes, str) else nodes
+    runs = F.filter(n, lambda x: (x.getField("tag") == TEXT_TAG) & ~x.getField("in_raw") & inside(x, element))
+    return F.filter(F.transform(runs, lambda x: F.regexp_replace(x.getField("text"), r"(?U)^\s+|\s+$", "")),
+                    lambda t: t != "")
+
+
+def explode_elements(df: DataFrame, pred, nodes: str = "nodes", item: str = "item",
+                     item_nodes: str = "item_nodes", pos: str = "pos") -> DataFrame:
+    """One row per element matching ``pred``: ``item`` is the element and
+    ``item_nodes`` its own subtree (the element first), cut out of the
+    page's array by id range, so lookups inside a repeated listing item scan
+    that item's nodes rather than the whole page.  The page's array is
+    dropped."""
+    exploded = df.select("*", F.posexplode(elements(nodes, pred)).alias(pos, item))
+    start = F.col(item).getField("node_id")
+    subtree = F.slice(F.col(nodes), start + 1, F.col(item).getField("end_id") - start + 1)
+    return exploded.withColumn(item_nodes, subtree).drop(nodes)
+
+
+def parent_of(nodes: str | Column, node: Column, first: Column) -> Column:
+    """The parent of ``node`` inside an array cut out by ``explode_elements``
+    whose first element is ``first``; null outside it."""
+    n = F.col(nodes) if isinstance(nodes, str) else nodes
+    return F.get(n, node.getField("parent_id") - first.getField("node_id"))
