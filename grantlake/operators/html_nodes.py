@@ -42,6 +42,7 @@ NODE = T.StructType([
     T.StructField("text", T.StringType()),
     T.StructField("in_body", T.BooleanType()),
     T.StructField("in_raw", T.BooleanType()),
+    T.StructField("classes", T.ArrayType(T.StringType())),
 ])
 NODES = T.ArrayType(NODE)
 
@@ -57,7 +58,7 @@ TEXT_TAG = "#text"
 _ARROW_NODE = pa.struct([
     ("node_id", pa.int32()), ("parent_id", pa.int32()), ("end_id", pa.int32()), ("tag", pa.string()),
     ("attrs", pa.map_(pa.string(), pa.string())), ("text", pa.string()),
-    ("in_body", pa.bool_()), ("in_raw", pa.bool_()),
+    ("in_body", pa.bool_()), ("in_raw", pa.bool_()), ("classes", pa.list_(pa.string())),
 ])
 
 
@@ -81,7 +82,8 @@ class _TreeBuilder(HTMLParser):
             if k not in clean:
                 clean[k] = "" if v is None else v
         self.nodes.append({"node_id": nid, "parent_id": parent, "end_id": nid, "tag": tag, "attrs": clean,
-                           "text": text, "in_body": in_body or tag == "body", "in_raw": in_raw or tag in RAW_TAGS})
+                           "text": text, "in_body": in_body or tag == "body", "in_raw": in_raw or tag in RAW_TAGS,
+                           "classes": clean["class"].split() if clean.get("class") else None})
         return nid
 
     def _pop(self) -> None:
@@ -178,9 +180,9 @@ def parse_pages(df: DataFrame, html_col: str = "html", out_col: str = "nodes") -
 # Spark expressions over the node array ------------------------------------
 
 def has_class(node: Column, cls: str) -> Column:
-    """The element's class attribute lists ``cls``."""
-    classes = F.split(F.coalesce(node.getField("attrs").getItem("class"), F.lit("")), r"\s+")
-    return F.array_contains(classes, cls)
+    """The element's class attribute lists ``cls`` (class names are split
+    once, when the page is parsed)."""
+    return F.coalesce(F.array_contains(node.getField("classes"), cls), F.lit(False))
 
 
 def is_tag(node: Column, tag: str) -> Column:
@@ -248,10 +250,15 @@ def explode_elements(df: DataFrame, pred, nodes: str = "nodes", item: str = "ite
     page's array by id range, so lookups inside a repeated listing item scan
     that item's nodes rather than the whole page.  The page's array is
     dropped."""
-    exploded = df.select("*", F.posexplode(elements(nodes, pred)).alias(pos, item))
-    start = F.col(item).getField("node_id")
-    subtree = F.slice(F.col(nodes), start + 1, F.col(item).getField("end_id") - start + 1)
-    return exploded.withColumn(item_nodes, subtree).drop(nodes)
+    n = F.col(nodes)
+    pieces = F.transform(elements(nodes, pred), lambda e: F.struct(
+        e.alias(item),
+        F.slice(n, e.getField("node_id") + 1, e.getField("end_id") - e.getField("node_id") + 1).alias(item_nodes)))
+    keep = [c for c in df.columns if c != nodes]
+    # The subtrees are cut before the explode, so no row carries the whole page.
+    exploded = df.select(*keep, F.posexplode(pieces).alias(pos, "_piece"))
+    return exploded.select(*keep, pos, F.col("_piece").getField(item).alias(item),
+                           F.col("_piece").getField(item_nodes).alias(item_nodes))
 
 
 def parent_of(nodes: str | Column, node: Column, first: Column) -> Column:
