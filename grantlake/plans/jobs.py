@@ -180,8 +180,14 @@ def route_by_year(spark: SparkSession, base_dir: str, lo: int = 1985, hi: int =
 
 # API payloads -------------------------------------------------------------
 
-def payload_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    return pl.payload_records(_payloads(spark, base_dir))
+def payload_records(spark: SparkSession, base_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """One row per record of every parsable payload.  With
+    ``quarantine_dir``, payloads that yield no records are written there
+    with their payload_id and reason."""
+    payloads = _payloads(spark, base_dir)
+    if quarantine_dir:
+        pl.payload_quarantine(payloads).write.mode("overwrite").parquet(quarantine_dir)
+    return pl.payload_records(payloads)
 
 
 def payload_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:

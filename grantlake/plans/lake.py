@@ -81,6 +81,18 @@ def write_award_lake(lake: DataFrame, path: str) -> None:
     lake.repartition("source").write.mode("overwrite").partitionBy("source").parquet(path)
 
 
+def write_if_valid(awards: DataFrame, path: str, as_of_year: int, additional_required: Sequence[str] = (),
+                   fmt: str = "jsonl") -> DataFrame:
+    """Write ``awards`` as JSON Lines only when ``validate_all`` returns no
+    rows; the rule counts of the first failing stage are returned either
+    way (an empty frame means the write went ahead)."""
+    report = validate.validate_all(awards, as_of_year, additional_required)
+    failing = report.limit(1).count() > 0
+    if not failing:
+        jsonl.write_awards(awards, path, fmt)
+    return report
+
+
 def source_gate(awards: DataFrame, as_of_year: int) -> tuple[DataFrame, DataFrame]:
     """(summary, passing): violation counts per source, stage and rule, and
     the sources without any violation."""
@@ -90,12 +102,26 @@ def source_gate(awards: DataFrame, as_of_year: int) -> tuple[DataFrame, DataFram
     return summary, passing
 
 
+# Up to this many passing sources are applied as a filter; more are joined.
+MAX_LISTED_SOURCES = 10_000
+
+
 def publish_plan(awards: DataFrame, as_of_year: int, max_bytes: int = jsonl.DEFAULT_MAX_BYTES
                  ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(planned lines, validation summary, quarantined lines) for sources
-    that pass every validation stage."""
+    that pass every validation stage.
+
+    The gate is decided before any line is planned.  The passing sources
+    are a small list (one name per source), so they are read back, up to
+    ``MAX_LISTED_SOURCES``, and applied as a filter: awards are never
+    shuffled by source, whose sizes can be very uneven.
+    """
     summary, passing = source_gate(awards, as_of_year)
-    kept = awards.join(passing, "source", "left_semi")
+    names = [r["source"] for r in passing.limit(MAX_LISTED_SOURCES + 1).collect()]
+    if len(names) <= MAX_LISTED_SOURCES:
+        kept = awards.filter(F.col("source").isin(names)) if names else awards.limit(0)
+    else:
+        kept = awards.join(passing, "source", "left_semi")
     planned, quarantined = jsonl.plan_shards(kept, max_bytes)
     return planned, summary, quarantined
 

@@ -48,6 +48,45 @@ def clean_batches(rows: DataFrame) -> DataFrame:
     ).drop("_load_fy")
 
 
+# Bulk-file header names (any case) of the columns of ``nih_rows``.
+ARCHIVE_HEADERS = {
+    "application_id": "application_id", "fy": "fy", "activity": "activity",
+    "funding_mechanism": "funding_mechanism", "admin_ic": "administering_ic", "org_name": "org_name",
+    "org_city": "org_city", "org_state": "org_state", "org_zipcode": "org_zipcode", "org_country": "org_country",
+    "project_title": "project_title", "award_notice_date": "award_notice_date", "budget_start": "budget_start",
+    "budget_end": "budget_end", "project_start": "project_start", "project_end": "project_end",
+    "total_cost": "total_cost", "subproject_id": "subproject_id",
+}
+
+
+def archive_rows(spark: SparkSession, paths, encoding: str = "ISO-8859-1") -> tuple[DataFrame, DataFrame]:
+    """(rows, bad_lines): the yearly project files read from their ZIP
+    archives (first member, Latin-1), typed like ``nih_rows``; the member
+    name is the batch file and the record position its line number."""
+    from grantlake.sources.bulk_files import scan_zipped_csv
+    raw, bad = scan_zipped_csv(spark, paths, list(ARCHIVE_HEADERS.values()), encoding=encoding)
+    typed = {"application_id": "bigint", "fy": "int", "total_cost": "double", "subproject_id": "bigint"}
+    cols = []
+    for name in BULK_COLUMNS:
+        if name == "batch_file":
+            cols.append(F.col("member").alias(name))
+        elif name == "line_no":
+            cols.append(F.col("line_no"))
+        else:
+            # An empty cell is a missing value, as CSV cannot tell '' from null.
+            text = F.nullif(F.col(ARCHIVE_HEADERS[name]), F.lit(""))
+            cols.append((text.try_cast(typed[name]) if name in typed else text).alias(name))
+    return raw.select(*cols), bad
+
+
+def clean_nih_archives(spark: SparkSession, paths, encoding: str = "ISO-8859-1") -> tuple[DataFrame, DataFrame]:
+    """(clean rows, bad lines) straight from the yearly ZIP archives: the
+    same cleaning as ``clean_nih_batches``, with unreadable lines skipped and
+    listed."""
+    rows, bad = archive_rows(spark, paths, encoding)
+    return clean_batches(rows), bad
+
+
 def clean_nih_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per application_id from the bulk files, dates parsed."""
     return clean_batches(read_table(spark, base_dir, "nih_rows"))

@@ -68,3 +68,27 @@ def test_failing_source_writes_nothing(spark, odd_dir):
     summary = lake.publish_awards(awards, 2025).collect()
     failing = {r["source"] for r in validate.rule_counts(awards, 2025, by=["source"]).collect()}
     assert not ({r["source"] for r in summary} & failing)
+
+
+def test_export_is_blocked_by_any_violation(spark, odd_dir, tmp_path):
+    awards = read_table(spark, odd_dir, "awards")
+    out = str(tmp_path / "blocked")
+    report = lake.write_if_valid(awards, out, 2025).collect()
+    assert report and not os.path.exists(out)
+    good, _ = validate.quarantine_awards(awards, 2025)
+    good = good.select(*awards.columns)
+    ok_out = str(tmp_path / "written")
+    assert lake.write_if_valid(good, ok_out, 2025).collect() == []
+    assert spark.read.text(ok_out).count() == good.count()
+
+
+def test_unparsable_payloads_are_quarantined(spark, tmp_path):
+    # Made-up payloads: one whole, one truncated on landing.
+    rows = [(1, "nasa", "u1", '{"hits":{"hits":[{"_source":{"grant_number":"A"}}]}}', None),
+            (2, "nasa", "u2", '{"hits":{"hits":[{"_sour', None)]
+    payloads = spark.createDataFrame(rows, "payload_id long, source string, url string, body string, "
+                                           "fetched_at timestamp")
+    from grantlake.sources import payloads as pl
+    assert [r["payload_id"] for r in pl.payload_records(payloads).collect()] == [1]
+    bad = pl.payload_quarantine(payloads).collect()
+    assert [(r["payload_id"], r["reason"]) for r in bad] == [(2, "unparsable")]
