@@ -26,10 +26,21 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]
               .drop("_rn"))
 
 
-def keep_first_keep_null_keys(df: DataFrame, key: str, order: Sequence[str | Column]) -> DataFrame:
-    """Like ``keep_first`` on one key, but rows with a null key are each kept."""
-    keyed = keep_first(df.filter(F.col(key).isNotNull()), [key], order)
-    return keyed.unionByName(df.filter(F.col(key).isNull()))
+def keep_first_keep_null_keys(df: DataFrame, key: str, order: Sequence[str | Column],
+                              row_id: str | None = None) -> DataFrame:
+    """Like ``keep_first`` on one key, but rows with a null key are each kept.
+
+    With ``row_id`` (a column unique per row), a null key is replaced by
+    that row's own id inside the grouping key, so the input is read once by
+    a single dedupe.  Without it, the null-key rows are split off and added
+    back, which reads the input twice.
+    """
+    if row_id is None:
+        keyed = keep_first(df.filter(F.col(key).isNotNull()), [key], order)
+        return keyed.unionByName(df.filter(F.col(key).isNull()))
+    group = F.struct(F.col(key).isNull().alias("null_key"),
+                     F.coalesce(F.col(key).cast("string"), F.col(row_id).cast("string")).alias("value"))
+    return keep_first(df.withColumn("_group", group), ["_group"], order).drop("_group")
 
 
 def current_awards(awards: DataFrame) -> DataFrame:
@@ -39,4 +50,4 @@ def current_awards(awards: DataFrame) -> DataFrame:
     each stays.
     """
     return keep_first_keep_null_keys(
-        awards, "grant_id", [F.col("_crawled_at").desc_nulls_last(), F.col("record_id").desc()])
+        awards, "grant_id", [F.col("_crawled_at").desc_nulls_last(), F.col("record_id").desc()], row_id="record_id")

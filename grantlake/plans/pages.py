@@ -23,9 +23,19 @@ def is_xml(html: Column) -> Column:
     return F.coalesce(html.rlike(_XML_START), F.lit(False))
 
 
-def latest_fetches(pages: DataFrame) -> DataFrame:
-    """The latest fetch of each url (exact text), ties to the larger page_id."""
-    return keep_first(pages, ["url"], [F.col("fetched_at").desc_nulls_last(), F.col("page_id").desc()])
+def latest_fetches(pages: DataFrame, partitions: int | None = None) -> DataFrame:
+    """The latest fetch of each url (exact text), ties to the larger page_id.
+
+    Pages are hash-partitioned by url into ``partitions`` (default: the
+    session's shuffle partitions) before the dedupe.  The dedupe needs that
+    shuffle anyway; fixing its width keeps adaptive execution from merging
+    it into a few partitions by byte size, which would leave the
+    CPU-heavy parsing that follows on a few cores.
+    """
+    if partitions is None:
+        partitions = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    spread = pages.repartition(partitions, "url")
+    return keep_first(spread, ["url"], [F.col("fetched_at").desc_nulls_last(), F.col("page_id").desc()])
 
 
 def latest_pages(pages: DataFrame) -> DataFrame:
