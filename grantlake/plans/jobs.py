@@ -226,6 +226,10 @@ def page_text(spark: SparkSession, base_dir: str) -> DataFrame:
     return pages.page_text(_pages(spark, base_dir))
 
 
+def first_download_links(spark: SparkSession, base_dir: str, ext: str = ".csv") -> DataFrame:
+    return pages.first_download_links(_pages(spark, base_dir), ext)
+
+
 def page_links(spark: SparkSession, base_dir: str) -> DataFrame:
     return pages.page_links(_pages(spark, base_dir))
 

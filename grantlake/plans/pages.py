@@ -103,3 +103,17 @@ def sitemap_grant_urls(pages: DataFrame, hosts: Sequence[str], pattern: str) ->
     picked = sitemap_entries(pages).filter(url_host("loc").isin(*allowed) & F.col("loc").rlike(pattern))
     best = picked.groupBy("loc").agg(F.min(F.struct("sitemap_url", "lastmod")).alias("s"))
     return best.select("loc", "s.sitemap_url", "s.lastmod")
+
+
+def first_download_links(pages: DataFrame, ext: str = ".csv") -> DataFrame:
+    """(page_id, url, link): per latest HTML page, the first anchor in
+    document order whose href, before any ``?``, ends in ``ext``, made
+    absolute against the page url; null when the page has none (a page that
+    should offer an export but does not is then easy to list)."""
+    parsed = html_pages(pages.select("page_id", "url", "html", "fetched_at"))
+    hrefs = F.transform(hn.elements("nodes", lambda x: hn.is_tag(x, "a")),
+                        lambda a: a.getField("attrs").getItem("href"))
+    first = F.get(F.filter(hrefs, lambda h: h.isNotNull()
+                           & F.lower(F.substring_index(h, "?", 1)).endswith(ext.lower())), 0)
+    return parsed.select("page_id", "url", first.alias("href")).select(
+        "page_id", "url", absolute_url(F.col("url"), F.col("href")).alias("link"))

@@ -197,3 +197,24 @@ def grants_by_url(payloads: DataFrame) -> DataFrame:
     recs = czi_records(payloads)
     ranked = rank_rows(recs, [F.col("project_website").asc_nulls_last(), F.col("salesforce_id").asc()])
     return ranked.select("project_website", "account_name", "program_text", "grant_purpose", "amount", "rank")
+
+
+def flatten_records(df: DataFrame, max_level: int | None = None, sep: str = ".") -> DataFrame:
+    """Nested struct fields become top-level columns named by their path
+    (``organization.org_name``), down to ``max_level`` levels of nesting;
+    arrays and deeper structs stay whole.  The schema decides the columns,
+    so this is one projection."""
+    from pyspark.sql import types as T
+
+    def expand(col: Column, name: str, dtype, level: int) -> list[Column]:
+        if isinstance(dtype, T.StructType) and (max_level is None or level < max_level):
+            out = []
+            for f in dtype.fields:
+                out += expand(col.getField(f.name), f"{name}{sep}{f.name}", f.dataType, level + 1)
+            return out
+        return [col.alias(name)]
+
+    cols = []
+    for f in df.schema.fields:
+        cols += expand(F.col(f"`{f.name}`"), f.name, f.dataType, 0)
+    return df.select(*cols)
