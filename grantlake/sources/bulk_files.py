@@ -1,4 +1,4 @@
-"""Bulk export files: CSV exports and zipped yearly CSV files.
+"""Bulk export files: CSV exports, zipped yearly CSV files and workbooks.
 
 ``scan_bulk_csv`` reads plain CSV exports with Spark's CSV source, every
 cell as text (postal codes keep their leading zeros), and drops preamble
@@ -12,6 +12,10 @@ span lines) and yielded in bounded Arrow batches.  A record whose field
 count differs from the header is a bad line: it is kept aside with its
 position and never reaches the good rows.  The decoded rows are then
 repartitioned, so later stages do not inherit one task per archive.
+
+``scan_workbooks`` reads one named sheet of XLSX workbooks the same way:
+one task per workbook streams the sheet's rows (shared strings resolved,
+cells placed by their column reference), the first row is the header.
 """
 
 from __future__ import annotations
@@ -124,3 +128,128 @@ def scan_zipped_csv(spark: SparkSession, paths: str | Sequence[str], columns: Se
     rows = good.select(*picked, "member", "line_no")
     bad = decoded.filter(F.col("bad").isNotNull()).select("path", "member", "line_no", F.col("bad").alias("reason"))
     return rows, bad
+
+
+# Spreadsheet workbooks ------------------------------------------------------
+
+_SHEET_NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
+_REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
+_PKG_REL_NS = "{http://schemas.openxmlformats.org/package/2006/relationships}"
+
+_ARROW_SHEET_ROW = pa.schema([("path", pa.string()), ("row_no", pa.int64()), ("cells", pa.list_(pa.string())),
+                              ("header", pa.list_(pa.string())), ("bad", pa.string())])
+_SHEET_ROW = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("row_no", T.LongType()),
+    T.StructField("cells", T.ArrayType(T.StringType())),
+    T.StructField("header", T.ArrayType(T.StringType())),
+    T.StructField("bad", T.StringType()),
+])
+
+
+def _column_index(ref: str) -> int:
+    """0-based column of a cell reference such as ``AB12``."""
+    n = 0
+    for ch in ref:
+        if not ch.isalpha():
+            break
+        n = n * 26 + (ord(ch.upper()) - 64)
+    return n - 1
+
+
+def _sheet_rows(content: bytes, sheet: str):
+    """Yield (row_no, cells) of the named sheet, cells as text in column order."""
+    import xml.etree.ElementTree as ET
+
+    with zipfile.ZipFile(io.BytesIO(content)) as book:
+        workbook = ET.fromstring(book.read("xl/workbook.xml"))
+        rel_id = None
+        for s in workbook.iter(f"{_SHEET_NS}sheet"):
+            if s.get("name") == sheet:
+                rel_id = s.get(f"{_REL_NS}id")
+        if rel_id is None:
+            raise KeyError(f"no sheet named {sheet!r}")
+        rels = ET.fromstring(book.read("xl/_rels/workbook.xml.rels"))
+        target = next(r.get("Target") for r in rels.iter(f"{_PKG_REL_NS}Relationship") if r.get("Id") == rel_id)
+        member = target.lstrip("/") if target.startswith("/") else f"xl/{target}"
+        shared: list[str] = []
+        if "xl/sharedStrings.xml" in book.namelist():
+            for si in ET.fromstring(book.read("xl/sharedStrings.xml")).iter(f"{_SHEET_NS}si"):
+                shared.append("".join(t.text or "" for t in si.iter(f"{_SHEET_NS}t")))
+        with book.open(member) as stream:
+            for _, row in ET.iterparse(stream):
+                if row.tag != f"{_SHEET_NS}row":
+                    continue
+                cells: dict[int, str | None] = {}
+                for pos, c in enumerate(row.iter(f"{_SHEET_NS}c")):
+                    col = _column_index(c.get("r")) if c.get("r") else pos
+                    kind = c.get("t")
+                    v = c.find(f"{_SHEET_NS}v")
+                    if kind == "inlineStr":
+                        text = "".join(t.text or "" for t in c.iter(f"{_SHEET_NS}t"))
+                    elif v is None:
+                        text = None
+                    elif kind == "s":
+                        text = shared[int(v.text)]
+                    elif kind == "b":
+                        text = "true" if v.text == "1" else "false"
+                    else:
+                        text = v.text
+                    cells[col] = text
+                width = max(cells) + 1 if cells else 0
+                yield int(row.get("r") or 0), [cells.get(i) for i in range(width)]
+                row.clear()
+
+
+def _decode_workbooks(sheet: str):
+    def run(batches):
+        rows: list[dict] = []
+        for batch in batches:
+            for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
+                try:
+                    header = None
+                    for row_no, cells in _sheet_rows(content, sheet):
+                        if header is None:
+                            header = [(c or "").strip().lower() for c in cells]
+                            continue
+                        rows.append({"path": path, "row_no": row_no, "cells": cells, "header": header,
+                                     "bad": None})
+                        if len(rows) >= BATCH_ROWS:
+                            yield pa.RecordBatch.from_pylist(rows, schema=_ARROW_SHEET_ROW)
+                            rows = []
+                except (zipfile.BadZipFile, KeyError, StopIteration, ValueError) as exc:
+                    rows.append({"path": path, "row_no": None, "cells": None, "header": None,
+                                 "bad": f"unreadable workbook: {type(exc).__name__}: {exc}"})
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows, schema=_ARROW_SHEET_ROW)
+    return run
+
+
+def scan_workbooks(spark: SparkSession, paths: str | Sequence[str], sheet: str, columns: Sequence[str],
+                   partitions: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """(rows, unreadable) from the named sheet of each XLSX workbook.
+
+    The sheet's first row is its header; ``columns`` are matched to it
+    without regard to case (a missing one is null).  Cells come back as
+    text: numbers as written in the file, booleans as ``true``/``false``,
+    dates as the serial day numbers spreadsheets store (see
+    ``excel_serial_date``).  ``rows`` also carries ``path`` and ``row_no``.
+    A workbook is read by one task; the rows are then repartitioned.
+    """
+    files = spark.read.format("binaryFile").load(list(paths) if not isinstance(paths, str) else paths)
+    decoded = files.select("path", "content").mapInArrow(_decode_workbooks(sheet), _SHEET_ROW)
+    if partitions is None:
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    decoded = decoded.repartition(partitions)
+    body = decoded.filter(F.col("bad").isNull())
+    picked = [F.get(F.col("cells"), F.array_position(F.col("header"), c.lower()).cast("int") - 1).alias(c)
+              for c in columns]
+    rows = body.select(*picked, "path", "row_no")
+    bad = decoded.filter(F.col("bad").isNotNull()).select("path", F.col("bad").alias("reason"))
+    return rows, bad
+
+
+def excel_serial_date(col) -> "F.Column":
+    """A spreadsheet serial day number (days since 1899-12-30) as a date."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.date_add(F.lit("1899-12-30").cast("date"), F.floor(c.try_cast("double")).cast("int"))

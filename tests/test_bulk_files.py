@@ -83,3 +83,73 @@ def test_csv_export_with_preamble(spark, sf_small, tmp_path):
     expected = gates.select(*[F.nullif(F.col(c), F.lit("")).alias(c) if t == "string" else F.col(c)
                               for c, t in gates.dtypes])
     assert_same_rows(casted.collect(), expected.collect())
+
+
+def _xlsx(rows: list[list], sheet: str = "General Report") -> bytes:
+    """A minimal workbook: shared strings for text, numbers as values; one
+    cell per row is left out to check placement by reference."""
+    from xml.sax.saxutils import escape
+
+    def ref(ci: int, ri: int) -> str:
+        name = ""
+        ci += 1
+        while ci:
+            ci, rem = divmod(ci - 1, 26)
+            name = chr(65 + rem) + name
+        return f"{name}{ri}"
+
+    shared: list[str] = []
+    index: dict[str, int] = {}
+    xml_rows = []
+    for ri, row in enumerate(rows, 1):
+        cells = []
+        for ci, v in enumerate(row):
+            if v is None:
+                continue
+            if isinstance(v, str):
+                if v not in index:
+                    index[v] = len(shared)
+                    shared.append(v)
+                cells.append(f'<c r="{ref(ci, ri)}" t="s"><v>{index[v]}</v></c>')
+            else:
+                cells.append(f'<c r="{ref(ci, ri)}"><v>{v!r}</v></c>')
+        xml_rows.append(f'<row r="{ri}">{"".join(cells)}</row>')
+    ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    rel = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as z:
+        z.writestr("xl/workbook.xml", f'<workbook {ns} {rel}><sheets><sheet name="Notes" sheetId="1" r:id="rId1"/>'
+                                      f'<sheet name="{sheet}" sheetId="2" r:id="rId2"/></sheets></workbook>')
+        z.writestr("xl/_rels/workbook.xml.rels",
+                   '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+                   '<Relationship Id="rId1" Target="worksheets/sheet1.xml"/>'
+                   '<Relationship Id="rId2" Target="worksheets/sheet2.xml"/></Relationships>')
+        z.writestr("xl/worksheets/sheet1.xml", f'<worksheet {ns}><sheetData><row r="1"><c r="A1" t="inlineStr">'
+                                               f'<is><t>notes</t></is></c></row></sheetData></worksheet>')
+        z.writestr("xl/worksheets/sheet2.xml", f'<worksheet {ns}><sheetData>{"".join(xml_rows)}</sheetData></worksheet>')
+        z.writestr("xl/sharedStrings.xml", f'<sst {ns}>' + "".join(f"<si><t>{escape(s)}</t></si>" for s in shared)
+                   + "</sst>")
+    return buf.getvalue()
+
+
+def test_workbook_sheet_round_trip(spark, sf_small, tmp_path):
+    import datetime as dt
+    from grantlake.sources.bulk_files import excel_serial_date, scan_workbooks
+
+    giving = pq.read_table(f"{sf_small}/giving_rows.parquet").to_pylist()
+    wellcome = [r for r in giving if r["dataset"] == "wellcome"]
+    header = ["Identifier", "Recipient Org:Name", "Amount Awarded", "Award Date"]
+    epoch = dt.date(1899, 12, 30)
+    rows = [header] + [[r["identifier"], r["recipient_org_name"], r["amount_awarded"],
+                        (r["award_date"] - epoch).days if r["award_date"] else None] for r in wellcome]
+    half = len(rows) // 2
+    (tmp_path / "a.xlsx").write_bytes(_xlsx(rows[:half]))
+    (tmp_path / "b.xlsx").write_bytes(_xlsx([header] + rows[half:]))
+    (tmp_path / "broken.xlsx").write_bytes(b"not a workbook")  # made-up damaged file
+    got, bad = scan_workbooks(spark, str(tmp_path / "*.xlsx"), "General Report",
+                              ["identifier", "recipient org:name", "amount awarded", "award date"])
+    assert bad.count() == 1
+    typed = got.select("identifier", F.col("`recipient org:name`"), F.col("`amount awarded`").cast("double"),
+                       excel_serial_date(F.col("`award date`")))
+    expected = [(r["identifier"], r["recipient_org_name"], r["amount_awarded"], r["award_date"]) for r in wellcome]
+    assert_same_rows(typed.collect(), expected)
