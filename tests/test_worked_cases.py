@@ -135,3 +135,18 @@ def test_first_failing_stage_blocks(spark):
     df = _awards(spark, [{"recipient_org_name": ""}, {"award_amount": -5.0, "award_currency": "USD"}])
     got = [tuple(r) for r in validate.validate_all(df, 2024).collect()]
     assert got == [(1, "empty", 1)]
+
+
+def test_deep_pages_match_top_pages(spark):
+    from grantlake.operators import ordering
+    df = spark.range(0, 3000).select((F.col("id") * 7919 % 3001).alias("k"), F.col("id"))
+    order = [F.col("k").desc(), F.col("id").asc()]
+    top = [tuple(r) for r in ordering.page(df, order, 1200, 50).select("pos", "k", "id").collect()]
+    old = ordering.MAX_TOP_K
+    ordering.MAX_TOP_K = 10
+    try:
+        deep = [tuple(r) for r in ordering.page(df, order, 1200, 50).select("pos", "k", "id").collect()]
+    finally:
+        ordering.MAX_TOP_K = old
+    assert sorted(top) == sorted(deep)
+    assert [p for p, _, _ in sorted(top)] == list(range(1201, 1251))
