@@ -11,6 +11,7 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from grantlake.operators import currency, validate
 from grantlake.plans import award_reports as ar
@@ -84,6 +85,12 @@ def quarantine_awards(spark: SparkSession, base_dir: str, as_of_year: int = DEFA
         base = out_dir.rstrip("/")
         good.write.mode("overwrite").parquet(f"{base}/good")
         bad.write.mode("overwrite").parquet(f"{base}/quarantined")
+        # The report is read from the two written tables, not validated again.
+        empty = F.array().cast("array<string>")
+        return (spark.read.parquet(f"{base}/good")
+                     .select("record_id", "grant_id", F.lit(True).alias("good"), empty.alias("rules"))
+                     .unionByName(spark.read.parquet(f"{base}/quarantined")
+                                  .select("record_id", "grant_id", F.lit(False).alias("good"), "rules")))
     return ar.quarantine_report(awards, as_of_year, additional_required)
 
 

@@ -134,7 +134,9 @@ def publish_awards(awards: DataFrame, as_of_year: int, max_bytes: int = jsonl.DE
     planned, summary, quarantined = publish_plan(awards, as_of_year, max_bytes)
     if out_dir:
         base = out_dir.rstrip("/")
-        jsonl.write_shards(planned, f"{base}/awards")
         summary.write.mode("overwrite").parquet(f"{base}/validation_summary")
         quarantined.write.mode("overwrite").parquet(f"{base}/quarantined_lines")
+        jsonl.write_shards(planned, f"{base}/awards")
+        # Count what was written rather than planning the lines again.
+        return jsonl.written_summary(awards.sparkSession, f"{base}/awards")
     return jsonl.shard_summary(planned)

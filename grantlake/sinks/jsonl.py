@@ -74,6 +74,16 @@ def shard_summary(planned: DataFrame, key: str = "source") -> DataFrame:
                                              F.sum("n_bytes").cast("bigint").alias("n_bytes"))
 
 
+def written_summary(spark, out_dir: str, key: str = "source") -> DataFrame:
+    """(key, shard, n_lines, n_bytes) of shards written by ``write_shards``,
+    counted from the files themselves (each line plus its newline)."""
+    lines = spark.read.text(out_dir)
+    return (lines.groupBy(key, "shard")
+                 .agg(F.count(F.lit(1)).alias("n_lines"),
+                      F.sum(F.octet_length("value") + 1).cast("bigint").alias("n_bytes"))
+                 .select(key, F.col("shard").cast("int").alias("shard"), "n_lines", "n_bytes"))
+
+
 def write_shards(planned: DataFrame, out_dir: str, key: str = "source") -> None:
     """Write one folder per key value with one text file per shard."""
     (planned.repartition(key, "shard")
