@@ -50,6 +50,22 @@ def _label_value(df: DataFrame, out: str, label: str, label_pred, value_pred) ->
     return df.withColumn(out, val).drop(tmp)
 
 
+def _label_values(df: DataFrame, labels: dict[str, str], label_pred, value_pred) -> DataFrame:
+    """``_label_value`` for several labels at once, in two projections."""
+    def lab(text: str):
+        return lambda x: label_pred(x) & (strip_text(x.getField("text")) == text)
+
+    df = df.withColumns({f"_lab_{out}": hn.first_element(NODES, lab(text)) for out, text in labels.items()})
+
+    def val(out: str):
+        anchor = F.col(f"_lab_{out}")
+        return lambda x: (value_pred(x) & (x.getField("parent_id") == anchor.getField("parent_id"))
+                          & (x.getField("node_id") > anchor.getField("node_id")))
+
+    df = df.withColumns({out: hn.first_element(NODES, val(out)) for out in labels})
+    return df.drop(*[f"_lab_{out}" for out in labels])
+
+
 def _text(col: str) -> Column:
     return blank_to_null(F.col(col).getField("text"))
 
@@ -134,8 +150,7 @@ def awards_helmsley(pages: DataFrame) -> DataFrame:
     is the award date plus the term's months."""
     df = _pages(pages, "helm", r"/grants/\d+")
     df = df.withColumn("recipient", hn.first_text(NODES, lambda x: hn.is_tag(x, "h1") & hn.has_class(x, "headline")))
-    for out, label in HELMSLEY_LABELS.items():
-        df = _label_value(df, out, label, lambda x: hn.is_tag(x, "h6"), lambda x: hn.is_tag(x, "p"))
+    df = _label_values(df, HELMSLEY_LABELS, lambda x: hn.is_tag(x, "h6"), lambda x: hn.is_tag(x, "p"))
     start = F.to_date(F.try_to_timestamp(_text("award_date"), F.lit("MMMM d, yyyy")))
     months = first_integer(_text("term"))
     amount = money(_text("amount"))
@@ -179,8 +194,7 @@ def awards_templeton(pages: DataFrame) -> DataFrame:
         "description", F.nullif(F.array_join(F.filter(F.transform(
             hn.elements(NODES, lambda x: hn.is_tag(x, "p") & hn.inside(x, F.col("_content"))),
             lambda p: p.getField("text")), lambda t: t != ""), " "), F.lit(""))).drop("_content")
-    for out, label in TEMPLETON_LABELS.items():
-        df = _label_value(df, out, label, lambda x: hn.has_class(x, "small-meta"), lambda x: hn.is_tag(x, "p"))
+    df = _label_values(df, TEMPLETON_LABELS, lambda x: hn.has_class(x, "small-meta"), lambda x: hn.is_tag(x, "p"))
     df = df.filter(_text("grant_no").isNotNull())
     leaders = F.filter(F.transform(F.split(F.coalesce(_text("leaders"), F.lit("")), ","), strip_text),
                        lambda n: n != "")
