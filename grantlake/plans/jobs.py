@@ -45,32 +45,40 @@ def _payloads(spark: SparkSession, base_dir: str) -> DataFrame:
 # Awards table -------------------------------------------------------------
 
 def award_totals_by_program_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Awards breaking no required-field or currency rule, counted and summed
+    in US dollars (cents) per funder program and grant year."""
     return ar.award_totals_by_program_year(_awards(spark, base_dir))
 
 
 def validate_required_fields(spark: SparkSession, base_dir: str,
                              additional_required: Sequence[str] = ()) -> DataFrame:
+    """Violation rows for required fields (and ``additional_required`` ones) that are null, '', 0, false or empty."""
     return validate.validate_required_fields(_awards(spark, base_dir), additional_required)
 
 
 def validate_dates(spark: SparkSession, base_dir: str, as_of_year: int = DEFAULT_AS_OF_YEAR) -> DataFrame:
+    """Violation rows for grant years outside 1900..as_of_year+1 and start dates after end dates."""
     return validate.validate_dates(_awards(spark, base_dir), as_of_year)
 
 
 def validate_currency_fields(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Violation rows for malformed currency codes, negative amounts and amounts without a currency."""
     return validate.validate_currency_fields(_awards(spark, base_dir))
 
 
 def validate_participants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Violation rows for nameless participants and PI participants on awards without a PI name."""
     return validate.validate_participants(_awards(spark, base_dir))
 
 
 def validate_awards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Violation rows of the stored-type check: null required fields, participant fields and schema versions."""
     return validate.validate_awards(_awards(spark, base_dir))
 
 
 def validate_all(spark: SparkSession, base_dir: str, as_of_year: int = DEFAULT_AS_OF_YEAR,
                  additional_required: Sequence[str] = ()) -> DataFrame:
+    """Rule counts of the lowest failing validation stage; any row blocks an export."""
     return validate.validate_all(_awards(spark, base_dir), as_of_year, additional_required)
 
 
@@ -95,44 +103,55 @@ def quarantine_awards(spark: SparkSession, base_dir: str, as_of_year: int = DEFA
 
 
 def duplicate_grant_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Grant ids landed more than once, with their distinct contents and crawl span."""
     return ar.duplicate_grant_report(_awards(spark, base_dir))
 
 
 def participants_view(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per named participant of each award, with its list position."""
     return ar.participants_view(_awards(spark, base_dir))
 
 
 def funder_year_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per source and grant year over current awards: awards, distinct
+    recipients, awards with amounts and awards with participants."""
     return ar.funder_year_summary(_awards(spark, base_dir))
 
 
 def value_counts(spark: SparkSession, base_dir: str, column: str = "program_of_funder") -> DataFrame:
+    """Frequency of each non-null value of ``column``, ranked most frequent first."""
     return ar.value_counts(_awards(spark, base_dir), column).select(column, "n", "rank")
 
 
 def period_buckets(spark: SparkSession, base_dir: str, origin: dt.date = dt.date(2006, 1, 1),
                    days: int = 30) -> DataFrame:
+    """Awards per fixed-length period of ``days`` days counted from ``origin`` by start date."""
     return ar.award_period_buckets(_awards(spark, base_dir), origin, days)
 
 
 def page_awards(spark: SparkSession, base_dir: str, order_col: str = "_crawled_at", descending: bool = True,
                 offset: int = 0, limit: int = 500) -> DataFrame:
+    """One page of awards (``offset``, ``limit``) in a stable order."""
     return ar.page_awards(_awards(spark, base_dir), order_col, descending, offset, limit)
 
 
 def convert_currency_asof(spark: SparkSession, base_dir: str, lookback: int = 5) -> DataFrame:
+    """Each award in US dollars at its start date's rate, looking back up to ``lookback`` days."""
     return ar.conversion_asof_report(_awards(spark, base_dir), _rates(spark, base_dir), lookback)
 
 
 def convert_currency_interpolated(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each award in US dollars at 1 January of its grant year, rates interpolated linearly in time."""
     return ar.conversion_interpolated_report(_awards(spark, base_dir), _rates(spark, base_dir))
 
 
 def usd_rates_by_day(spark: SparkSession, base_dir: str, lookback: int = 5) -> DataFrame:
+    """Dense daily US-dollar factors per currency with a ``lookback``-day look-back, for equi-joins."""
     return currency.usd_rates_by_day(_rates(spark, base_dir), lookback)
 
 
 def recipient_totals_usd(spark: SparkSession, base_dir: str, lookback: int = 5) -> DataFrame:
+    """Recipient organisations ranked by US-dollar totals over current awards."""
     return ar.recipient_totals_usd(_awards(spark, base_dir), _rates(spark, base_dir), lookback).select(
         "recipient_key", "n_awards", "total_usd", "rank")
 
@@ -140,47 +159,58 @@ def recipient_totals_usd(spark: SparkSession, base_dir: str, lookback: int = 5)
 # Bulk project files -------------------------------------------------------
 
 def clean_nih_batches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bulk project files with parsed dates, first row per application id in load order."""
     return _nih_base(spark, base_dir)
 
 
 def count_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Projects per fiscal year of the cleaned bulk files."""
     return nih_bulk.count_by_year(_nih_base(spark, base_dir))
 
 
 def filtered_count_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Total and mechanism-filtered project counts per fiscal year."""
     return nih_bulk.filtered_count_comparison(_nih_base(spark, base_dir))
 
 
 def pivot_by_mechanism(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Year-by-funding-mechanism grid of project counts."""
     return nih_bulk.pivot_by_mechanism(_nih_base(spark, base_dir))
 
 
 def reconcile_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether the mechanism counts add up to the filtered total per fiscal year."""
     base = _nih_base(spark, base_dir)
     return nih_bulk.reconcile_breakdown(nih_bulk.filtered_count_comparison(base), nih_bulk.pivot_by_mechanism(base))
 
 
 def date_extents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Earliest and latest project dates per fiscal year, plus an overall row."""
     return nih_bulk.date_extents(_nih_base(spark, base_dir))
 
 
 def forward_window_counts(spark: SparkSession, base_dir: str, days: int = 14) -> DataFrame:
+    """For every day, project notices in the ``days`` days starting that day."""
     return nih_bulk.notice_window_counts(_nih_base(spark, base_dir), days)
 
 
 def peak_window(spark: SparkSession, base_dir: str, days: int = 14) -> DataFrame:
+    """The largest forward-window notice count and the earliest day that starts it."""
     return nih_bulk.peak_window(nih_bulk.notice_window_counts(_nih_base(spark, base_dir), days))
 
 
 def nih_fiscal_year_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per fiscal year: projects, mechanism check, most common mechanism and notice span."""
     return nih_bulk.fiscal_year_profile(_nih_base(spark, base_dir))
 
 
 def compare_source_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bulk-file and API project counts per fiscal year, matched on the year."""
     return nih_api.compare_source_counts(_nih_base(spark, base_dir), pl.nih_records(_payloads(spark, base_dir)))
 
 
 def route_by_year(spark: SparkSession, base_dir: str, lo: int = 1985, hi: int = 2022) -> DataFrame:
+    """Bulk-file projects for fiscal years lo..hi and API records for the other years, as one list."""
     recs = pl.nih_records(_payloads(spark, base_dir), latest_fetch_per_url=True)
     return nih_api.route_by_year(_nih_base(spark, base_dir), recs, lo, hi)
 
@@ -198,24 +228,29 @@ def payload_records(spark: SparkSession, base_dir: str, quarantine_dir: str | No
 
 
 def payload_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payloads that yield no records, with the reason."""
     return pl.payload_quarantine(_payloads(spark, base_dir))
 
 
 def nih_backfill_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per day of additions: pages, unreadable pages, declared totals and received records."""
     return pl.nih_backfill_audit(_payloads(spark, base_dir)).select(
         "day", "n_pages", "n_bad", "declared_min", "declared_max", "received", "complete")
 
 
 def daily_counts(spark: SparkSession, base_dir: str, start: dt.date | None = None, end: dt.date | None = None,
                  cap: int = 14999) -> DataFrame:
+    """Project records added per day over [start, end), zero days included, flagged above ``cap``."""
     return nih_api.api_daily_counts(_payloads(spark, base_dir), start, end, cap)
 
 
 def mellon_missing_details(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Listed grant ids without a detail payload, with how many listings carry each."""
     return pl.mellon_missing_details(_payloads(spark, base_dir)).select("id", "n_listings")
 
 
 def grants_by_url(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Grant-database records ranked by project website."""
     return pl.grants_by_url(_payloads(spark, base_dir))
 
 
@@ -226,18 +261,22 @@ def _pages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def latest_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The latest fetch of each landed page url and whether it is empty."""
     return pages.latest_pages(_pages(spark, base_dir))
 
 
 def page_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Visible body text of each latest landed HTML page."""
     return pages.page_text(_pages(spark, base_dir))
 
 
 def first_download_links(spark: SparkSession, base_dir: str, ext: str = ".csv") -> DataFrame:
+    """Per latest landed HTML page, the first link to a ``ext`` export, made absolute."""
     return pages.first_download_links(_pages(spark, base_dir), ext)
 
 
 def page_links(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Edge table of links from latest landed pages to absolute http(s) urls."""
     return pages.page_links(_pages(spark, base_dir))
 
 
@@ -266,6 +305,7 @@ awards_moore = _page_adapter(web.awards_moore)
 
 
 def awards_sshrc(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The social sciences council's project tables mapped to awards, CAD converted to US dollars."""
     return lake.with_record_ids(web.awards_sshrc(_pages(spark, base_dir), _rates(spark, base_dir)))
 
 
@@ -328,4 +368,6 @@ def build_award_lake(spark: SparkSession, base_dir: str, as_of_year: int = DEFAU
 
 def publish_awards(spark: SparkSession, base_dir: str, as_of_year: int = DEFAULT_AS_OF_YEAR,
                    max_bytes: int = 80_000_000, out_dir: str | None = None) -> DataFrame:
+    """Validate each source and, with ``out_dir``, write passing sources as
+    byte-capped JSON Lines shards; returns one row per shard."""
     return lake.publish_awards(_awards(spark, base_dir), as_of_year, max_bytes, out_dir)
