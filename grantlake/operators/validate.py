@@ -208,7 +208,9 @@ def quarantine_awards(df: DataFrame, as_of_year: int,
 
 def valid_for_stages(df: DataFrame, stages: Sequence[int], as_of_year: int = 9999,
                      additional_required: Sequence[str] = ()) -> DataFrame:
-    """Rows that break no rule of the given stages."""
-    rules = stage_rules(df, as_of_year, additional_required)
-    wanted = F.array(*[F.lit(s) for s in stages])
-    return df.filter(~F.exists(rules, lambda v: F.array_contains(wanted, v.getField("stage"))))
+    """Rows that break no rule of the given stages.  Only those stages'
+    rules are built, so columns other stages read are not scanned."""
+    builders = {1: lambda: required_field_rules(df, additional_required), 2: lambda: date_rules(as_of_year),
+                3: currency_rules, 4: participant_rules}
+    rules = F.concat(*[builders[s]() for s in sorted(set(stages))])
+    return df.filter(F.size(rules) == 0)
