@@ -10,8 +10,10 @@ in document order.  Text runs are nodes with tag ``#text``.  ``end_id`` is
 the id of an element's last descendant, so "inside element e" is the id
 range ``(e.node_id, e.end_id]``.  An element's ``text`` is its visible text
 (descendant text runs, trimmed, joined by single spaces, script and style
-left out); it is left null on ``html`` and ``body`` to avoid holding every
-page twice.  Everything after this pass is Spark expressions over the array.
+left out); it is left null on ``html``, ``body`` and any element with more
+than ``MAX_TEXT_DESCENDANTS`` descendants, so a page's text is not copied
+into every wrapper around it (large containers are read through their text
+runs instead).  Everything after this pass is Spark expressions over the array.
 
 The tree is built the way browsers tolerate sloppy markup: void tags never
 open, an end tag closes every element opened after its match, an unmatched
@@ -53,6 +55,8 @@ CLOSES_P = frozenset(
     "address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 "
     "header hr main nav ol p pre section table ul".split())
 RAW_TAGS = frozenset(("script", "style"))
+# Elements with more descendants than this keep no joined text of their own.
+MAX_TEXT_DESCENDANTS = 512
 TEXT_TAG = "#text"
 
 _ARROW_NODE = pa.struct([
@@ -91,7 +95,7 @@ class _TreeBuilder(HTMLParser):
         node = self.nodes[nid]
         node["end_id"] = len(self.nodes) - 1
         words = self.parts.pop(nid, None)
-        if node["tag"] not in ("html", "body"):
+        if node["tag"] not in ("html", "body") and node["end_id"] - nid <= MAX_TEXT_DESCENDANTS:
             node["text"] = " ".join(words) if words else ""
         if words and self.stack and node["tag"] not in RAW_TAGS:
             self.parts.setdefault(self.stack[-1], []).extend(words)
