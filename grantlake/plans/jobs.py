@@ -123,6 +123,12 @@ def value_counts(spark: SparkSession, base_dir: str, column: str = "program_of_f
     return ar.value_counts(_awards(spark, base_dir), column).select(column, "n", "rank")
 
 
+def recipient_name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per recipient matching key: written forms, landed rows and the most
+    frequent form, for cleaning recipient names."""
+    return ar.recipient_name_variants(_awards(spark, base_dir))
+
+
 def period_buckets(spark: SparkSession, base_dir: str, origin: dt.date = dt.date(2006, 1, 1),
                    days: int = 30) -> DataFrame:
     """Awards per fixed-length period of ``days`` days counted from ``origin`` by start date."""
@@ -204,6 +210,12 @@ def nih_fiscal_year_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return nih_bulk.fiscal_year_profile(_nih_base(spark, base_dir))
 
 
+def agency_year_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bulk-file projects and total cost per fiscal year and administering
+    agency, with the agency's acronym and registry id."""
+    return nih_bulk.agency_year_totals(_nih_base(spark, base_dir), read_table(spark, base_dir, "agencies"))
+
+
 def compare_source_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bulk-file and API project counts per fiscal year, matched on the year."""
     return nih_api.compare_source_counts(_nih_base(spark, base_dir), pl.nih_records(_payloads(spark, base_dir)))

@@ -176,3 +176,24 @@ def fiscal_year_profile(base: DataFrame) -> DataFrame:
                 F.max("last_notice").alias("last_notice"))
             .select("fy", "n", "filtered", (F.col("filtered") == F.col("mechanism_sum")).alias("adds_up"),
                     "top_mechanism", "first_notice", "last_notice"))
+
+
+def agency_year_totals(base: DataFrame, agencies: DataFrame) -> DataFrame:
+    """Per fiscal year and administering agency code: projects and their
+    total cost (summed in cents), with the agency's acronym and registry id
+    from the agency table; ``known`` is false for codes the table lacks.
+
+    Projects are aggregated first, so the agency table is joined to at most
+    one row per year and code.
+    """
+    from grantlake.operators.joins import join_dimension
+
+    cents = F.when(F.col("total_cost").isNotNull() & ~F.isnan("total_cost"),
+                   F.round("total_cost", 2).cast("decimal(20,2)"))
+    counts = (base.filter(F.col("fy").isNotNull())
+                  .groupBy("fy", "admin_ic")
+                  .agg(F.count(F.lit(1)).alias("n_projects"), F.sum(cents).cast("decimal(20,2)").alias("total_cost")))
+    dim = agencies.select(F.col("org_code").alias("_code"), "acronym", "ror_id")
+    joined = join_dimension(counts, dim, F.col("admin_ic") == F.col("_code"), "left")
+    return joined.select("fy", "admin_ic", "acronym", "ror_id", "n_projects", "total_cost",
+                         F.col("_code").isNotNull().alias("known"))
