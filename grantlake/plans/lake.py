@@ -77,8 +77,13 @@ def build_award_lake(spark: SparkSession, base_dir: str, as_of_year: int = 2025,
 
 
 def write_award_lake(lake: DataFrame, path: str) -> None:
-    """Write the lake as Parquet, one folder per source."""
-    lake.repartition("source").write.mode("overwrite").partitionBy("source").parquet(path)
+    """Write the lake as Parquet, one folder per source.
+
+    The rebalance hint groups rows by source for few files per folder, and
+    adaptive execution splits a source that holds a large share of the rows
+    over several tasks instead of one.
+    """
+    lake.hint("rebalance", "source").write.mode("overwrite").partitionBy("source").parquet(path)
 
 
 def write_if_valid(awards: DataFrame, path: str, as_of_year: int, additional_required: Sequence[str] = (),

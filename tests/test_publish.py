@@ -92,3 +92,13 @@ def test_unparsable_payloads_are_quarantined(spark, tmp_path):
     assert [r["payload_id"] for r in pl.payload_records(payloads).collect()] == [1]
     bad = pl.payload_quarantine(payloads).collect()
     assert [(r["payload_id"], r["reason"]) for r in bad] == [(2, "unparsable")]
+
+
+def test_lake_write_round_trip(spark, sf_tiny, tmp_path):
+    out = str(tmp_path / "lake")
+    built = jobs.build_award_lake(spark, sf_tiny)
+    written = jobs.build_award_lake(spark, sf_tiny, out_dir=out)
+    cols = ["grant_id", "good"]
+    assert sorted(map(tuple, written.select(cols).collect())) == sorted(map(tuple, built.select(cols).collect()))
+    assert {r["source"] for r in written.select("source").distinct().collect()} == \
+        {r["source"] for r in built.select("source").distinct().collect()}
