@@ -26,16 +26,23 @@ def is_xml(html: Column) -> Column:
 def latest_fetches(pages: DataFrame, partitions: int | None = None) -> DataFrame:
     """The latest fetch of each url (exact text), ties to the larger page_id.
 
-    Pages are hash-partitioned by url into ``partitions`` (default: the
-    session's shuffle partitions) before the dedupe.  The dedupe needs that
-    shuffle anyway; fixing its width keeps adaptive execution from merging
-    it into a few partitions by byte size, which would leave the
+    The winner per url is chosen on a narrow projection (url, fetched_at,
+    page_id), where a partial limit before the shuffle keeps a url fetched
+    very often from landing whole on one task.  The pages themselves are
+    then shuffled once, by their unique page_id, into ``partitions``
+    (default: the session's shuffle partitions) and semi-joined to the
+    winners.  The fixed width keeps adaptive execution from merging the
+    well-compressing markup into a few partitions, which would leave the
     CPU-heavy parsing that follows on a few cores.
     """
     if partitions is None:
         partitions = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    spread = pages.repartition(partitions, "url")
-    return keep_first(spread, ["url"], [F.col("fetched_at").desc_nulls_last(), F.col("page_id").desc()])
+    winners = keep_first(pages.select("url", "fetched_at", "page_id"), ["url"],
+                         [F.col("fetched_at").desc_nulls_last(), F.col("page_id").desc()]).select("page_id")
+    # The winners grow with the table, so the join is a co-partitioned
+    # shuffle join, never a broadcast.
+    return (pages.repartition(partitions, "page_id")
+                 .join(winners.repartition(partitions, "page_id").hint("shuffle_hash"), "page_id", "left_semi"))
 
 
 def latest_pages(pages: DataFrame) -> DataFrame:
