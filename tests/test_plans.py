@@ -47,3 +47,9 @@ def test_page_parsing_is_the_only_python_stage_of_page_text(spark, sf_small):
     plan = _plan(jobs.page_text(spark, sf_small))
     assert "MapInArrow" in plan
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+
+
+def test_latest_fetch_is_skew_safe_and_not_broadcast(spark, sf_small):
+    plan = _plan(jobs.latest_pages(spark, sf_small))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+    assert "BroadcastHashJoin" not in plan and "ShuffledHashJoin" in plan
