@@ -92,8 +92,22 @@ def write_shards(planned: DataFrame, out_dir: str, key: str = "source") -> None:
             .write.mode("overwrite").partitionBy(key, "shard").text(out_dir))
 
 
-def write_awards(awards: DataFrame, path: str, fmt: str = "jsonl") -> None:
-    """Write awards as JSON Lines (``jsonl``/``jsonlines``) with nulls kept."""
+def write_awards(awards: DataFrame, path: str, fmt: str = "jsonl", max_bytes: int = DEFAULT_MAX_BYTES) -> None:
+    """Write awards with nulls kept, as JSON Lines (``jsonl``/``jsonlines``)
+    or as JSON arrays (``json``).
+
+    Arrays are cut like JSON Lines shards: one array per shard of at most
+    ``max_bytes`` of records, so no file gathers the whole table.  Records
+    longer than that are written as JSON Lines under ``<path>/_too_long``.
+    """
     if fmt not in ("jsonl", "jsonlines", "json"):
         raise ValueError(f"unknown format {fmt!r}")
-    awards.select(award_line().alias("value")).write.mode("overwrite").text(path)
+    if fmt != "json":
+        awards.select(award_line().alias("value")).write.mode("overwrite").text(path)
+        return
+    planned, _ = plan_shards(awards.withColumn("_all", F.lit("all")), max_bytes, key="_all")
+    arrays = (planned.groupBy("shard")
+                     .agg(F.concat(F.lit("["), F.array_join(F.collect_list("line"), ",\n"), F.lit("]")).alias("value")))
+    arrays.repartition("shard").write.mode("overwrite").partitionBy("shard").text(path)
+    too_long = awards.select(award_line().alias("value")).filter(F.octet_length("value") + 1 > max_bytes)
+    too_long.write.mode("overwrite").text(f"{path.rstrip('/')}/_too_long")

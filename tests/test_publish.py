@@ -102,3 +102,14 @@ def test_lake_write_round_trip(spark, sf_tiny, tmp_path):
     assert sorted(map(tuple, written.select(cols).collect())) == sorted(map(tuple, built.select(cols).collect()))
     assert {r["source"] for r in written.select("source").distinct().collect()} == \
         {r["source"] for r in built.select("source").distinct().collect()}
+
+
+def test_json_array_export_round_trip(spark, sf_small, tmp_path):
+    awards = read_table(spark, sf_small, "awards").drop("record_id")
+    out = str(tmp_path / "arrays")
+    jsonl.write_awards(awards, out, fmt="json", max_bytes=200_000)
+    back = spark.read.option("multiLine", "true").json(f"{out}/shard=*")
+    too_long = spark.read.text(f"{out}/_too_long").count()
+    assert back.count() + too_long == awards.count()
+    assert spark.read.text(f"{out}/shard=*").count() > 1
+    assert set(back.columns) <= set(awards.columns)
