@@ -49,6 +49,11 @@ def awards_gates(rows: DataFrame, crawled_at: dt.datetime) -> DataFrame:
     })
 
 
+def neh_decade(decade_file: str = "decade_file") -> F.Column:
+    """Decade named by a file such as ``..._Grants1990s.csv``."""
+    return F.nullif(F.regexp_extract(F.col(decade_file), r"(\d{4})s", 1), F.lit("")).try_cast("int")
+
+
 def neh_participants(text) -> F.Column:
     """``Name [Role]; Name [Role]`` to participants; a Project Director is a PI."""
     parts = F.filter(F.split(F.coalesce(text, F.lit("")), ";"), lambda p: strip_text(p) != "")

@@ -164,9 +164,10 @@ def recipient_totals_usd(spark: SparkSession, base_dir: str, lookback: int = 5)
 
 # Bulk project files -------------------------------------------------------
 
-def clean_nih_batches(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Bulk project files with parsed dates, first row per application id in load order."""
-    return _nih_base(spark, base_dir)
+def clean_nih_batches(spark: SparkSession, base_dir: str, fiscal_years: tuple[int, int] | None = None) -> DataFrame:
+    """Bulk project files with parsed dates, first row per application id in
+    load order; optionally only the files of fiscal years lo..hi."""
+    return nih_bulk.clean_nih_batches(spark, base_dir, fiscal_years)
 
 
 def count_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -326,9 +327,14 @@ def awards_gates(spark: SparkSession, base_dir: str, crawled_at: dt.datetime = l
     return lake.with_record_ids(bulk.awards_gates(read_table(spark, base_dir, "gates_rows"), crawled_at))
 
 
-def awards_neh(spark: SparkSession, base_dir: str, crawled_at: dt.datetime = lake.DEFAULT_CRAWLED_AT) -> DataFrame:
-    """Humanities grant CSVs (one per decade) mapped to awards."""
-    return lake.with_record_ids(bulk.awards_neh(read_table(spark, base_dir, "neh_rows"), crawled_at))
+def awards_neh(spark: SparkSession, base_dir: str, crawled_at: dt.datetime = lake.DEFAULT_CRAWLED_AT,
+               decades: Sequence[int] | None = None) -> DataFrame:
+    """Humanities grant CSVs (one per decade) mapped to awards; with
+    ``decades`` (such as ``periods.decades(1960, 2020)``), only those files."""
+    rows = read_table(spark, base_dir, "neh_rows")
+    if decades is not None:
+        rows = rows.filter(bulk.neh_decade().isin(*sorted(set(decades))))
+    return lake.with_record_ids(bulk.awards_neh(rows, crawled_at))
 
 
 def awards_arcadia(spark: SparkSession, base_dir: str,

@@ -87,9 +87,16 @@ def clean_nih_archives(spark: SparkSession, paths, encoding: str = "ISO-8859-1")
     return clean_batches(rows), bad
 
 
-def clean_nih_batches(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row per application_id from the bulk files, dates parsed."""
-    return clean_batches(read_table(spark, base_dir, "nih_rows"))
+def clean_nih_batches(spark: SparkSession, base_dir: str, fiscal_years: tuple[int, int] | None = None) -> DataFrame:
+    """One row per application_id from the bulk files, dates parsed.  With
+    ``fiscal_years`` (lo, hi), only the yearly files of fiscal years lo..hi
+    are read, as when those files alone are fetched; the filter reaches the
+    scan."""
+    rows = read_table(spark, base_dir, "nih_rows")
+    if fiscal_years is not None:
+        lo, hi = fiscal_years
+        rows = rows.filter(batch_fiscal_year().between(lo, hi))
+    return clean_batches(rows)
 
 
 def count_by_year(base: DataFrame) -> DataFrame:

@@ -42,3 +42,15 @@ def test_first_download_link(spark):
     df = spark.createDataFrame(rows, "page_id long, url string, html string, fetched_at timestamp")
     got = {r["page_id"]: r["link"] for r in pages.first_download_links(df).collect()}
     assert got == {1: "https://fund.example/dir/files/grants.CSV?v=2", 2: None}
+
+
+def test_year_and_decade_file_selection(spark, sf_small):
+    from grantlake.plans import jobs
+    from grantlake.operators.periods import decades
+    fys = {r["fy"] for r in jobs.clean_nih_batches(spark, sf_small, fiscal_years=(2000, 2004))
+           .select("fy").distinct().collect()}
+    assert fys and fys <= set(range(2000, 2005))
+    neh = jobs.awards_neh(spark, sf_small, decades=decades(1960, 1979))
+    raw = spark.read.parquet(f"{sf_small}/neh_rows.parquet").filter(
+        F.col("decade_file").rlike("196|197")).count()
+    assert neh.count() == raw > 0
