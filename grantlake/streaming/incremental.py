@@ -10,6 +10,12 @@ a replay changes nothing and no file is loaded twice or skipped.
 
 Readers that want one row per grant take ``current_view``, which keeps the
 latest crawl of each grant id across all batches.
+
+An adapter sees one micro-batch at a time.  Adapters that read one landed
+row (or one page) per award suit this directly; one that matches rows
+across fetches (listing pages with detail pages, project pages with person
+pages) only matches rows landed in the same batch, so such sources are
+loaded with the batch job, or landed so that related fetches arrive together.
 """
 
 from __future__ import annotations
