@@ -97,7 +97,8 @@ ARCADIA_COMPLETE = ["identifier", "recipient_org_name", "award_year", "duration_
                     "title", "description", "funding_area", "priority"]
 
 
-def awards_arcadia(rows: DataFrame, rates: DataFrame, crawled_at: dt.datetime) -> DataFrame:
+def awards_arcadia(rows: DataFrame, rates: DataFrame, crawled_at: dt.datetime,
+                   rate_rows: int | None = None) -> DataFrame:
     """Arcadia's export: complete rows only; a zero amount becomes null;
     ``Funding area > Priority`` unless they are equal."""
     df = rows.filter(F.col("dataset") == "arcadia").dropna(subset=ARCADIA_COMPLETE)
@@ -119,14 +120,15 @@ def awards_arcadia(rows: DataFrame, rates: DataFrame, crawled_at: dt.datetime) -
         "program_of_funder": join_levels(["funding_area", "priority"], skip_repeat=True),
         "raw_source_data": raw_json(*rows.columns),
     })
-    return _with_usd(mapped, rates)
+    return _with_usd(mapped, rates, rate_rows)
 
 
 def _split_names(text) -> F.Column:
     return F.filter(F.transform(F.split(F.coalesce(text, F.lit("")), r"[,\n]"), strip_text), lambda n: n != "")
 
 
-def awards_wellcome(rows: DataFrame, rates: DataFrame, crawled_at: dt.datetime) -> DataFrame:
+def awards_wellcome(rows: DataFrame, rates: DataFrame, crawled_at: dt.datetime,
+                    rate_rows: int | None = None) -> DataFrame:
     """Wellcome's export: funder name from the row; lead applicant (PI),
     other applicants and sponsors as participants; money fields only when
     the amount is positive; USD at the start date's rate (as-of, five days)."""
@@ -170,12 +172,12 @@ def awards_wellcome(rows: DataFrame, rates: DataFrame, crawled_at: dt.datetime)
         "program_of_funder": blank_to_null(F.col("grant_programme")),
         "raw_source_data": raw_json(*rows.columns),
     }, version="0.1.0")
-    return _with_usd(mapped, rates)
+    return _with_usd(mapped, rates, rate_rows)
 
 
-def _with_usd(awards: DataFrame, rates: DataFrame) -> DataFrame:
+def _with_usd(awards: DataFrame, rates: DataFrame, rate_rows: int | None = None) -> DataFrame:
     """Fill award_amount_usd at the start date's rate and note the rate date."""
-    converted = convert_currency_asof(awards, rates)
+    converted = convert_currency_asof(awards, rates, rate_rows=rate_rows)
     comment = F.when(F.col("rate_date").isNotNull(), F.concat(
         F.lit("USD at the euro reference rate of "), F.col("rate_date").cast("string")))
     return conform_awards(converted, {

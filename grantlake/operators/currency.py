@@ -70,12 +70,14 @@ def usd_rates_by_day(rates: DataFrame, lookback: int = 5) -> DataFrame:
 
 
 def convert_currency_asof(awards: DataFrame, rates: DataFrame, date_col: str = "grant_start_date",
-                          lookback: int = 5) -> DataFrame:
+                          lookback: int = 5, rate_rows: int | None = None) -> DataFrame:
     """Add ``rate_date`` and ``usd``: the amount at the rate of the latest
     paired day within ``lookback`` days before ``date_col``.
 
     USD amounts are copied with a null rate date.  A null amount, currency or
     date, an unknown currency or no rate in reach gives a null ``usd``.
+    ``rate_rows`` is the rate table's row count (capped) when the caller has
+    it already; otherwise it is counted here.
     """
     dense = dense_asof_rates(rates, lookback).select(
         F.col("day").alias("_day"), F.col("currency").alias("_cur"),
@@ -85,7 +87,9 @@ def convert_currency_asof(awards: DataFrame, rates: DataFrame, date_col: str = "
         "_lookup_day", F.when(F.col("_code") != "USD", F.col(date_col)))
     # Each rate row offers itself to at most lookback + 1 days, and EUR adds
     # one pair per USD row, so the dense table is bounded by the raw table.
-    bound = 2 * count_upto(rates, MAX_BROADCAST_ROWS) * (lookback + 1)
+    if rate_rows is None:
+        rate_rows = count_upto(rates, MAX_BROADCAST_ROWS)
+    bound = 2 * rate_rows * (lookback + 1)
     joined = join_dimension(keyed, dense,
                             (F.col("_lookup_day") == F.col("_day")) & (F.col("_code") == F.col("_cur")),
                             row_bound=bound)

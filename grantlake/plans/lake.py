@@ -13,6 +13,7 @@ from grantlake.adapters import bulk_funders as bulk
 from grantlake.adapters import pages_funders as web
 from grantlake.adapters import payload_funders as api
 from grantlake.operators import validate
+from grantlake.operators.joins import MAX_BROADCAST_ROWS, count_upto
 from grantlake.operators.dedupe import current_awards
 from grantlake.schema import AWARD_COLUMNS
 from grantlake.sinks import jsonl
@@ -38,11 +39,13 @@ def adapter_outputs(spark: SparkSession, base_dir: str,
 
     rates, pages, payloads = t("fx_rates"), t("grant_pages"), t("payloads")
     giving = t("giving_rows")
+    # Counted once for every adapter that converts at the as-of rate.
+    rate_rows = count_upto(rates, MAX_BROADCAST_ROWS)
     return [
         bulk.awards_gates(t("gates_rows"), crawled_at),
         bulk.awards_neh(t("neh_rows"), crawled_at),
-        bulk.awards_arcadia(giving, rates, crawled_at),
-        bulk.awards_wellcome(giving, rates, crawled_at),
+        bulk.awards_arcadia(giving, rates, crawled_at, rate_rows),
+        bulk.awards_wellcome(giving, rates, crawled_at, rate_rows),
         api.awards_nih(payloads, t("agencies")),
         api.awards_rwjf(payloads),
         api.awards_czi(payloads),
