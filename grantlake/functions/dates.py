@@ -22,8 +22,9 @@ def parse_date_formats(col: str | Column, formats: Sequence[str]) -> Column:
 
 
 def date_from_epoch_millis(col: str | Column) -> Column:
-    """Epoch milliseconds to a UTC date."""
-    return F.to_date(F.timestamp_millis(_c(col).cast("bigint")))
+    """Epoch milliseconds to a UTC date, by day arithmetic, so the session's
+    time zone does not move the date."""
+    return F.date_from_unix_date(F.floor(_c(col).cast("bigint") / F.lit(86_400_000)).cast("int"))
 
 
 def iso_date_prefix(col: str | Column) -> Column:
