@@ -55,6 +55,8 @@ CLOSES_P = frozenset(
     "address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 "
     "header hr main nav ol p pre section table ul".split())
 RAW_TAGS = frozenset(("script", "style"))
+# Pages parsed per output batch.
+PARSE_SLICE_ROWS = 256
 # Elements with more descendants than this keep no joined text of their own.
 MAX_TEXT_DESCENDANTS = 512
 TEXT_TAG = "#text"
@@ -174,9 +176,13 @@ def parse_pages(df: DataFrame, html_col: str = "html", out_col: str = "nodes") -
 
     def run(batches):
         for batch in batches:
-            docs = batch.column(html_col).to_pylist()
-            nodes = pa.array([_node_rows(parse_html(d)) for d in docs], type=arrow_type)
-            yield pa.RecordBatch.from_arrays(batch.columns + [nodes], names=batch.schema.names + [out_col])
+            # Node arrays are several times the size of the markup, so the
+            # output goes out in small slices.
+            for start in range(0, batch.num_rows, PARSE_SLICE_ROWS):
+                part = batch.slice(start, PARSE_SLICE_ROWS)
+                docs = part.column(html_col).to_pylist()
+                nodes = pa.array([_node_rows(parse_html(d)) for d in docs], type=arrow_type)
+                yield pa.RecordBatch.from_arrays(part.columns + [nodes], names=part.schema.names + [out_col])
 
     return df.mapInArrow(run, schema)
 

@@ -12,6 +12,9 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    # Arrow batches to Python workers: landed pages and payloads are large
+    # rows, so batches stay small enough for a worker's memory.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
 }
 
 
