@@ -73,27 +73,35 @@ def _decode(encoding: str, delimiter: str):
         for batch in batches:
             for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
                 try:
-                    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-                        member = archive.namelist()[0]
-                        text = archive.read(member).decode(encoding)
-                except (zipfile.BadZipFile, IndexError, UnicodeDecodeError) as exc:
+                    archive = zipfile.ZipFile(io.BytesIO(content))
+                    member = archive.namelist()[0]
+                except (zipfile.BadZipFile, IndexError) as exc:
                     rows.append({"path": path, "member": None, "line_no": None, "fields": None, "header": None,
                                  "bad": f"unreadable archive: {type(exc).__name__}"})
                     continue
-                reader = csv.reader(io.StringIO(text, newline=""), delimiter=delimiter)
-                header = None
-                for line_no, record in enumerate(reader):
-                    if header is None:
-                        header = [h.strip() for h in record]
-                        continue
-                    if not record:
-                        continue
-                    bad = None if len(record) == len(header) else f"expected {len(header)} fields, got {len(record)}"
-                    rows.append({"path": path, "member": member, "line_no": line_no, "fields": record,
-                                 "header": header if bad is None else None, "bad": bad})
-                    if len(rows) >= BATCH_ROWS:
-                        yield pa.RecordBatch.from_pylist(rows, schema=_ARROW_RECORD)
-                        rows = []
+                # The member is decoded as a stream, so memory does not grow with the file.
+                with archive, archive.open(member) as raw:
+                    text = io.TextIOWrapper(raw, encoding=encoding, newline="")
+                    reader = csv.reader(text, delimiter=delimiter)
+                    header = None
+                    line_no = 0
+                    try:
+                        for line_no, record in enumerate(reader):
+                            if header is None:
+                                header = [h.strip() for h in record]
+                                continue
+                            if not record:
+                                continue
+                            bad = (None if len(record) == len(header)
+                                   else f"expected {len(header)} fields, got {len(record)}")
+                            rows.append({"path": path, "member": member, "line_no": line_no, "fields": record,
+                                         "header": header if bad is None else None, "bad": bad})
+                            if len(rows) >= BATCH_ROWS:
+                                yield pa.RecordBatch.from_pylist(rows, schema=_ARROW_RECORD)
+                                rows = []
+                    except (UnicodeDecodeError, csv.Error) as exc:
+                        rows.append({"path": path, "member": member, "line_no": line_no + 1, "fields": None,
+                                     "header": None, "bad": f"unreadable from here on: {type(exc).__name__}"})
         if rows:
             yield pa.RecordBatch.from_pylist(rows, schema=_ARROW_RECORD)
     return run
