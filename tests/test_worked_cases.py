@@ -150,3 +150,17 @@ def test_deep_pages_match_top_pages(spark):
         ordering.MAX_TOP_K = old
     assert sorted(top) == sorted(deep)
     assert [p for p, _, _ in sorted(top)] == list(range(1201, 1251))
+
+
+def test_ranks_are_dense_and_ordered_on_skewed_input(spark):
+    from grantlake.operators import ordering
+    # A third of the rows share one key; ranks must still be 1..n in order.
+    hot = spark.range(0, 4000).select(F.lit(7).alias("k"), F.col("id"))
+    rest = spark.range(4000, 12000).select((F.col("id") % 997).alias("k"), F.col("id"))
+    df = hot.unionByName(rest).repartition(13)
+    ranked = ordering.rank_rows(df, [F.col("k").desc(), F.col("id").asc()]).collect()
+    ranks = sorted(r["rank"] for r in ranked)
+    assert ranks == list(range(1, 12001))
+    by_rank = sorted(ranked, key=lambda r: r["rank"])
+    keys = [(-r["k"], r["id"]) for r in by_rank]
+    assert keys == sorted(keys)
