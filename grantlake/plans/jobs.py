@@ -123,6 +123,12 @@ def value_counts(spark: SparkSession, base_dir: str, column: str = "program_of_f
     return ar.value_counts(_awards(spark, base_dir), column).select(column, "n", "rank")
 
 
+def currency_coverage(spark: SparkSession, base_dir: str, lookback: int = 5) -> DataFrame:
+    """Per currency and grant year: awards with an amount and how many convert
+    to US dollars at the as-of and at the interpolated rate."""
+    return ar.currency_coverage(_awards(spark, base_dir), _rates(spark, base_dir), lookback)
+
+
 def recipient_name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per recipient matching key: written forms, landed rows and the most
     frequent form, for cleaning recipient names."""
