@@ -41,3 +41,29 @@ def test_incremental_equals_batch(spark, sf_small, tmp_path):
     incremental_load(spark, str(landing / "*"), payloads.schema, adapter, out,
                      checkpoint_location=ckpt).awaitTermination()
     assert spark.read.parquet(out).count() == before
+
+
+def test_new_landings_load_without_gap_or_overlap(spark, sf_small, tmp_path):
+    payloads = read_table(spark, sf_small, "payloads").filter(F.col("source") == "czi")
+    landing = tmp_path / "landing"
+    out, ckpt = str(tmp_path / "lake"), str(tmp_path / "ckpt")
+
+    def adapter(batch):
+        return lake.with_record_ids(api.awards_czi(batch))
+
+    first = payloads.filter(F.col("payload_id") % 2 == 0)
+    second = payloads.filter(F.col("payload_id") % 2 == 1)
+    first.coalesce(1).write.parquet(str(landing / "run=0"))
+    incremental_load(spark, str(landing / "*"), payloads.schema, adapter, out,
+                     checkpoint_location=ckpt).awaitTermination()
+    batches_before = spark.read.parquet(out).select("_load_batch").distinct().count()
+    second.coalesce(1).write.parquet(str(landing / "run=1"))
+    incremental_load(spark, str(landing / "*"), payloads.schema, adapter, out,
+                     checkpoint_location=ckpt).awaitTermination()
+    loaded = spark.read.parquet(out)
+    assert loaded.select("_load_batch").distinct().count() == batches_before + 1
+    # Each landed record was loaded exactly once across the two runs.
+    assert loaded.count() == adapter(first).count() + adapter(second).count()
+    cols = ["grant_id", "award_amount", "recipient_org_name"]
+    assert_same_rows(current_view(spark, out).select(cols).collect(),
+                     current_awards(adapter(payloads)).select(cols).collect())
