@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantlake.llm import (decontamination, line_dedup, ngram_join, packing, quality, token_counts, token_files,
-                           toxicity, url_filter)
+from grantlake.llm import (decontamination, language_model, line_dedup, ngram_join, packing, quality,
+                           token_counts, token_files, toxicity, url_filter)
 from grantlake.llm.tables import shared_dir
 from grantlake.sources.tables import read_table
 
@@ -57,6 +57,12 @@ def _fold_of(column: str, folds: int):
     return F.crc32(F.col(column).cast("string").cast("binary")) % folds
 
 
+def score_document_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log-probability of every document under a model learned without one fold in seven."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return language_model.score_texts(documents, _fold_of("doc_id", 7) == 2)
+
+
 def learn_toxic_terms(spark: SparkSession, tables_dir: str) -> toxicity.ToxicLexicon:
     """A lexicon from the labelled documents outside the held-out fold."""
     labels = read_table(spark, tables_dir, "labels").where(_fold_of("doc_id", 5) != 0).where("toxic in (0, 1)")
