@@ -30,9 +30,9 @@ MAGIC = b"ids1"
 
 _U = np.uint64
 _TOTAL_BITS = 16
-_CONTEXTS = 4096
-_LEAST = 64            # share of 65536 that a predictor keeps when it is always wrong
-_REFRESH = 16          # steps between two looks at the range frequencies
+_CONTEXTS = 1024
+_LEAST = 8             # share of 65536 that a symbol keeps when it is never used
+_REFRESH = 32          # steps between two looks at the range frequencies
 
 # Ids fall into ranges that double every four: the range is coded, the place in it
 # is stored in plain bits.
@@ -41,39 +41,55 @@ _RANGE = (_exponent * 4 + ((np.arange(1 << 16) + 4) >> _exponent) - 4).astype(np
 N_RANGES = int(_RANGE[-1]) + 1
 _FIRST = np.searchsorted(_RANGE, np.arange(N_RANGES)).astype(np.int64)
 _WIDTH = _exponent[_FIRST]
+_SYMBOLS = N_RANGES + 2
 
 
-class _Predictor:
-    """The shared model of coder and decoder for all blocks of a segment."""
+class _Mixture:
+    """The shared model of coder and decoder for all blocks of a segment.
+
+    A step codes one symbol: 0 if the guess from two ids is right, 1 if only the guess
+    from one id is, else 2 plus the range of the id.
+    """
 
     def __init__(self, blocks: int):
         self.rows = np.arange(blocks)
-        self.tables = [np.full(blocks * _CONTEXTS, -1, np.int32) for _ in range(2)]
-        self.at = [self.rows * _CONTEXTS, self.rows * _CONTEXTS]
-        self.right = [np.full(blocks, 1 << 13, np.int64) for _ in range(2)]
-        self.counts = np.full((blocks, N_RANGES), 4, np.int64)
+        self.base = self.rows * _CONTEXTS
+        # Guesses are kept plus one: 0 stands for none.
+        self.by_two, self.by_one = (np.zeros(blocks * _CONTEXTS, np.uint16) for _ in range(2))
+        self.at_two, self.at_one = self.base, self.base
+        self.counts = np.full((blocks, _SYMBOLS), 4, np.int64)
+        self.first_count, self.first_bound = self.rows * _SYMBOLS, self.rows * (_SYMBOLS + 1)
         self.last = np.zeros(blocks, np.int64)
         self.steps = 0
 
-    def guess(self) -> None:
-        """Set each predictor's id and share, and the bounds of the ranges."""
+    def guess(self) -> tuple[np.ndarray, np.ndarray]:
         if self.steps % _REFRESH == 0:
-            sums = np.zeros((len(self.rows), N_RANGES + 1), np.int64)
+            sums = np.zeros((len(self.rows), _SYMBOLS + 1), np.int64)
             np.cumsum(self.counts, axis=1, out=sums[:, 1:])
-            free = (1 << _TOTAL_BITS) - 8 * N_RANGES
-            self.bounds = sums * free // sums[:, -1:] + 8 * np.arange(N_RANGES + 1)
-        self.ids = [table[at] for table, at in zip(self.tables, self.at)]
-        self.shares = [np.where(ids >= 0, right, _LEAST) for ids, right in zip(self.ids, self.right)]
-        self.rest = (1 << _TOTAL_BITS) - self.shares[0] - self.shares[1]
-
-    def learn(self, ids: np.ndarray) -> None:
-        for table, at, guessed, right in zip(self.tables, self.at, self.ids, self.right):
-            hit = np.where(guessed == ids, 24000, _LEAST)
-            right += np.where(guessed >= 0, (hit - right) >> 4, 0)
-            table[at] = ids
-        self.counts[self.rows, _RANGE[ids]] += 24
-        self.at[0] = self.rows * _CONTEXTS + ((ids * 40503 + self.last * 10007 >> 3) & _CONTEXTS - 1)
-        self.at[1] = self.rows * _CONTEXTS + (ids & _CONTEXTS - 1)
+            free = (1 << _TOTAL_BITS) - _LEAST * _SYMBOLS
+            self.bounds = (sums * free // sums[:, -1:] + _LEAST * np.arange(_SYMBOLS + 1)).ravel()
+        return self.by_two[self.at_two], self.by_one[self.at_one]
+
+    def span(self, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Start and size of the symbol's share of the probability."""
+        at = self.first_bound + symbol
+        start = self.bounds[at]
+        return start.view(_U), (self.bounds[at + 1] - start).view(_U)
+
+    def find(self, point: np.ndarray) -> np.ndarray:
+        """The symbol whose share holds the point."""
+        at = self.first_bound
+        for step in (32, 16, 8, 4, 2, 1):
+            further = np.minimum(at + step, self.first_bound + _SYMBOLS - 1)
+            at = np.where(self.bounds[further] <= point, further, at)
+        return at - self.first_bound
+
+    def learn(self, ids: np.ndarray, kept: np.ndarray, symbol: np.ndarray) -> None:
+        self.by_two[self.at_two] = kept
+        self.by_one[self.at_one] = kept
+        self.counts.ravel()[self.first_count + symbol] += 24
+        self.at_two = self.base + ((ids * 5 + self.last * 1237) & _CONTEXTS - 1)
+        self.at_one = self.base + (ids & _CONTEXTS - 1)
         self.last = ids
         self.steps += 1
 
@@ -81,13 +97,15 @@ class _Predictor:
 def encode_blocks(ids: np.ndarray) -> list[bytes]:
     """The ids in blocks of ``BLOCK_IDS``; the last may be shorter."""
     blocks = -(-len(ids) // BLOCK_IDS)
+    if not blocks:
+        return []
     sizes = np.full(blocks, BLOCK_IDS)
-    sizes[-1:] = len(ids) - BLOCK_IDS * (blocks - 1)
+    sizes[-1] = len(ids) - BLOCK_IDS * (blocks - 1)
     padded = np.zeros(blocks * BLOCK_IDS, np.int64)
     padded[:len(ids)] = ids
     steps = padded.reshape(blocks, BLOCK_IDS).T.copy()
-    plain = np.zeros(steps.shape, bool)
-    model = _Predictor(blocks)
+    keeps, symbols = (steps + 1).astype(np.uint16), _RANGE[steps] + 2
+    model = _Mixture(blocks)
     low, width = np.zeros(blocks, _U), np.full(blocks, (1 << 64) - 1, _U)
     out, used = np.zeros((blocks, 2 * BLOCK_IDS + 8), np.uint16), np.zeros(blocks, np.int64)
 
@@ -97,29 +115,23 @@ def encode_blocks(ids: np.ndarray) -> list[bytes]:
         low[rows] <<= _U(16)
         width[rows] <<= _U(16)
 
-    for step in range(int(sizes.max(initial=0))):
-        now = steps[step]
-        model.guess()
-        by_two = model.ids[0] == now
-        by_one = (model.ids[1] == now) & ~by_two
-        plain[step] = ~(by_two | by_one)
-        kind = _RANGE[now]
-        start = model.bounds[model.rows, kind] * model.rest >> _TOTAL_BITS
-        end = model.bounds[model.rows, kind + 1] * model.rest >> _TOTAL_BITS
-        both = model.shares[0] + model.shares[1]
-        start = np.where(by_two, 0, np.where(by_one, model.shares[0], start + both))
-        end = np.where(by_two, model.shares[0], np.where(by_one, both, end + both))
-        unit = width >> _U(_TOTAL_BITS)
-        low += unit * start.astype(_U)
-        width[:] = unit * (end - start).astype(_U)
+    for step in range(int(sizes.max())):
+        kept = keeps[step]
+        two, one = model.guess()
+        symbol = np.where(two == kept, 0, np.where(one == kept, 1, symbols[step]))
+        symbols[step] = symbol
+        start, size = model.span(symbol)
+        width >>= _U(_TOTAL_BITS)
+        low += width * start
+        width *= size
         _renew(low, width, emit)
-        model.learn(now)
+        model.learn(steps[step], kept, symbol)
     for _ in range(4):
         emit(model.rows)
 
     # The places inside the ranges, as plain bits in order.
     result = []
-    places, plain = padded.reshape(blocks, BLOCK_IDS), plain.T
+    places, plain = padded.reshape(blocks, BLOCK_IDS), symbols.T > 1
     for block, size in enumerate(sizes.tolist()):
         own = places[block, :size][plain[block, :size]]
         bits = _bits(own - _FIRST[_RANGE[own]], _WIDTH[_RANGE[own]])
@@ -166,7 +178,7 @@ def decode_blocks(blocks: list[bytes]) -> np.ndarray:
     words = np.zeros((len(blocks), max(coded) // 2 + 8), np.uint16)
     for row, (block, size) in enumerate(zip(blocks, coded)):
         words[row, :size // 2] = np.frombuffer(block, "<u2", size // 2, 16)
-    model = _Predictor(len(blocks))
+    model = _Mixture(len(blocks))
     low, width = np.zeros(len(blocks), _U), np.full(len(blocks), (1 << 64) - 1, _U)
     value, read = np.zeros(len(blocks), _U), np.zeros(len(blocks), np.int64)
 
@@ -181,39 +193,28 @@ def decode_blocks(blocks: list[bytes]) -> np.ndarray:
 
     for _ in range(4):
         take(model.rows)
-    kinds = np.zeros((int(sizes.max()), len(blocks)), np.int16)
-    ids = np.zeros(kinds.shape, np.int64)
-    plain_bits = [np.unpackbits(np.frombuffer(block, np.uint8, offset=16 + size)) for block, size in zip(blocks, coded)]
-    starts = np.concatenate([[0], np.cumsum([len(bits) + 16 for bits in plain_bits])])
-    stream = np.zeros(int(starts[-1]) + 16, np.int64)
-    for at, bits in zip(starts.tolist(), plain_bits):
-        stream[at:at + len(bits)] = bits
-    # Every 16-bit window of the plain bits, so that a place is one look-up.
-    windows = np.zeros(int(starts[-1]), np.int32)
-    for bit in range(16):
-        windows |= (stream[bit:bit + len(windows)] << (15 - bit)).astype(np.int32)
-    cursor, last = starts[:-1].copy(), starts[1:] - 1
+    ids = np.zeros((int(sizes.max()), len(blocks)), np.int64)
+    # Three bytes of the plain bits from each byte on, so that a place is one look-up.
+    bits = np.frombuffer(b"".join(block[16 + size:] + bytes(3) for block, size in zip(blocks, coded)) + bytes(2), np.uint8).astype(np.int32)
+    windows = bits[:-2] << 16 | bits[1:-1] << 8 | bits[2:]
+    ends = np.cumsum([8 * (len(block) - 13 - size) for block, size in zip(blocks, coded)])
+    cursor, last = np.concatenate([[0], ends[:-1]]), ends - 8
 
     for step in range(len(ids)):
-        model.guess()
-        unit = width >> _U(_TOTAL_BITS)
-        point = np.minimum((value - low) // unit, _U((1 << _TOTAL_BITS) - 1)).astype(np.int64)
-        both = model.shares[0] + model.shares[1]
-        by_two, by_one = point < model.shares[0], point < both
-        bounds = model.bounds * model.rest[:, None] >> _TOTAL_BITS
-        kind = np.clip((bounds <= (point - both)[:, None]).sum(axis=1) - 1, 0, N_RANGES - 1)
-        start = np.where(by_two, 0, np.where(by_one, model.shares[0], bounds[model.rows, kind] + both))
-        end = np.where(by_two, model.shares[0], np.where(by_one, both, bounds[model.rows, kind + 1] + both))
-        wide = np.where(by_one, 0, _WIDTH[kind])
-        place = windows[np.minimum(cursor, last)] >> (16 - wide)
-        now = np.where(by_two, model.ids[0], np.where(by_one, model.ids[1], _FIRST[kind] + place))
-        now = np.where(step < sizes, now, 0)
+        two, one = model.guess()
+        width >>= _U(_TOTAL_BITS)
+        symbol = model.find(np.minimum((value - low) // width, _U((1 << _TOTAL_BITS) - 1)).view(np.int64))
+        kind = np.maximum(symbol - 2, 0)
+        wide = np.where(symbol > 1, _WIDTH[kind], 0)
+        now = _FIRST[kind] + (windows[np.minimum(cursor, last) >> 3] >> (24 - wide - (cursor & 7)) & (1 << wide) - 1)
+        now = np.where(symbol == 0, two, np.where(symbol == 1, one, now + 1)).astype(np.int64) - 1
+        start, size = model.span(symbol)
         cursor += wide
-        low += unit * start.astype(_U)
-        width[:] = unit * (end - start).astype(_U)
+        low += width * start
+        width *= size
         _renew(low, width, shift)
         ids[step] = now
-        model.learn(now)
+        model.learn(now, (now + 1).astype(np.uint16), symbol)
     return np.concatenate([ids[:size, block] for block, size in enumerate(sizes.tolist())])
 
 
