@@ -27,6 +27,7 @@ from grantlake.llm.word_ids import WordIds, default_vocabulary
 BLOCK_IDS = 2048
 SEGMENT_BLOCKS = 1024
 MAGIC = b"ids1"
+MAX_ID = (1 << 16) - 2
 
 _U = np.uint64
 _TOTAL_BITS = 16
@@ -95,7 +96,9 @@ class _Mixture:
 
 
 def encode_blocks(ids: np.ndarray) -> list[bytes]:
-    """The ids in blocks of ``BLOCK_IDS``; the last may be shorter."""
+    """The ids, each below 65535, in blocks of ``BLOCK_IDS``; the last may be shorter."""
+    if len(ids) and ids.max() > MAX_ID:
+        raise ValueError(f"ids over {MAX_ID} don't fit the format")
     blocks = -(-len(ids) // BLOCK_IDS)
     if not blocks:
         return []

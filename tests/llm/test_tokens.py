@@ -78,7 +78,7 @@ def test_plan_fills_gaps_exactly_with_single_pair_and_triple_sums():
     assert used == counts and sum(times for _, times in plan) <= 1.01 * sum(k * v for k, v in counts.items()) / 100
 
 
-@pytest.mark.parametrize("ids", [[], [5], [0] * 5000, list(range(49408)), [65535, 0] * 3000])
+@pytest.mark.parametrize("ids", [[], [5], [0] * 5000, list(range(49408)), [65534, 0] * 3000])
 def test_blocks_return_their_ids(ids):
     assert token_files.decode_blocks(token_files.encode_blocks(np.array(ids, np.int64))).tolist() == ids
 
