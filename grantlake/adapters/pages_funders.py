@@ -24,6 +24,8 @@ NODES = "nodes"
 
 # The research council's notice for an applicant without an address.
 DFG_NO_ADDRESS = "Keine Adresse hinterlegt"
+# Recipient of projects whose applicants name no institution.
+DFG_NO_INSTITUTION = "Institution Not Listed"
 # The social sciences council's text for an empty co-applicant cell.
 SSHRC_NO_COAPPLICANT = "no co-applicant"
 
@@ -108,7 +110,7 @@ def awards_dfg(pages: DataFrame) -> DataFrame:
         F.col("url").alias("person_url"),
         F.when(F.get(lines, 0) != DFG_NO_ADDRESS, F.get(lines, 0)).alias("institution"),
         F.when(F.get(lines, 0) != DFG_NO_ADDRESS,
-               F.nullif(F.array_join(F.slice(lines, 2, 1000), ", "), F.lit(""))).alias("address"))
+               F.nullif(F.array_join(F.slice(lines, 2, F.greatest(F.size(lines), F.lit(1))), ", "), F.lit(""))).alias("address"))
 
     people = (projects.select("page_id", "url", F.posexplode("apps").alias("pos", "app"))
                       .withColumn("person_url", absolute_url(F.col("url"), F.col("app.href")))
@@ -126,7 +128,7 @@ def awards_dfg(pages: DataFrame) -> DataFrame:
         "_crawled_at": F.col("fetched_at"),
         **funder_columns("dfg"),
         "grant_id": F.concat(F.lit("dfg:grants::"), F.col("number")),
-        "recipient_org_name": first.getField("institution"),
+        "recipient_org_name": F.coalesce(first.getField("institution"), F.lit(DFG_NO_INSTITUTION)),
         "recipient_org_location": first.getField("address"),
         "pi_name": first.getField("name"),
         "named_participants": F.when(F.size(parts) > 0, parts),
@@ -273,19 +275,28 @@ def awards_macarthur(pages: DataFrame) -> DataFrame:
 
 def awards_moore(pages: DataFrame) -> DataFrame:
     """Grant detail pages: title after the ``Grant Name:`` label, then five
-    facts in order: month and year, amount, term, grant number, area."""
+    facts in order: month and year, amount, term, grant number, area; the
+    grantee and the description where the page has them."""
     df = _pages(pages, "moore", r"grant-detail")
     df = _label_value(df, "title_el", "Grant Name:", lambda x: hn.has_class(x, "label"), lambda x: hn.is_tag(x, "h3"))
     df = df.withColumn("_facts", hn.first_element(NODES, lambda x: hn.is_tag(x, "ul") & hn.has_class(x, "grant-facts")))
     facts = F.transform(hn.elements(NODES, lambda x: hn.is_tag(x, "li") & hn.inside(x, F.col("_facts"))),
                         lambda li: blank_to_null(li.getField("text")))
     df = df.withColumn("facts", facts).drop("_facts").filter(F.get("facts", 3).isNotNull())
+    df = df.withColumns({
+        "_bottom": hn.first_element(NODES, lambda x: hn.has_class(x, "bottom")),
+        "_content": hn.first_element(NODES, lambda x: hn.has_class(x, "grant-detail-mid-content"))})
+    df = df.withColumns({
+        "grantee": blank_to_null(hn.first_text(NODES, lambda x: hn.is_tag(x, "h4") & hn.inside(x, F.col("_bottom")))),
+        "description": _text("_content")}).drop("_bottom", "_content")
     month = F.to_date(F.try_to_timestamp(F.get("facts", 0), F.lit("MMM yyyy")))
     amount = money(F.get("facts", 1))
     return conform_awards(df, {
         "_crawled_at": F.col("fetched_at"),
         **funder_columns("moore"),
         "grant_id": F.concat(F.lit("moore.org_"), F.get("facts", 3)),
+        "recipient_org_name": F.col("grantee"),
+        "grant_description": F.col("description"),
         "grant_year": F.year(month),
         "grant_duration": F.get("facts", 2),
         "award_amount": amount,
@@ -322,8 +333,9 @@ def kv_lookup(pairs: str, key: str) -> Column:
 
 def co_applicants(text: Column) -> Column:
     """``Last, First (Role), Last, First`` lines to (name, role) pairs; a
-    role in parentheses ends its name."""
-    unit = r"([^,()\n]+,[^,()\n]+?)\s*(?:\(([^)]*)\))?\s*(?:,|$|\n)"
+    role in parentheses ends its name, so a name before one may lack a comma,
+    as organisations do."""
+    unit = r"([^,()\n]+(?:,[^,()\n]+?)?)\s*(?:\(([^)]*)\))?\s*(?:,|$|\n)"
     names = F.regexp_extract_all(text, F.lit(unit), F.lit(1))
     roles = F.regexp_extract_all(text, F.lit(unit), F.lit(2))
     return F.transform(F.arrays_zip(names.alias("n"), roles.alias("r")), lambda z: F.struct(

@@ -7,6 +7,9 @@ field is null, never an error) and maps them to the canonical award.
 
 from __future__ import annotations
 
+import html
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -264,20 +267,20 @@ def awards_mellon(payloads: DataFrame) -> DataFrame:
     }, version="0.1.0")
 
 
+@F.pandas_udf(T.StringType())
+def _unescaped(cells: pd.Series) -> pd.Series:
+    return cells.map(html.unescape, na_action="ignore")
+
+
 def _cell_text(cell: Column) -> Column:
-    """Text of an HTML table cell: tags removed, entities of the common
-    kinds decoded, white space squeezed."""
-    no_tags = F.regexp_replace(cell, r"<[^>]*>", " ")
-    decoded = no_tags
-    for ent, ch in (("&nbsp;", " "), ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&amp;", "&")):
-        decoded = F.replace(decoded, F.lit(ent), F.lit(ch))
-    return blank_to_null(F.regexp_replace(decoded, r"(?U)\s+", " "))
+    """Text of an HTML table cell: tags removed, entities decoded, white space squeezed."""
+    return blank_to_null(F.regexp_replace(_unescaped(F.regexp_replace(cell, r"<[^>]*>", " ")), r"(?U)\s+", " "))
 
 
 def awards_kress(payloads: DataFrame) -> DataFrame:
     """Catalogue rows of five HTML cells (program, grantee, description,
-    amount, year); rows without a readable amount are dropped and the id is
-    a hash of the cells."""
+    amount, year); rows without a readable amount are dropped, the id is
+    a hash of the cells and a row fetched again counts once."""
     r = _records(payloads, "kress")
     cells = _g(F.col("rec"), "$", "array<string>")
     df = r.withColumn("cells", cells).filter(F.size("cells") >= 5)
@@ -285,12 +288,13 @@ def awards_kress(payloads: DataFrame) -> DataFrame:
     amount = money(text[3], "numeric")
     df = df.withColumn("_amount", amount).filter(F.col("_amount").isNotNull() & (F.col("_amount") != 0))
     digest = F.sha2(F.concat_ws("\u001f", *[F.coalesce(t, F.lit("\u0000")) for t in text]), 256)
+    df = _latest(df.withColumn("_digest", digest), "_digest")
     return conform_awards(df, {
         "_crawled_at": F.col("fetched_at"),
         **funder_columns("kress"),
-        "grant_id": F.concat(F.lit("kress:grants::"), digest),
+        "grant_id": F.concat(F.lit("kress:grants::"), F.col("_digest")),
         "recipient_org_name": text[1],
-        "grant_year": first_four_digit_year(text[4]),
+        "grant_year": first_four_digit_year(F.get("cells", 4)),
         "award_amount": F.col("_amount"),
         "award_currency": F.lit("USD"),
         "award_amount_usd": F.col("_amount"),

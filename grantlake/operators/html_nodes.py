@@ -12,18 +12,22 @@ range ``(e.node_id, e.end_id]``.  An element's ``text`` is its visible text
 (descendant text runs, trimmed, joined by single spaces, script and style
 left out); it is left null on ``html``, ``body`` and any element with more
 than ``MAX_TEXT_DESCENDANTS`` descendants, so a page's text is not copied
-into every wrapper around it (large containers are read through their text
-runs instead).  Everything after this pass is Spark expressions over the array.
+into every wrapper around it.  ``first_element`` and ``all_texts`` join the
+text runs of such an element when it is read, so no text is lost.  Everything
+after this pass is Spark expressions over the array.
 
 The tree is built the way browsers tolerate sloppy markup: void tags never
 open, an end tag closes every element opened after its match, an unmatched
 end tag is ignored, and a new paragraph, list item, row or cell closes the
-open one it cannot sit inside.
+open one it cannot sit inside.  The body starts at its tag or at the first
+content that can't stand in the head, and lasts to the end of the page.  Text
+that no tag or comment interrupts is one run.
 """
 
 from __future__ import annotations
 
 import sys
+from collections import Counter
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -57,7 +61,9 @@ CLOSES_P = frozenset(
 RAW_TAGS = frozenset(("script", "style"))
 # Pages parsed per output batch.
 PARSE_SLICE_ROWS = 256
-# Elements with more descendants than this keep no joined text of their own.
+# Elements that may stand before the body.
+HEAD_TAGS = frozenset("html head title meta link base script style noscript template".split())
+# Elements with more descendants than this get their text when it is read.
 MAX_TEXT_DESCENDANTS = 512
 TEXT_TAG = "#text"
 
@@ -73,36 +79,57 @@ class _TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.nodes: list[dict] = []
         self.stack: list[int] = []
-        self.parts: dict[int, list[str]] = {}
+        self.open_tags: Counter[str] = Counter()
+        self.in_body = False
+        # Visible text runs so far, and how many there were when each open element began.
+        self.words: list[str] = []
+        self.words_before: list[int] = []
+        self.pending: list[str] = []
 
-    def _flags(self) -> tuple[bool, bool]:
-        tags = [self.nodes[i]["tag"] for i in self.stack]
-        return "body" in tags, any(t in RAW_TAGS for t in tags)
+    def _in_raw(self) -> bool:
+        return any(self.open_tags[tag] for tag in RAW_TAGS)
 
     def _add(self, tag: str, attrs, text=None) -> int:
         nid = len(self.nodes)
-        in_body, in_raw = self._flags()
         parent = self.stack[-1] if self.stack else -1
         clean = {}
         for k, v in attrs or ():
             if k not in clean:
                 clean[k] = "" if v is None else v
         self.nodes.append({"node_id": nid, "parent_id": parent, "end_id": nid, "tag": tag, "attrs": clean,
-                           "text": text, "in_body": in_body or tag == "body", "in_raw": in_raw or tag in RAW_TAGS,
+                           "text": text, "in_body": self.in_body, "in_raw": tag in RAW_TAGS or self._in_raw(),
                            "classes": clean["class"].split() if clean.get("class") else None})
         return nid
 
+    def _push(self, nid: int) -> None:
+        self.stack.append(nid)
+        self.open_tags[self.nodes[nid]["tag"]] += 1
+        self.words_before.append(len(self.words))
+
     def _pop(self) -> None:
         nid = self.stack.pop()
-        node = self.nodes[nid]
+        node, first = self.nodes[nid], self.words_before.pop()
+        self.open_tags[node["tag"]] -= 1
         node["end_id"] = len(self.nodes) - 1
-        words = self.parts.pop(nid, None)
         if node["tag"] not in ("html", "body") and node["end_id"] - nid <= MAX_TEXT_DESCENDANTS:
-            node["text"] = " ".join(words) if words else ""
-        if words and self.stack and node["tag"] not in RAW_TAGS:
-            self.parts.setdefault(self.stack[-1], []).extend(words)
+            node["text"] = " ".join(self.words[first:])
+
+    def _flush(self) -> None:
+        """Close the current text run."""
+        if not self.pending:
+            return
+        text = "".join(self.pending)
+        self.pending = []
+        word = text.strip()
+        if word and not any(self.open_tags[tag] for tag in ("title", "noscript", "template")) and not self._in_raw():
+            self.in_body = True
+        self._add(TEXT_TAG, None, text)
+        if word and not self.nodes[-1]["in_raw"]:
+            self.words.append(word)
 
     def _close_to(self, tag: str, boundary: frozenset = frozenset()) -> None:
+        if not self.open_tags[tag]:
+            return
         for pos in range(len(self.stack) - 1, -1, -1):
             t = self.nodes[self.stack[pos]]["tag"]
             if t == tag:
@@ -113,6 +140,8 @@ class _TreeBuilder(HTMLParser):
                 return
 
     def handle_starttag(self, tag, attrs):
+        self._flush()
+        self.in_body = self.in_body or tag not in HEAD_TAGS
         if tag in CLOSES_P:
             self._close_to("p", frozenset(("div", "td", "th", "li", "body", "table", "section")))
         if tag == "li":
@@ -124,7 +153,7 @@ class _TreeBuilder(HTMLParser):
             self._close_to("tr", frozenset(("table",)))
         nid = self._add(tag, attrs)
         if tag not in VOID_TAGS:
-            self.stack.append(nid)
+            self._push(nid)
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -132,16 +161,18 @@ class _TreeBuilder(HTMLParser):
             self._pop()
 
     def handle_endtag(self, tag):
+        self._flush()
         self._close_to(tag)
 
+    def handle_comment(self, data):
+        self._flush()
+
     def handle_data(self, data):
-        self._add(TEXT_TAG, None, data)
-        word = data.strip()
-        if word and self.stack and not self.nodes[-1]["in_raw"]:
-            self.parts.setdefault(self.stack[-1], []).append(word)
+        self.pending.append(data)
 
     def finish(self) -> list[dict]:
         self.close()
+        self._flush()
         while self.stack:
             self._pop()
         return self.nodes
@@ -157,6 +188,7 @@ def parse_html(html: str | None) -> list[dict]:
         return builder.finish()
     except Exception:
         # Keep what was read before a tokenizer failure.
+        builder._flush()
         while builder.stack:
             builder._pop()
         return builder.nodes
@@ -211,8 +243,14 @@ def elements(nodes: str | Column, pred) -> Column:
     return F.filter(n, lambda x: (x.getField("tag") != TEXT_TAG) & pred(x))
 
 
+def _filled(nodes: str | Column, found: Column) -> Column:
+    """The elements with the text of large ones joined from their runs."""
+    return F.transform(found, lambda e: e.withField(
+        "text", F.coalesce(e.getField("text"), F.array_join(text_runs_inside(nodes, e), " "))))
+
+
 def first_element(nodes: str | Column, pred) -> Column:
-    return F.get(elements(nodes, pred), 0)
+    return F.get(_filled(nodes, F.slice(elements(nodes, pred), 1, 1)), 0)
 
 
 def first_text(nodes: str | Column, pred) -> Column:
@@ -221,7 +259,7 @@ def first_text(nodes: str | Column, pred) -> Column:
 
 
 def all_texts(nodes: str | Column, pred) -> Column:
-    return F.transform(elements(nodes, pred), lambda x: x.getField("text"))
+    return F.transform(_filled(nodes, elements(nodes, pred)), lambda x: x.getField("text"))
 
 
 def visible_text(nodes: str | Column) -> Column:

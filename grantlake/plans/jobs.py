@@ -1,5 +1,6 @@
 """Runnable jobs: each takes a session and the folder holding the landed
-tables, and returns the result DataFrame without running an action.
+tables, and returns the result DataFrame.  Some count a small table or write
+an intermediate one before they return.
 
 Parameters that a scheduler would pass (an as-of year, a page, a window
 length) are keyword arguments with the defaults the reports use.
@@ -18,6 +19,7 @@ from grantlake.plans import award_reports as ar
 from grantlake.adapters import bulk_funders as bulk
 from grantlake.adapters import pages_funders as web
 from grantlake.adapters import payload_funders as api
+from grantlake.adapters import site_pages as site
 from grantlake.plans import lake, nih_api, nih_bulk, pages
 from grantlake.sources import payloads as pl
 from grantlake.sources.tables import read_table
@@ -308,9 +310,10 @@ def sitemap_grant_urls(spark: SparkSession, base_dir: str, hosts: Sequence[str]
 
 # Funder adapters and the lake ---------------------------------------------
 
-def _page_adapter(fn):
+def _page_adapter(fn, *tables: str):
+    """A job that runs the adapter on each of the landed page tables that hold its source."""
     def job(spark: SparkSession, base_dir: str) -> DataFrame:
-        return lake.with_record_ids(fn(_pages(spark, base_dir)))
+        return lake.with_record_ids(lake.union_batches([fn(read_table(spark, base_dir, t)) for t in tables or ("grant_pages",)]))
     job.__name__ = fn.__name__
     job.__doc__ = fn.__doc__
     return job
@@ -320,7 +323,14 @@ awards_dfg = _page_adapter(web.awards_dfg)
 awards_helmsley = _page_adapter(web.awards_helmsley)
 awards_templeton = _page_adapter(web.awards_templeton)
 awards_macarthur = _page_adapter(web.awards_macarthur)
-awards_moore = _page_adapter(web.awards_moore)
+awards_moore = _page_adapter(web.awards_moore, "grant_pages", "site_pages")
+awards_doris_duke = _page_adapter(site.awards_doris_duke, "site_pages")
+awards_hewlett = _page_adapter(site.awards_hewlett, "site_pages")
+awards_imls = _page_adapter(site.awards_imls, "site_pages")
+awards_jsmf = _page_adapter(site.awards_jsmf, "site_pages")
+awards_simons = _page_adapter(site.awards_simons, "site_pages")
+awards_sloan = _page_adapter(site.awards_sloan, "site_pages")
+awards_sloan_fellows = _page_adapter(site.awards_sloan_fellows, "site_pages")
 
 
 def awards_sshrc(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -375,7 +385,11 @@ awards_czi = _payload_adapter(api.awards_czi)
 awards_knight = _payload_adapter(api.awards_knight)
 awards_nasa = _payload_adapter(api.awards_nasa)
 awards_mellon = _payload_adapter(api.awards_mellon)
-awards_kress = _payload_adapter(api.awards_kress)
+
+
+def awards_kress(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Catalogue responses of both landed tables mapped to awards."""
+    return lake.with_record_ids(api.awards_kress(lake.kress_payloads(spark, base_dir)))
 
 
 def build_award_lake(spark: SparkSession, base_dir: str, as_of_year: int = DEFAULT_AS_OF_YEAR,

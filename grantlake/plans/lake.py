@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from grantlake.adapters import bulk_funders as bulk
 from grantlake.adapters import pages_funders as web
 from grantlake.adapters import payload_funders as api
+from grantlake.adapters import site_pages as site
 from grantlake.operators import validate
 from grantlake.operators.joins import MAX_BROADCAST_ROWS, count_upto
 from grantlake.operators.dedupe import current_awards
@@ -31,6 +32,12 @@ def union_batches(frames: Sequence[DataFrame]) -> DataFrame:
     return out
 
 
+def kress_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Catalogue responses, which land in two tables."""
+    return read_table(spark, base_dir, "payloads").where("source = 'kress'").unionByName(
+        read_table(spark, base_dir, "kress_payloads"))
+
+
 def adapter_outputs(spark: SparkSession, base_dir: str,
                     crawled_at: dt.datetime = DEFAULT_CRAWLED_AT) -> list[DataFrame]:
     """Every adapter's canonical awards from the landed tables."""
@@ -38,7 +45,7 @@ def adapter_outputs(spark: SparkSession, base_dir: str,
         return read_table(spark, base_dir, name)
 
     rates, pages, payloads = t("fx_rates"), t("grant_pages"), t("payloads")
-    giving = t("giving_rows")
+    giving, sites = t("giving_rows"), t("site_pages")
     # Counted once for every adapter that converts at the as-of rate.
     rate_rows = count_upto(rates, MAX_BROADCAST_ROWS)
     return [
@@ -52,13 +59,21 @@ def adapter_outputs(spark: SparkSession, base_dir: str,
         api.awards_knight(payloads),
         api.awards_nasa(payloads),
         api.awards_mellon(payloads),
-        api.awards_kress(payloads),
+        api.awards_kress(kress_payloads(spark, base_dir)),
         web.awards_dfg(pages),
         web.awards_helmsley(pages),
         web.awards_templeton(pages),
         web.awards_macarthur(pages),
         web.awards_moore(pages),
         web.awards_sshrc(pages, rates),
+        web.awards_moore(sites),
+        site.awards_doris_duke(sites),
+        site.awards_hewlett(sites),
+        site.awards_imls(sites),
+        site.awards_jsmf(sites),
+        site.awards_simons(sites),
+        site.awards_sloan(sites),
+        site.awards_sloan_fellows(sites),
     ]
 
 

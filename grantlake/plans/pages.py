@@ -11,8 +11,10 @@ from grantlake.functions.urls import absolute_url, url_host, url_scheme
 from grantlake.operators import html_nodes as hn
 from grantlake.operators.dedupe import keep_first
 
+# What may stand before the root of an XML page: a byte-order mark, instructions, comments.
+_PROLOG = r"(?s)^\uFEFF?\s*(?:<\?.*?\?>\s*|<!--.*?-->\s*)*"
 # A page whose markup opens with an XML declaration or a sitemap root.
-_XML_START = r"^\s*(<\?xml|<urlset|<sitemapindex)"
+_XML_START = r"(?s)^\uFEFF?\s*<\?xml|" + _PROLOG + r"<(?:urlset|sitemapindex)\b"
 
 
 def is_empty_page(html: Column) -> Column:
@@ -46,8 +48,8 @@ def latest_fetches(pages: DataFrame, partitions: int | None = None) -> DataFrame
 
 
 def latest_pages(pages: DataFrame) -> DataFrame:
-    return latest_fetches(pages).select("page_id", "source", "url", "fetched_at",
-                                        is_empty_page(F.col("html")).alias("empty"))
+    # The markup is reduced to one flag before anything is shuffled.
+    return latest_fetches(pages.select("page_id", "source", "url", "fetched_at", is_empty_page(F.col("html")).alias("empty")))
 
 
 def html_pages(pages: DataFrame) -> DataFrame:
@@ -93,7 +95,7 @@ def sitemap_entries(pages: DataFrame) -> DataFrame:
     expressions in one projection.
     """
     latest = latest_fetches(pages.select("page_id", "url", "html", "fetched_at"))
-    maps = latest.filter(F.col("html").rlike(r"(?s)^\s*(<\?xml[^>]*>\s*)?<urlset"))
+    maps = latest.filter(F.col("html").rlike(_PROLOG + r"<urlset\b"))
     entries = maps.select(F.col("url").alias("sitemap_url"),
                           F.explode(F.regexp_extract_all(F.col("html"), F.lit(r"(?s)<url>(.*?)</url>"), F.lit(1)))
                           .alias("entry"))

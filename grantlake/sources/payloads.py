@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from grantlake.functions.urls import query_param
 from grantlake.operators.dedupe import keep_first
 
 # Path of the record array inside each source's envelope.  Mellon detail
@@ -172,7 +173,7 @@ def nih_backfill_audit(payloads: DataFrame) -> DataFrame:
     records received; complete when nothing is missing or extra."""
     pages = latest_per_url(payloads.filter(F.col("source") == "nih"))
     p = parsed(pages)
-    day = F.to_date(F.try_to_timestamp(F.parse_url(F.col("url"), F.lit("QUERY"), F.lit("date_added")),
+    day = F.to_date(F.try_to_timestamp(query_param("url", "date_added"),
                                        F.lit("yyyy-MM-dd")))
     ok = F.col("v").isNotNull()
     per_page = p.select(

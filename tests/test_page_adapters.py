@@ -7,8 +7,10 @@ import datetime as dt
 import html as htmllib
 import re
 
+from grantlake.adapters.pages_funders import awards_moore
 from grantlake.plans import jobs
 from tests.test_pages import _latest_pages
+from grantlake.sources.tables import read_table
 
 
 def _pages_of(base_dir: str, source: str, url_pattern: str) -> list[dict]:
@@ -60,7 +62,7 @@ def test_helmsley_labels(spark, sf_small):
 
 
 def test_moore_positional_facts(spark, sf_small):
-    got = {r["grant_id"]: r for r in jobs.awards_moore(spark, sf_small).collect()}
+    got = {r["grant_id"]: r for r in awards_moore(read_table(spark, sf_small, "grant_pages")).collect()}
     expected = {}
     for p in _pages_of(sf_small, "moore", r"grant-detail"):
         ul = re.search(r'<ul class="grant-facts">(.*?)</ul>', p["html"], re.S)

@@ -37,7 +37,9 @@ def test_native_reports_stay_in_the_jvm_and_prune_columns(spark, sf_small):
     assert "named_participants" not in plan and "raw_source_data" not in plan
 
 
-def test_name_keys_are_computed_after_combining(spark, sf_small):
+def test_name_keys_are_computed_after_combining(spark, sf_small, monkeypatch):
+    # Ranks start from a written table; the plan up to it is looked at here.
+    monkeypatch.setattr("grantlake.operators.ordering.save", lambda frame, name: frame)
     plan = _plan(jobs.recipient_totals_usd(spark, sf_small)).split("\n\n")[0]
     # The Python key stage sits above (after) an aggregate over names.
     assert plan.index("ArrowEvalPython") < plan.rindex("HashAggregate")
