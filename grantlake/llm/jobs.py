@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from grantlake.llm import (decontamination, language_model, line_dedup, ngram_join, packing, quality,
                            token_counts, token_files, toxicity, url_filter)
-from grantlake.llm.tables import shared_dir
+from grantlake.sinks.intermediate import shared_dir
 from grantlake.sources.tables import read_table
 
 URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]

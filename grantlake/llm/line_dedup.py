@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from grantlake.llm.links import PAIRS, bounded, connected_components, sorted_neighbours
-from grantlake.llm.tables import save
+from grantlake.sinks.intermediate import save
 from grantlake.llm.text_arrays import NOT_SPACE, find_words, hash_spans, map_texts, mix, text_buffer
 
 SHINGLE_BYTES = 8
@@ -142,10 +142,10 @@ def remove_repeated_lines(documents: DataFrame, similarity: float = 0.8, min_wor
     key = F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     keyed = documents.select(key.alias("doc_key"), F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     repeated = find_repeated_lines(keyed, similarity, min_words)
-    lines = F.split("_text", "\n", -1)
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_removed"))
-    text = F.when(F.col("_removed").isNull(), F.col("_text")).when(F.size(kept) == 0, F.lit("")).otherwise(
-        F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n"))
+    # The one-element array lets the text be split once for all its lines.
+    rest = F.transform(F.array(F.split("_text", "\n", -1)), lambda lines: F.array_join(F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_removed")), lambda i: F.get(lines, i)), "\n"))
+    text = F.when(F.col("_removed").isNull(), F.col("_text")).otherwise(F.get(rest, F.lit(0)))
     joined = documents.select(F.struct(*columns).alias("_row"), F.col("text").alias("_text"), key.alias("doc_key")).join(
         repeated.withColumnRenamed("repeated", "_removed"), "doc_key", "left")
     return joined.select(*(text.alias(name) if name == "text" else F.col("_row")[name].alias(name) for name in columns),
