@@ -14,7 +14,7 @@ from grantlake.adapters import pages_funders as web
 from grantlake.adapters import payload_funders as api
 from grantlake.adapters import site_pages as site
 from grantlake.operators import validate
-from grantlake.operators.joins import MAX_BROADCAST_ROWS, count_upto
+from grantlake.operators.joins import MAX_BROADCAST_ROWS, count_upto, join_dimension
 from grantlake.operators.dedupe import current_awards
 from grantlake.schema import AWARD_COLUMNS
 from grantlake.sinks import jsonl
@@ -125,26 +125,16 @@ def source_gate(awards: DataFrame, as_of_year: int) -> tuple[DataFrame, DataFram
     return summary, passing
 
 
-# Up to this many passing sources are applied as a filter; more are joined.
-MAX_LISTED_SOURCES = 10_000
-
-
 def publish_plan(awards: DataFrame, as_of_year: int, max_bytes: int = jsonl.DEFAULT_MAX_BYTES
                  ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(planned lines, validation summary, quarantined lines) for sources
     that pass every validation stage.
 
-    The gate is decided before any line is planned.  The passing sources
-    are a small list (one name per source), so they are read back, up to
-    ``MAX_LISTED_SOURCES``, and applied as a filter: awards are never
-    shuffled by source, whose sizes can be very uneven.
+    The passing sources are one name per source.  They are broadcast behind
+    a count, so awards are not shuffled by source, whose sizes can be very uneven.
     """
     summary, passing = source_gate(awards, as_of_year)
-    names = [r["source"] for r in passing.limit(MAX_LISTED_SOURCES + 1).collect()]
-    if len(names) <= MAX_LISTED_SOURCES:
-        kept = awards.filter(F.col("source").isin(names)) if names else awards.limit(0)
-    else:
-        kept = awards.join(passing, "source", "left_semi")
+    kept = join_dimension(awards, passing, "source", "left_semi")
     planned, quarantined = jsonl.plan_shards(kept, max_bytes)
     return planned, summary, quarantined
 

@@ -4,9 +4,11 @@
 ``max_bytes`` counting each line's newline.  Offsets are computed without a
 global window: lines are spread over hash buckets per source, bucket sizes
 (a table of at most sources x buckets rows) give each bucket its starting
-offset, and a running sum inside each bucket gives each line its own.  With
-``L`` the longest line of a source, a shard spans ``max_bytes - L + 1`` bytes
-of start offsets, so its last line still ends within the cap.
+offset, and a running sum inside each bucket gives each line its own.  Lines
+over half the cap get a shard each, the first ones.  With ``L`` the longest of a
+source's other lines, a shard spans ``max_bytes - L + 1`` bytes of start offsets,
+so its last line still ends within the cap.  That is more than ``L``, so every
+span holds a line's start and the numbers have no gap.
 """
 
 from __future__ import annotations
@@ -43,29 +45,36 @@ def plan_shards(awards: DataFrame, max_bytes: int = DEFAULT_MAX_BYTES, key: str
         parts = int(awards.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
         buckets = max(DEFAULT_BUCKETS, 4 * parts)
     order = order or ["grant_id", "_crawled_at"]
-    lines = awards.select(F.col(key), *order, award_line().alias("line"))
-    lines = lines.withColumn("n_bytes", (F.octet_length("line") + 1).cast("bigint"))
+    # The hash stands for the line until it is written, so a report on the shards alone moves no text.
+    lines = awards.select(F.col(key), *order, award_line().alias("line")).withColumns(
+        {"n_bytes": (F.octet_length("line") + 1).cast("bigint"), "_hash": F.xxhash64("line")})
     too_long = F.col("n_bytes") > max_bytes
     quarantined = lines.filter(too_long).select(key, *order, "n_bytes")
-    kept = lines.filter(~too_long).withColumn(
-        "_bucket", F.pmod(F.xxhash64(*order, "line"), F.lit(buckets)).cast("int"))
-    sizes = kept.groupBy(key, "_bucket").agg(F.sum("n_bytes").alias("_bucket_bytes"),
-                                             F.max("n_bytes").alias("_longest"))
+    alone = F.col("n_bytes") * 2 > max_bytes
+    kept = lines.filter(~too_long).withColumns({
+        "_bucket": F.pmod(F.xxhash64(*order, "_hash"), F.lit(buckets)).cast("int"),
+        "_alone": alone.cast("int"), "_shared": F.when(alone, 0).otherwise(F.col("n_bytes"))})
+    sizes = kept.groupBy(key, "_bucket").agg(F.sum("_shared").alias("_bytes"), F.max("_shared").alias("_longest"),
+                                             F.sum("_alone").alias("_n_alone"))
     by_key = Window.partitionBy(key)
+    before = by_key.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
         key, "_bucket",
-        F.coalesce(F.sum("_bucket_bytes").over(
-            by_key.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_bucket_start"),
+        F.coalesce(F.sum("_bytes").over(before), F.lit(0)).alias("_bytes_before"),
+        F.coalesce(F.sum("_n_alone").over(before), F.lit(0)).alias("_alone_before"),
+        F.sum("_n_alone").over(by_key).alias("_all_alone"),
         F.max("_longest").over(by_key).alias("_longest"))
     # Rows frame, so that identical lines still get distinct offsets.
-    within = (Window.partitionBy(key, "_bucket").orderBy(*order, F.xxhash64("line"))
+    within = (Window.partitionBy(key, "_bucket").orderBy(*order, "_hash", "n_bytes")
                     .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    # A shuffle join on (key, bucket): the running sum below needs that same
+    # A shuffle join on (key, bucket): the running sums below need that same
     # distribution, so the join adds no exchange of its own.
-    placed = kept.join(offsets, [key, "_bucket"], "inner").withColumn(
-        "_start", F.col("_bucket_start") + F.sum("n_bytes").over(within) - F.col("n_bytes"))
+    placed = kept.join(offsets, [key, "_bucket"], "inner").withColumns({
+        "_start": F.col("_bytes_before") + F.sum("_shared").over(within) - F.col("_shared"),
+        "_place": F.col("_alone_before") + F.sum("_alone").over(within) - 1})
     span = F.lit(max_bytes) - F.col("_longest") + 1
-    planned = placed.withColumn("shard", F.floor(F.col("_start") / span).cast("int"))
+    planned = placed.withColumn("shard", F.when(F.col("_alone") == 1, F.col("_place")).otherwise(
+        F.col("_all_alone") + F.floor(F.col("_start") / span)).cast("int"))
     return planned.select(key, "shard", "line", "n_bytes"), quarantined
 
 

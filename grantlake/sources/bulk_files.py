@@ -1,8 +1,8 @@
 """Bulk export files: CSV exports, zipped yearly CSV files and workbooks.
 
 ``scan_bulk_csv`` reads plain CSV exports with Spark's CSV source, every
-cell as text (postal codes keep their leading zeros), and drops preamble
-lines some exports carry above the header.
+cell as text (postal codes keep their leading zeros), and drops the header and
+the preamble lines some exports carry above it.
 
 ``scan_zipped_csv`` reads ZIP archives that hold one CSV file each (the
 first member is read).  Archives do not split, so each is decoded by one
@@ -10,8 +10,9 @@ task inside ``mapInArrow``: the member is read in the archive's text
 encoding, cut into records by the standard CSV reader (quoted fields may
 span lines) and yielded in bounded Arrow batches.  A record whose field
 count differs from the header is a bad line: it is kept aside with its
-position and never reaches the good rows.  The decoded rows are then
-repartitioned, so later stages do not inherit one task per archive.
+position and never reaches the good rows.  Reading goes on at the next line
+of the file, so a quote that is never closed costs one line.  The decoded rows
+are then repartitioned, so later stages do not inherit one task per archive.
 
 ``scan_workbooks`` reads one named sheet of XLSX workbooks the same way:
 one task per workbook streams the sheet's rows (shared strings resolved,
@@ -22,13 +23,18 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 import sys
 import zipfile
-from collections.abc import Sequence
+import zlib
+from collections import deque
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from operator import and_
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,60 +54,118 @@ _RECORD = T.StructType([
 ])
 
 
+def _is_line(columns: Sequence[str], cells: Sequence[str]) -> Column:
+    """The row holds exactly ``cells``; missing and empty cells are equal."""
+    padded = [*cells, *[""] * len(columns)][:len(columns)]
+    same = [F.coalesce(F.trim(F.col(f"`{c}`")), F.lit("")) == cell.strip() for c, cell in zip(columns, padded)]
+    return reduce(and_, same)
+
+
 def scan_bulk_csv(spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str],
-                  preamble: Sequence[str] = (), encoding: str = "UTF-8") -> DataFrame:
+                  header: Sequence[str] | None = None, preamble: Sequence[str] = (),
+                  encoding: str = "UTF-8") -> DataFrame:
     """Read CSV exports as text columns named ``columns`` (in file order).
 
-    The header line and any line whose first cell starts with one of the
-    ``preamble`` texts are dropped.  Multi-line quoted cells are read whole.
+    The header line (its cells are ``header``, by default the column names)
+    and the lines given whole in ``preamble`` are dropped; a data row that
+    only begins like one of them stays.  Multi-line quoted cells are read whole.
     """
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
     df = (spark.read.schema(schema)
                .option("header", "false").option("multiLine", "true").option("escape", '"')
                .option("encoding", encoding).option("mode", "PERMISSIVE")
                .csv(list(paths) if not isinstance(paths, str) else paths))
-    first = F.col(columns[0])
-    drop = F.lit(False)
-    for text in preamble:
-        drop = drop | first.startswith(text)
-    return df.filter(~F.coalesce(drop, F.lit(False)))
+    for cells in [list(header or columns), *csv.reader(preamble)]:
+        df = df.filter(~_is_line(columns, cells))
+    return df
+
+
+class _Lines:
+    """Lines of a file, of which those after a record's first can be read again."""
+
+    def __init__(self, source: Iterator[str]):
+        self.source, self.ahead, self.taken = source, deque(), []
+
+    def __iter__(self) -> _Lines:
+        return self
+
+    def __next__(self) -> str:
+        self.taken.append(self.ahead.popleft() if self.ahead else next(self.source))
+        return self.taken[-1]
+
+    def keep_first(self) -> None:
+        self.ahead.extendleft(reversed(self.taken[1:]))
+        del self.taken[1:]
+
+
+def _records(text: Iterator[str], delimiter: str) -> Iterator[tuple[list[str], str | None]]:
+    """(fields, fault) of each record, the header first.
+
+    A record over several lines must be quoted by the rules and as wide as the
+    header.  Where it isn't, its first line is read by itself, and the next
+    record starts on the line after it.
+    """
+    lines = _Lines(text)
+    reader = csv.reader(lines, delimiter=delimiter, strict=True)
+    width = None
+    while True:
+        lines.taken = []
+        try:
+            fields = next(reader)
+        except StopIteration:
+            return
+        except csv.Error:
+            fields = None
+        if fields is None or len(lines.taken) > 1 and len(fields) != (width or len(fields)):
+            lines.keep_first()
+            fields = next(csv.reader([lines.taken[0].rstrip("\r\n") + "\n"], delimiter=delimiter))
+        fault = None
+        if width is None:
+            width = len(fields)
+        elif fields and len(fields) != width:
+            fault = f"expected {width} fields, got {len(fields)}"
+        if fields and len(lines.taken) == 1 and fields[-1].endswith("\n"):
+            fault = "quote never closed"
+        if any(_UNDECODED.search(line) for line in lines.taken):
+            fields, fault = [_UNDECODED.sub("\ufffd", f) for f in fields], "not in the file's encoding"
+        yield fields, fault
+
+
+# Bytes that the encoding doesn't know are decoded to these characters.
+_UNDECODED = re.compile("[\udc80-\udcff]")
 
 
 def _decode(encoding: str, delimiter: str):
     def run(batches):
+        csv.field_size_limit(sys.maxsize)
         rows: list[dict] = []
         for batch in batches:
             for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
+                member, header, line_no = None, None, -1
+
+                def row(fields: list[str] | None, fault: str | None) -> dict:
+                    return {"path": path, "member": member, "line_no": line_no if member else None, "fields": fields,
+                            "header": None if fault else header, "bad": fault}
+
                 try:
-                    archive = zipfile.ZipFile(io.BytesIO(content))
-                    member = archive.namelist()[0]
-                except (zipfile.BadZipFile, IndexError) as exc:
-                    rows.append({"path": path, "member": None, "line_no": None, "fields": None, "header": None,
-                                 "bad": f"unreadable archive: {type(exc).__name__}"})
-                    continue
-                # The member is decoded as a stream, so memory does not grow with the file.
-                with archive, archive.open(member) as raw:
-                    text = io.TextIOWrapper(raw, encoding=encoding, newline="")
-                    reader = csv.reader(text, delimiter=delimiter)
-                    header = None
-                    line_no = 0
-                    try:
-                        for line_no, record in enumerate(reader):
-                            if header is None:
-                                header = [h.strip() for h in record]
-                                continue
-                            if not record:
-                                continue
-                            bad = (None if len(record) == len(header)
-                                   else f"expected {len(header)} fields, got {len(record)}")
-                            rows.append({"path": path, "member": member, "line_no": line_no, "fields": record,
-                                         "header": header if bad is None else None, "bad": bad})
-                            if len(rows) >= BATCH_ROWS:
-                                yield pa.RecordBatch.from_pylist(rows, schema=_ARROW_RECORD)
-                                rows = []
-                    except (UnicodeDecodeError, csv.Error) as exc:
-                        rows.append({"path": path, "member": member, "line_no": line_no + 1, "fields": None,
-                                     "header": None, "bad": f"unreadable from here on: {type(exc).__name__}"})
+                    # The member is decoded as a stream, so memory does not grow with the file.
+                    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+                        first = archive.namelist()[0]
+                        with archive.open(first) as raw:
+                            member = first
+                            text = io.TextIOWrapper(raw, encoding=encoding, errors="surrogateescape", newline="")
+                            for line_no, (fields, fault) in enumerate(_records(text, delimiter)):
+                                if header is None:
+                                    header = [h.strip() for h in fields]
+                                elif fields:
+                                    rows.append(row(fields, fault))
+                                if len(rows) >= BATCH_ROWS:
+                                    yield pa.RecordBatch.from_pylist(rows, schema=_ARROW_RECORD)
+                                    rows = []
+                except (zipfile.BadZipFile, IndexError, EOFError, zlib.error) as exc:
+                    # The bytes themselves are damaged: nothing after this place can be unpacked.
+                    line_no += 1
+                    rows.append(row(None, f"unreadable {'from here on' if member else 'archive'}: {type(exc).__name__}"))
         if rows:
             yield pa.RecordBatch.from_pylist(rows, schema=_ARROW_RECORD)
     return run
@@ -257,7 +321,7 @@ def scan_workbooks(spark: SparkSession, paths: str | Sequence[str], sheet: str,
     return rows, bad
 
 
-def excel_serial_date(col) -> "F.Column":
+def excel_serial_date(col) -> Column:
     """A spreadsheet serial day number (days since 1899-12-30) as a date."""
     c = F.col(col) if isinstance(col, str) else col
     return F.date_add(F.lit("1899-12-30").cast("date"), F.floor(c.try_cast("double")).cast("int"))

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from grantlake.plans import nih_bulk
-from grantlake.sources.bulk_files import scan_bulk_csv
+from grantlake.sources.bulk_files import scan_bulk_csv, scan_zipped_csv
 from grantlake.sources.tables import read_table
 from tests.frames import assert_same_rows
 
@@ -76,7 +76,7 @@ def test_csv_export_with_preamble(spark, sf_small, tmp_path):
     preamble = spark.createDataFrame([("Committed grants export, generated for the test",)], "value string")
     folder = str(tmp_path / "gates")
     preamble.unionByName(header).unionByName(text).coalesce(1).write.text(folder)
-    back = scan_bulk_csv(spark, folder, cols, preamble=["Committed grants export", cols[0]])
+    back = scan_bulk_csv(spark, folder, cols, preamble=["Committed grants export, generated for the test"])
     casted = back.select(*[F.col(c).cast(t) if t != "string" else F.col(c)
                            for c, t in gates.dtypes])
     # CSV cannot tell '' from null.
@@ -85,6 +85,34 @@ def test_csv_export_with_preamble(spark, sf_small, tmp_path):
     assert_same_rows(casted.collect(), expected.collect())
 
 
+def test_rows_that_begin_like_the_header_stay(spark, tmp_path):
+    # Made-up export: the second data row starts with a column's name, the third with the preamble's first word.
+    (tmp_path / "export.csv").write_text("Export, made\nId,Name\n1,a\nId,b\nExport,c\n,\n")
+    rows = scan_bulk_csv(spark, str(tmp_path / "export.csv"), ["key", "label"], header=["Id", "Name"],
+                         preamble=["Export, made"])
+    assert sorted((r["key"] or "", r["label"] or "") for r in rows.collect()) == \
+        [("", ""), ("1", "a"), ("Export", "c"), ("Id", "b")]
+
+
+def test_one_fault_costs_one_line(spark, tmp_path):
+    # Made-up damage: quotes that never close, a byte outside the encoding, a short line.
+    lines = [f'{i},"name, {i}",x{i}' for i in range(5_000)]
+    lines[100] = '100,"never closed,x'
+    lines[200] = "200,short"
+    lines[300] = '300,x,"open at the end'
+    lines[400] = '400,"two\r\nlines",x400'
+    lines[500] = f'500,"{"long " * 40_000}",x500'
+    data = "\r\n".join(["id,name,note", *lines]).encode() + b"\r\n5000,\xff,x\r\n"
+    with zipfile.ZipFile(tmp_path / "a.zip", "w") as z:
+        z.writestr("a.csv", data)
+    good, bad = scan_zipped_csv(spark, str(tmp_path / "*.zip"), ["id", "name"], encoding="utf-8")
+    names = {int(r["id"]): r["name"] for r in good.collect()}
+    assert set(range(5_001)) - set(names) == {100, 200, 300, 5_000}
+    assert names[99] == "name, 99" and names[101] == "name, 101" and names[400] == "two\r\nlines"
+    assert len(names[500]) == 200_000
+    assert sorted(r["line_no"] for r in bad.collect()) == [101, 201, 301, 5_001]
+
+
 def _xlsx(rows: list[list], sheet: str = "General Report") -> bytes:
     """A minimal workbook: shared strings for text, numbers as values; one
     cell per row is left out to check placement by reference."""

@@ -63,6 +63,25 @@ def test_over_long_lines_are_quarantined(spark, sf_small):
     assert planned.filter(F.col("n_bytes") > 1_500).count() == 0
 
 
+def test_long_lines_leave_the_other_shards_full(spark, sf_small):
+    awards = read_table(spark, sf_small, "awards").limit(1_000).withColumn("source", F.lit("one"))
+    # Two descriptions are stretched to most of the cap.
+    first = [r["record_id"] for r in awards.orderBy("record_id").limit(2).collect()]
+    awards = awards.withColumn("grant_description", F.when(F.col("record_id").isin(first), F.repeat(F.lit("x"), 190_000))
+                               .otherwise(F.substring("grant_description", 1, 500)))
+    planned, quarantined = jsonl.plan_shards(awards, max_bytes=200_000)
+    shards = {r["shard"]: r["n_bytes"] for r in jsonl.shard_summary(planned).collect()}
+    assert quarantined.count() == 0 and max(shards.values()) <= 200_000
+    assert sorted(shards) == list(range(len(shards)))
+    assert len(shards) <= 2 + sum(shards.values()) // 150_000
+
+
+def test_shard_report_moves_no_text(spark, sf_small):
+    planned, _ = jsonl.plan_shards(read_table(spark, sf_small, "awards"))
+    plan = jsonl.shard_summary(planned)._jdf.queryExecution().optimizedPlan().toString()
+    assert "line#" not in plan.split("Join")[0]
+
+
 def test_failing_source_writes_nothing(spark, odd_dir):
     awards = read_table(spark, odd_dir, "awards")
     summary = lake.publish_awards(awards, 2025).collect()
