@@ -12,11 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from grantlake.adapters.common import conform_awards, funder_columns, participant, raw_json
+from grantlake.adapters.common import FUNDERS, conform_awards, funder_columns, participant, raw_json
 from grantlake.functions.dates import count_label, days_label, month_span, parse_date_formats
 from grantlake.functions.text import blank_to_null, join_levels, join_present, strip_text
 from grantlake.operators.currency import convert_currency_asof
-from grantlake.operators.joins import join_dimension
 from grantlake.schema import PARTICIPANT
 
 NEH_DATE_FORMATS = ["M/d/yyyy h:mm:ss a", "M/d/yyyy"]
@@ -128,17 +127,12 @@ def _split_names(text) -> F.Column:
 
 
 def awards_wellcome(rows: DataFrame, rates: DataFrame, crawled_at: dt.datetime,
-                    rate_rows: int | None = None) -> DataFrame:
-    """Wellcome's export: funder name from the row; lead applicant (PI),
+                    rate_rows: int | None = None, funder_name: str = FUNDERS["wellcome"][0]) -> DataFrame:
+    """Wellcome's export: funder name from the row, with the registry id where
+    it is ``funder_name`` or missing; lead applicant (PI),
     other applicants and sponsors as participants; money fields only when
     the amount is positive; USD at the start date's rate (as-of, five days)."""
     df = rows.filter(F.col("dataset") == "wellcome")
-    # The export's own funder is its most frequent funder name; only rows of
-    # that funder get its registry id.
-    main = (df.groupBy("funding_org_name").agg(F.count(F.lit(1)).alias("_n"))
-              .agg(F.max(F.struct("_n", F.col("funding_org_name"))).alias("_m"))
-              .select(F.col("_m.funding_org_name").alias("_main_funder")))
-    df = join_dimension(df, main, F.col("funding_org_name") == F.col("_main_funder"), "left", row_bound=1)
     lead = blank_to_null(F.col("lead_applicant"))
     people = F.concat(
         F.when(lead.isNotNull(), F.array(participant(lead, True, "Lead Applicant",
@@ -154,7 +148,7 @@ def awards_wellcome(rows: DataFrame, rates: DataFrame, crawled_at: dt.datetime,
         "_crawled_at": F.lit(crawled_at),
         "source": funder_columns("wellcome")["source"],
         "funder_org_name": F.coalesce(F.col("funding_org_name"), name),
-        "funder_org_ror_id": F.when(F.col("_main_funder").isNotNull(), ror),
+        "funder_org_ror_id": F.when(F.coalesce(F.col("funding_org_name") == funder_name, F.lit(True)), ror),
         "grant_id": F.concat(F.lit("360g::"), F.col("identifier")),
         "recipient_org_name": F.col("recipient_org_name"),
         "recipient_org_location": blank_to_null(F.col("recipient_org_country")),

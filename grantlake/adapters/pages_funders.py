@@ -12,12 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from grantlake.adapters.common import conform_awards, funder_columns, money, participant, raw_json
+from grantlake.adapters.common import conform_awards, funder_columns, identifier, money, participant, raw_json
 from grantlake.functions.dates import first_integer
 from grantlake.functions.text import blank_to_null, join_levels, strip_text
 from grantlake.functions.urls import absolute_url, query_param
 from grantlake.operators import html_nodes as hn
-from grantlake.plans.pages import is_empty_page, latest_fetches
+from grantlake.plans.pages import source_pages, with_nodes
 from grantlake.schema import PARTICIPANT
 
 NODES = "nodes"
@@ -31,8 +31,7 @@ SSHRC_NO_COAPPLICANT = "no co-applicant"
 
 
 def _pages(pages: DataFrame, source: str, url_pattern: str) -> DataFrame:
-    picked = latest_fetches(pages.filter((F.col("source") == source) & F.col("url").rlike(url_pattern)))
-    return hn.parse_pages(picked.filter(~is_empty_page(F.col("html")))).drop("html")
+    return with_nodes(source_pages(pages, source, url_pattern))
 
 
 def _text_nodes_inside(container: Column) -> Column:
@@ -112,17 +111,25 @@ def awards_dfg(pages: DataFrame) -> DataFrame:
         F.when(F.get(lines, 0) != DFG_NO_ADDRESS,
                F.nullif(F.array_join(F.slice(lines, 2, F.greatest(F.size(lines), F.lit(1))), ", "), F.lit(""))).alias("address"))
 
-    people = (projects.select("page_id", "url", F.posexplode("apps").alias("pos", "app"))
-                      .withColumn("person_url", absolute_url(F.col("url"), F.col("app.href")))
-                      .join(persons, "person_url", "left")
-                      .groupBy("page_id")
-                      .agg(F.array_sort(F.collect_list(F.struct("pos", F.col("app.name").alias("name"),
-                                                                "institution", "address"))).alias("people")))
-    joined = projects.drop(NODES).join(people, "page_id", "left")
+    # The project's fields travel with its applicants, so its page is parsed once.
+    project = F.struct("url", "fetched_at", "title", "description", "number", _text("program_el").alias("program"))
+    applicants = projects.select("page_id", project.alias("project"), F.posexplode_outer("apps").alias("pos", "app"))
+    person_url = absolute_url(F.col("project.url"), F.col("app.href"))
+    # An applicant without a link gets a key that no person page has, not a null that all of them share.
+    joined = (applicants.withColumn("person_url", F.coalesce(person_url, F.concat(F.lit("page "), F.col("page_id"))))
+                        .join(persons, "person_url", "left")
+                        .groupBy("page_id")
+                        .agg(F.first("project").alias("project"),
+                             F.array_sort(F.collect_list(F.when(F.col("pos").isNotNull(), F.struct(
+                                 "pos", F.col("app.name").alias("name"), "institution", "address",
+                                 F.nullif(F.regexp_extract("person_url", r"/person/(\d+)", 1), F.lit("")).alias("person_id")))))
+                             .alias("people"))
+                        .select("project.*", "people"))
     first = F.get(F.col("people"), 0)
-    parts = F.filter(F.transform(F.coalesce(F.col("people"), F.array()), lambda p: participant(
+    parts = F.filter(F.transform(F.col("people"), lambda p: participant(
         p.getField("name"), True, "Applicant",
-        F.when(p.getField("institution").isNotNull(), F.array(p.getField("institution"))))),
+        F.when(p.getField("institution").isNotNull(), F.array(p.getField("institution"))),
+        identifiers=identifier("dfg_person_id", p.getField("person_id")))),
         lambda p: p.getField("full_name").isNotNull())
     return conform_awards(joined, {
         "_crawled_at": F.col("fetched_at"),
@@ -135,9 +142,8 @@ def awards_dfg(pages: DataFrame) -> DataFrame:
         "source_url": F.col("url"),
         "grant_title": F.col("title"),
         "grant_description": F.col("description"),
-        "program_of_funder": _text("program_el"),
-        "raw_source_data": raw_json(F.col("url"), F.col("number"), F.col("title"),
-                                    _text("program_el").alias("program"), F.col("people")),
+        "program_of_funder": F.col("program"),
+        "raw_source_data": raw_json("url", "number", "title", "program", "people"),
     })
 
 
@@ -234,10 +240,10 @@ def awards_macarthur(pages: DataFrame) -> DataFrame:
         hn.first_text(NODES, lambda x: hn.is_tag(x, "h1")).alias("grantee"),
         hn.first_text(NODES, lambda x: hn.has_class(x, "place")).alias("place"),
         F.transform(hn.elements(NODES, lambda x: hn.has_class(x, "card-item")), lambda c: F.struct(
-            hn.first_text(NODES, lambda x: hn.has_class(x, "year") & hn.inside(x, c)).alias("year_text"),
-            hn.first_text(NODES, lambda x: hn.has_class(x, "amount") & hn.inside(x, c)).alias("amount"),
-            hn.first_text(NODES, lambda x: hn.is_tag(x, "h4") & hn.inside(x, c)).alias("title"),
-            hn.first_text(NODES, lambda x: hn.is_tag(x, "p") & hn.inside(x, c)).alias("description"))
+            hn.first_text(hn.subtree(NODES, c), lambda x: hn.has_class(x, "year")).alias("year_text"),
+            hn.first_text(hn.subtree(NODES, c), lambda x: hn.has_class(x, "amount")).alias("amount"),
+            hn.first_text(hn.subtree(NODES, c), lambda x: hn.is_tag(x, "h4")).alias("title"),
+            hn.first_text(hn.subtree(NODES, c), lambda x: hn.is_tag(x, "p")).alias("description"))
         ).alias("cards"))
     keyed = df.withColumn("cards", F.transform("cards", lambda c: c.withField(
         "year_key", F.nullif(F.regexp_extract(c.getField("year_text"), r"^\s*(\d{4})", 1), F.lit("")))))
@@ -319,10 +325,10 @@ SSHRC_LABELS = ["Project Title", "Program", "Fiscal Year", "Competition Year", "
 def key_values(nodes: str) -> Column:
     """(key, value) per table row: the trimmed texts of its first and last
     cells, rows with an empty label or value skipped."""
-    rows = hn.elements(nodes, lambda x: hn.is_tag(x, "tr"))
-    return F.filter(F.transform(rows, lambda r: F.struct(
-        strip_text(F.get(hn.elements(nodes, lambda c: hn.is_tag(c, "td") & (c.getField("parent_id") == r.getField("node_id"))), 0).getField("text")).alias("key"),
-        strip_text(F.try_element_at(hn.elements(nodes, lambda c: hn.is_tag(c, "td") & (c.getField("parent_id") == r.getField("node_id"))), F.lit(-1)).getField("text")).alias("value"))),
+    cells = F.transform(hn.elements(nodes, lambda x: hn.is_tag(x, "tr")), lambda r: hn.all_texts(
+        hn.subtree(nodes, r), lambda c: hn.is_tag(c, "td") & (c.getField("parent_id") == r.getField("node_id"))))
+    return F.filter(F.transform(cells, lambda texts: F.struct(
+        strip_text(F.get(texts, 0)).alias("key"), strip_text(F.try_element_at(texts, F.lit(-1))).alias("value"))),
         lambda kv: (kv.getField("key") != "") & (kv.getField("value") != ""))
 
 

@@ -291,17 +291,18 @@ def text_runs_inside(nodes: str | Column, element: Column) -> Column:
                     lambda t: t != "")
 
 
+def subtree(nodes: str | Column, element: Column) -> Column:
+    """``element`` and the nodes inside it, cut out of the page's array by id
+    range, so that what is looked up in an item scans that item alone."""
+    n = F.col(nodes) if isinstance(nodes, str) else nodes
+    return F.slice(n, element.getField("node_id") + 1, element.getField("end_id") - element.getField("node_id") + 1)
+
+
 def explode_elements(df: DataFrame, pred, nodes: str = "nodes", item: str = "item",
                      item_nodes: str = "item_nodes", pos: str = "pos") -> DataFrame:
     """One row per element matching ``pred``: ``item`` is the element and
-    ``item_nodes`` its own subtree (the element first), cut out of the
-    page's array by id range, so lookups inside a repeated listing item scan
-    that item's nodes rather than the whole page.  The page's array is
-    dropped."""
-    n = F.col(nodes)
-    pieces = F.transform(elements(nodes, pred), lambda e: F.struct(
-        e.alias(item),
-        F.slice(n, e.getField("node_id") + 1, e.getField("end_id") - e.getField("node_id") + 1).alias(item_nodes)))
+    ``item_nodes`` its own ``subtree``.  The page's array is dropped."""
+    pieces = F.transform(elements(nodes, pred), lambda e: F.struct(e.alias(item), subtree(nodes, e).alias(item_nodes)))
     keep = [c for c in df.columns if c != nodes]
     # The subtrees are cut before the explode, so no row carries the whole page.
     exploded = df.select(*keep, F.posexplode(pieces).alias(pos, "_piece"))

@@ -17,7 +17,9 @@ from grantlake.operators import validate
 from grantlake.operators.joins import MAX_BROADCAST_ROWS, count_upto, join_dimension
 from grantlake.operators.dedupe import current_awards
 from grantlake.schema import AWARD_COLUMNS
+from grantlake.plans.pages import parse_latest
 from grantlake.sinks import jsonl
+from grantlake.sinks.intermediate import save
 from grantlake.sources.tables import read_table
 
 # Crawl time stamped on bulk exports whose landing carries none.
@@ -44,8 +46,9 @@ def adapter_outputs(spark: SparkSession, base_dir: str,
     def t(name: str) -> DataFrame:
         return read_table(spark, base_dir, name)
 
-    rates, pages, payloads = t("fx_rates"), t("grant_pages"), t("payloads")
-    giving, sites = t("giving_rows"), t("site_pages")
+    rates, payloads, giving = t("fx_rates"), t("payloads"), t("giving_rows")
+    # Every page is picked and parsed once for all page adapters.
+    pages, sites = (save(parse_latest(t(name)), name) for name in ("grant_pages", "site_pages"))
     # Counted once for every adapter that converts at the as-of rate.
     rate_rows = count_upto(rates, MAX_BROADCAST_ROWS)
     return [

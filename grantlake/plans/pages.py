@@ -25,7 +25,7 @@ def is_xml(html: Column) -> Column:
     return F.coalesce(html.rlike(_XML_START), F.lit(False))
 
 
-def latest_fetches(pages: DataFrame, partitions: int | None = None) -> DataFrame:
+def latest_fetches(pages: DataFrame, partitions: int | None = None, keys: Sequence[str] = ("url",)) -> DataFrame:
     """The latest fetch of each url (exact text), ties to the larger page_id.
 
     The winner per url is chosen on a narrow projection (url, fetched_at,
@@ -39,7 +39,7 @@ def latest_fetches(pages: DataFrame, partitions: int | None = None) -> DataFrame
     """
     if partitions is None:
         partitions = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    winners = keep_first(pages.select("url", "fetched_at", "page_id"), ["url"],
+    winners = keep_first(pages.select(*keys, "fetched_at", "page_id"), keys,
                          [F.col("fetched_at").desc_nulls_last(), F.col("page_id").desc()]).select("page_id")
     # The winners grow with the table, so the join is a co-partitioned
     # shuffle join, never a broadcast.
@@ -52,6 +52,28 @@ def latest_pages(pages: DataFrame) -> DataFrame:
     return latest_fetches(pages.select("page_id", "source", "url", "fetched_at", is_empty_page(F.col("html")).alias("empty")))
 
 
+def parse_latest(pages: DataFrame) -> DataFrame:
+    """The latest fetch of each source's urls, without empty pages, parsed to nodes.
+
+    Written once, it serves every page adapter: ``source_pages`` then only filters."""
+    latest = latest_fetches(pages.select("page_id", "source", "url", "fetched_at", "html"), keys=["source", "url"])
+    return hn.parse_pages(latest.filter(~is_empty_page(F.col("html"))))
+
+
+def source_pages(pages: DataFrame, source: str, url_pattern: str = "") -> DataFrame:
+    """Latest non-empty fetches of ``source`` whose url matches, from landed
+    pages or from ``parse_latest``."""
+    picked = pages.filter((F.col("source") == source) & F.col("url").rlike(url_pattern))
+    if "nodes" in pages.columns:
+        return picked
+    return latest_fetches(picked).filter(~is_empty_page(F.col("html")))
+
+
+def with_nodes(pages: DataFrame) -> DataFrame:
+    """The pages as nodes, without their markup; parsed unless they are already."""
+    return (pages if "nodes" in pages.columns else hn.parse_pages(pages)).drop("html")
+
+
 def html_pages(pages: DataFrame) -> DataFrame:
     """Latest fetches that hold HTML (not empty, not XML), parsed to nodes."""
     latest = latest_fetches(pages).filter(~is_empty_page(F.col("html")) & ~is_xml(F.col("html")))

@@ -2,13 +2,23 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 import decimal
+import io
 import json
 import math
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Row
+from pyspark.sql import DataFrame, Row
+
+
+def plan_text(df: DataFrame) -> str:
+    """The physical plan as text."""
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode="formatted")
+    return buf.getvalue()
 
 
 def _norm(value, json_text: bool = False):

@@ -7,8 +7,9 @@ import datetime as dt
 import html as htmllib
 import re
 
-from grantlake.adapters.pages_funders import awards_moore
+from grantlake.adapters.pages_funders import awards_dfg, awards_moore
 from grantlake.plans import jobs
+from grantlake.plans.pages import parse_latest
 from tests.test_pages import _latest_pages
 from grantlake.sources.tables import read_table
 
@@ -107,3 +108,26 @@ def test_sshrc_tables(spark, sf_small):
         assert a["grant_title"] == rows.get("Project Title")
         year = rows.get("Competition Year")
         assert a["grant_year"] == (int(year) if year and year.isdigit() else None)
+
+
+def test_applicants_carry_person_ids_and_institutions(spark):
+    # Made-up project page with a linked and an unlinked applicant, one without any, and a person page.
+    def project(number: int, people: str) -> str:
+        return (f'<h1 class="facelift">T{number}</h1><p class="projektnummer">Nr {number}</p>'
+                f'<div id="projekttext">D</div><div>{people}</div>')
+    def applicant(inner: str) -> str:
+        return f'<div><span class="name">Applicant</span><span class="value">{inner}</span></div>'
+    rows = [("http://x.de/projekt/1", project(1, applicant('<a href="/person/77?a=b">Ann</a>') + applicant("Bo"))),
+            ("http://x.de/projekt/2", project(2, "")),
+            ("http://x.de/person/77?a=b", '<div><span class="name">Adresse</span><p>Inst<br>Street</p></div>')]
+    pages = spark.createDataFrame([(i, "dfg", url, html, dt.datetime(2025, 1, 1)) for i, (url, html) in enumerate(rows)],
+                                  "page_id long, source string, url string, html string, fetched_at timestamp")
+    for landed in (pages, parse_latest(pages)):
+        got = {r["grant_id"]: r for r in awards_dfg(landed).collect()}
+        assert set(got) == {"dfg:grants::1", "dfg:grants::2"}
+        one, two = got["dfg:grants::1"], got["dfg:grants::2"]
+        assert [(p["full_name"], p["affiliations"], p["identifiers"] and p["identifiers"][0]["id_value"])
+                for p in one["named_participants"]] == [("Ann", ["Inst"], "77"), ("Bo", None, None)]
+        assert (one["recipient_org_name"], one["recipient_org_location"], one["pi_name"]) == ("Inst", "Street", "Ann")
+        assert (two["recipient_org_name"], two["named_participants"], two["grant_title"]) == \
+            ("Institution Not Listed", None, "T2")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from grantlake.operators import validate
 from grantlake.plans import jobs, lake
 from grantlake.sinks import jsonl
 from grantlake.sources.tables import read_table
+from tests.frames import plan_text
 
 
 def test_good_plus_quarantined_equals_input(spark, odd_dir, tmp_path):
@@ -78,8 +80,8 @@ def test_long_lines_leave_the_other_shards_full(spark, sf_small):
 
 def test_shard_report_moves_no_text(spark, sf_small):
     planned, _ = jsonl.plan_shards(read_table(spark, sf_small, "awards"))
-    plan = jsonl.shard_summary(planned)._jdf.queryExecution().optimizedPlan().toString()
-    assert "line#" not in plan.split("Join")[0]
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_text(jsonl.shard_summary(planned)))
+    assert moved and not any("line#" in columns for columns in moved)
 
 
 def test_failing_source_writes_nothing(spark, odd_dir):
