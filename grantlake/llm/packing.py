@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from grantlake.sinks.intermediate import save
 from grantlake.llm.text_arrays import as_array, map_texts, text_buffer
-from grantlake.llm.word_ids import WordIds, default_vocabulary
+from grantlake.llm.word_ids import WordIds, default_vocabulary, worker_words
 
 PIECES = T.StructType([
     T.StructField("doc_id", T.LongType()), T.StructField("piece", T.IntegerType()),
@@ -52,7 +52,7 @@ def cut_pieces(documents: DataFrame, capacity: int, end_id: int, vocabulary: str
         return dict(zip(PIECES.names, zip(*rows)))
 
     return map_texts(documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), PIECES, compute,
-                     start=lambda: (WordIds(vocabulary), Counter()))
+                     start=lambda: (worker_words(vocabulary), Counter()))
 
 
 def _complement(gap: int, free: np.ndarray) -> tuple[int, ...] | None:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from grantlake.llm.text_arrays import list_array, map_texts, text_buffer, with_columns_schema
-from grantlake.llm.word_ids import WordIds, default_vocabulary
+from grantlake.llm.word_ids import WordIds, default_vocabulary, worker_words
 
 
 def count_prefix_tokens(documents: DataFrame, vocabulary: str | None = None, text: str = "text") -> DataFrame:
@@ -44,7 +44,7 @@ def count_prefix_tokens(documents: DataFrame, vocabulary: str | None = None, tex
             "n_bytes": np.diff(offsets), "n_tokens": np.array([counts[-1] for counts in prefixes], np.int64),
             "prefix_tokens": list_array(np.concatenate(prefixes), rows)}
 
-    return map_texts(documents, schema, compute, text, start=lambda: WordIds(path))
+    return map_texts(documents, schema, compute, text, start=lambda: worker_words(path))
 
 
 def words_within(prefix_tokens: Column, budget: int) -> Column:

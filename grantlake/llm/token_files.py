@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from grantlake.llm.text_arrays import text_buffer
-from grantlake.llm.word_ids import WordIds, default_vocabulary
+from grantlake.llm.word_ids import default_vocabulary, worker_words
 
 BLOCK_IDS = 2048
 SEGMENT_BLOCKS = 1024
@@ -240,7 +240,7 @@ def write_token_files(documents: DataFrame, path: str, end_id: int = 2, vocabula
     arrow, end = to_arrow_schema(SEGMENTS), int(end_id).to_bytes(4, "little")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, shard, segment = WordIds(words_path), TaskContext.get().partitionId(), 0
+        words, shard, segment = worker_words(words_path), TaskContext.get().partitionId(), 0
         doc_ids, texts, held = [], [], 0
 
         def close() -> pa.RecordBatch:

@@ -2,7 +2,7 @@
 
 The word vocabulary's tokenizer drops white space and never joins characters across
 it, so the ids of a text are the ids of its space-separated words in order.  Each
-task keeps the ids of words it has met.
+Python worker keeps the ids of words it has met, from one task to the next.
 """
 
 from __future__ import annotations
@@ -10,9 +10,10 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from functools import lru_cache
 
-# What one word list may hold before it starts anew: about 100 MB in a task.
-MAX_CACHED_WORDS = 600_000
+# Words that a worker keeps, new ones and those of the list before: about 140 MB.
+MAX_CACHED_WORDS = 800_000
 
 # A word of ASCII and Latin-1 letters is in composed form and is one pre-token; so is
 # a run of marks after it.  Apostrophes and the marks of special tokens are left out.
@@ -32,6 +33,7 @@ class WordIds(dict):
         from tokenizers import Tokenizer, pre_tokenizers
 
         super().__init__()
+        self._before: dict[bytes, bytes] = {}
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_file(path)
         self._model = self._tokenizer.model
@@ -39,16 +41,17 @@ class WordIds(dict):
         self._visible = str.maketrans({c: visible.pre_tokenize_str(c)[0][0] for c in _LETTERS})
 
     def __missing__(self, word: bytes) -> bytes:
+        ids = self[word] = self._before.get(word) or self._find(word)
+        return ids
+
+    def _find(self, word: bytes) -> bytes:
         plain = _PLAIN.fullmatch(word)
         if plain and not plain[2]:
             shown = plain[1].decode().lower().translate(self._visible)
-            ids = array("I", [token.id for token in self._model.tokenize(shown)]).tobytes()
-        elif plain:
-            ids = self[plain[1]] + self[plain[2]]
-        else:
-            ids = self.encode(word)
-        self[word] = ids
-        return ids
+            return array("I", [token.id for token in self._model.tokenize(shown)]).tobytes()
+        if plain:
+            return self[plain[1]] + self[plain[2]]
+        return self.encode(word)
 
     def encode(self, text: bytes) -> bytes:
         """The ids of a text straight from the tokenizer."""
@@ -56,6 +59,14 @@ class WordIds(dict):
 
     def words(self, text: bytes) -> list[bytes]:
         """The ids of each space-separated word of a text."""
-        if len(self) > MAX_CACHED_WORDS:
+        if len(self) > MAX_CACHED_WORDS // 2:
+            # Words still in use come back from the full list when they are met again.
+            self._before = dict(self)
             self.clear()
         return list(map(self.__getitem__, text.split()))
+
+
+@lru_cache(maxsize=1)
+def worker_words(path: str) -> WordIds:
+    """The word list of this Python worker, which Spark uses for many tasks."""
+    return WordIds(path)
