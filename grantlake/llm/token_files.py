@@ -58,37 +58,35 @@ class _Mixture:
         # Guesses are kept plus one: 0 stands for none.
         self.by_two, self.by_one = (np.zeros(blocks * _CONTEXTS, np.uint16) for _ in range(2))
         self.at_two, self.at_one = self.base, self.base
-        self.counts = np.full((blocks, _SYMBOLS), 4, np.int64)
-        self.first_count, self.first_bound = self.rows * _SYMBOLS, self.rows * (_SYMBOLS + 1)
+        # One row per symbol, so that a step reads the same symbol of all blocks side by side.
+        self.counts = np.full((_SYMBOLS, blocks), 4, np.int64)
         self.last = np.zeros(blocks, np.int64)
         self.steps = 0
 
     def guess(self) -> tuple[np.ndarray, np.ndarray]:
         if self.steps % _REFRESH == 0:
-            sums = np.zeros((len(self.rows), _SYMBOLS + 1), np.int64)
-            np.cumsum(self.counts, axis=1, out=sums[:, 1:])
+            sums = np.zeros((_SYMBOLS + 1, len(self.rows)), np.int64)
+            np.cumsum(self.counts, axis=0, out=sums[1:])
             free = (1 << _TOTAL_BITS) - _LEAST * _SYMBOLS
-            self.bounds = (sums * free // sums[:, -1:] + _LEAST * np.arange(_SYMBOLS + 1)).ravel()
-        return self.by_two[self.at_two], self.by_one[self.at_one]
+            bounds = sums * free // sums[-1] + _LEAST * np.arange(_SYMBOLS + 1)[:, None]
+            self.bounds, self.inner = bounds.ravel(), bounds[1:-1].astype(np.uint16)
+        return self.by_two.take(self.at_two), self.by_one.take(self.at_one)
 
     def span(self, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and size of the symbol's share of the probability."""
-        at = self.first_bound + symbol
-        start = self.bounds[at]
-        return start.view(_U), (self.bounds[at + 1] - start).view(_U)
+        at = symbol * len(self.rows) + self.rows
+        start = self.bounds.take(at)
+        return start.view(_U), (self.bounds.take(at + len(self.rows)) - start).view(_U)
 
     def find(self, point: np.ndarray) -> np.ndarray:
         """The symbol whose share holds the point."""
-        at = self.first_bound
-        for step in (32, 16, 8, 4, 2, 1):
-            further = np.minimum(at + step, self.first_bound + _SYMBOLS - 1)
-            at = np.where(self.bounds[further] <= point, further, at)
-        return at - self.first_bound
+        passed = self.inner <= point.astype(np.uint16)
+        return np.add.reduce(passed.view(np.uint8), axis=0, dtype=np.uint8).astype(np.int64)
 
     def learn(self, ids: np.ndarray, kept: np.ndarray, symbol: np.ndarray) -> None:
         self.by_two[self.at_two] = kept
         self.by_one[self.at_one] = kept
-        self.counts.ravel()[self.first_count + symbol] += 24
+        self.counts.ravel()[symbol * len(self.rows) + self.rows] += 24
         self.at_two = self.base + ((ids * 5 + self.last * 1237) & _CONTEXTS - 1)
         self.at_one = self.base + (ids & _CONTEXTS - 1)
         self.last = ids
