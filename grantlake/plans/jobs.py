@@ -304,7 +304,7 @@ def page_links(spark: SparkSession, base_dir: str) -> DataFrame:
 def sitemap_grant_urls(spark: SparkSession, base_dir: str, hosts: Sequence[str] | None = None,
                        pattern: str | None = None) -> DataFrame:
     """Grant urls of the leadership fund's sitemaps unless other rules are given."""
-    from grantlake.adapters.templeton import SITEMAP_HOSTS, SITEMAP_PATTERN
+    from grantlake.adapters.pages_funders import SITEMAP_HOSTS, SITEMAP_PATTERN
     return pages.sitemap_grant_urls(_pages(spark, base_dir), hosts or SITEMAP_HOSTS, pattern or SITEMAP_PATTERN)
 
 

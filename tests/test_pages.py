@@ -95,7 +95,7 @@ def test_text_of_sloppy_markup(spark):
 
 
 def test_sitemap_urls_keep_allowed_hosts(spark, sf_small):
-    from grantlake.adapters.templeton import SITEMAP_HOSTS, SITEMAP_PATTERN
+    from grantlake.adapters.pages_funders import SITEMAP_HOSTS, SITEMAP_PATTERN
     import re
     expected: dict[str, tuple] = {}
     for r in _latest_pages(sf_small):
