@@ -171,11 +171,17 @@ def validate_awards(df: DataFrame) -> DataFrame:
 
 def rule_counts(df: DataFrame, as_of_year: int, additional_required: Sequence[str] = (),
                 by: Sequence[str] = ()) -> DataFrame:
-    """Violation counts per (by..., stage, rule) over stages 1 to 4, in one scan."""
-    rules = stage_rules(df, as_of_year, additional_required)
-    return (df.select(*by, F.explode(rules).alias("v"))
+    """Violation counts per (by..., stage, rule) over all five stages, in one scan.
+
+    A rule about participants counts every participant that breaks it, so a missing PI
+    name counts once per PI participant.
+    """
+    rules = F.concat(stage_rules(df, as_of_year, additional_required), type_rules())
+    pis = F.size(F.filter("named_participants", lambda p: p.getField("is_pi")))
+    times = F.when(F.col("v.rule") == "pi_without_pi_name", F.col("_pis")).otherwise(1)
+    return (df.select(*by, pis.alias("_pis"), F.explode(rules).alias("v"))
               .groupBy(*by, F.col("v.stage").alias("stage"), F.col("v.rule").alias("rule"))
-              .agg(F.count(F.lit(1)).alias("n")))
+              .agg(F.sum(times).alias("n")))
 
 
 def validate_all(df: DataFrame, as_of_year: int, additional_required: Sequence[str] = ()) -> DataFrame:

@@ -20,9 +20,11 @@ from grantlake.adapters import bulk_funders as bulk
 from grantlake.adapters import pages_funders as web
 from grantlake.adapters import payload_funders as api
 from grantlake.adapters import site_pages as site
-from grantlake.plans import lake, nih_api, nih_bulk, pages
+from grantlake.plans import award_history, funding_reports, lake, nih_api, nih_bulk, pages, people
+from grantlake.sinks.intermediate import shared_dir
 from grantlake.sources import payloads as pl
-from grantlake.sources.tables import read_table
+from grantlake.sources.tables import read_table, table_path
+from grantlake.streaming import project_records
 
 # Validation year used when a run does not name one.
 DEFAULT_AS_OF_YEAR = 2025
@@ -170,6 +172,32 @@ def recipient_totals_usd(spark: SparkSession, base_dir: str, lookback: int = 5)
         "recipient_key", "n_awards", "total_usd", "rank")
 
 
+def cofunding_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Funders that support the same recipients, and what each gave to them."""
+    return funding_reports.cofunding_pairs(_awards(spark, base_dir), _rates(spark, base_dir))
+
+
+def funding_by_active_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Awards running and US dollars at work per source and calendar year."""
+    return funding_reports.funding_by_active_year(_awards(spark, base_dir), _rates(spark, base_dir))
+
+
+def topic_funding(spark: SparkSession, base_dir: str,
+                  terms: Sequence[str] = ("data", "network", "archive", "public access")) -> DataFrame:
+    """Awards that mention each term, and their US dollars, per funder."""
+    return funding_reports.topic_funding(_awards(spark, base_dir), _rates(spark, base_dir), terms)
+
+
+def award_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What changed in each award between successive crawls, field by field."""
+    return award_history.award_revisions(_awards(spark, base_dir))
+
+
+def resolve_people(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each named participant with the first participant that is the same person."""
+    return people.resolve_people(_awards(spark, base_dir))
+
+
 # Bulk project files -------------------------------------------------------
 
 def clean_nih_batches(spark: SparkSession, base_dir: str, fiscal_years: tuple[int, int] | None = None) -> DataFrame:
@@ -275,6 +303,13 @@ def grants_by_url(spark: SparkSession, base_dir: str) -> DataFrame:
     return pl.grants_by_url(_payloads(spark, base_dir))
 
 
+def incremental_nih_load(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the health funder's payloads that ``out_dir`` doesn't hold yet and return its
+    current project records.  Without ``out_dir`` a new folder is used, so all are loaded."""
+    return project_records.load_new_payloads(spark, table_path(base_dir, "payloads"),
+                                             out_dir or shared_dir(spark, "project-records"))
+
+
 # Landed pages -------------------------------------------------------------
 
 def _pages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -308,6 +343,12 @@ def sitemap_grant_urls(spark: SparkSession, base_dir: str, hosts: Sequence[str]
     return pages.sitemap_grant_urls(_pages(spark, base_dir), hosts or SITEMAP_HOSTS, pattern or SITEMAP_PATTERN)
 
 
+def recrawl_list(spark: SparkSession, base_dir: str,
+                 rules: Sequence[tuple[str, str]] = pages.GRANT_PAGE_RULES) -> DataFrame:
+    """Grant pages in landed sitemaps that are new or changed since their last fetch."""
+    return pages.recrawl_list(lake.union_batches([_pages(spark, base_dir), read_table(spark, base_dir, "site_pages")]), rules)
+
+
 # Funder adapters and the lake ---------------------------------------------
 
 def _page_adapter(fn, *tables: str):
@@ -404,6 +445,11 @@ def build_award_lake(spark: SparkSession, base_dir: str, as_of_year: int = DEFAU
     return awards
 
 
+def awards_lake_current(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One current award per grant id across every funder adapter, for joins."""
+    return lake.current_lake(spark, base_dir)
+
+
 def publish_awards(spark: SparkSession, base_dir: str, as_of_year: int = DEFAULT_AS_OF_YEAR,
                    max_bytes: int = 80_000_000, out_dir: str | None = None) -> DataFrame:
     """Validate each source and, with ``out_dir``, write passing sources as

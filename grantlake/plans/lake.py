@@ -88,6 +88,15 @@ def with_record_ids(awards: DataFrame) -> DataFrame:
         "record_id", *AWARD_COLUMNS)
 
 
+def current_lake(spark: SparkSession, base_dir: str, crawled_at: dt.datetime = DEFAULT_CRAWLED_AT) -> DataFrame:
+    """One current award per grant id across every adapter, with its source.
+
+    Awards without a grant id can't be joined to and are left out.
+    """
+    stacked = with_record_ids(union_batches(adapter_outputs(spark, base_dir, crawled_at)))
+    return current_awards(stacked.where("grant_id is not null"))
+
+
 def build_award_lake(spark: SparkSession, base_dir: str, as_of_year: int = 2025,
                      crawled_at: dt.datetime = DEFAULT_CRAWLED_AT) -> DataFrame:
     """Stacked adapter outputs, one current row per grant id, with ``good``

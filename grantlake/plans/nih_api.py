@@ -25,14 +25,15 @@ def compare_source_counts(bulk: DataFrame, api_records: DataFrame) -> DataFrame:
 
 def route_by_year(bulk: DataFrame, api_records: DataFrame, lo: int = 1985, hi: int = 2022) -> DataFrame:
     """Bulk projects for fiscal years lo..hi and API records for the other
-    years, as one project list with its origin."""
+    years, as one project list with its origin.  A project found in both
+    parts gives its bulk row only."""
     from_bulk = bulk.filter(F.col("fy").between(lo, hi)).select(
         "application_id", "fy", F.lit("bulk").alias("origin"), "award_notice_date")
     api = api_records.withColumn("fy", api_fiscal_year())
     from_api = api.filter(~F.col("fy").between(lo, hi)).select(
         F.col("appl_id").alias("application_id"), "fy", F.lit("api").alias("origin"),
         iso_date_prefix("award_notice_date").alias("award_notice_date"))
-    return from_bulk.unionByName(from_api)
+    return from_bulk.unionByName(from_api.join(from_bulk.select("application_id"), "application_id", "left_anti"))
 
 
 def api_daily_counts(payloads: DataFrame, start=None, end=None, cap: int = 14999) -> DataFrame:

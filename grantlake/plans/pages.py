@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from grantlake.functions.text import strip_text
 from grantlake.functions.urls import absolute_url, url_host, url_scheme
 from grantlake.operators import html_nodes as hn
 from grantlake.operators.dedupe import keep_first
@@ -114,15 +115,15 @@ def sitemap_entries(pages: DataFrame) -> DataFrame:
     """(sitemap_url, loc, lastmod) of every url entry in latest sitemap pages.
 
     Sitemaps are regular XML, so entries are cut out with JVM regular
-    expressions in one projection.
+    expressions where the pages are read; no markup is shuffled.
     """
-    latest = latest_fetches(pages.select("page_id", "url", "html", "fetched_at"))
-    maps = latest.filter(F.col("html").rlike(_PROLOG + r"<urlset\b"))
-    entries = maps.select(F.col("url").alias("sitemap_url"),
-                          F.explode(F.regexp_extract_all(F.col("html"), F.lit(r"(?s)<url>(.*?)</url>"), F.lit(1)))
-                          .alias("entry"))
-    loc = _xml_text(F.regexp_replace(F.regexp_extract("entry", r"(?s)<loc>(.*?)</loc>", 1), r"(?U)^\s+|\s+$", ""))
-    lastmod_text = F.regexp_replace(F.regexp_extract("entry", r"(?s)<lastmod>(.*?)</lastmod>", 1), r"(?U)^\s+|\s+$", "")
+    is_map = F.col("html").rlike(_PROLOG + r"<urlset\b")
+    cut = F.when(is_map, F.regexp_extract_all("html", F.lit(r"(?s)<url>(.*?)</url>"), F.lit(1)))
+    latest = keep_first(pages.select("url", "fetched_at", "page_id", cut.alias("entries")), ["url"],
+                        [F.col("fetched_at").desc_nulls_last(), F.col("page_id").desc()])
+    entries = latest.select(F.col("url").alias("sitemap_url"), F.explode("entries").alias("entry"))
+    loc = _xml_text(strip_text(F.regexp_extract("entry", r"(?s)<loc>(.*?)</loc>", 1)))
+    lastmod_text = strip_text(F.regexp_extract("entry", r"(?s)<lastmod>(.*?)</lastmod>", 1))
     lastmod = F.to_date(F.try_to_timestamp(F.substring(lastmod_text, 1, 10), F.lit("yyyy-MM-dd")))
     return entries.select("sitemap_url", loc.alias("loc"), lastmod.alias("lastmod")).filter(F.col("loc") != "")
 
@@ -136,6 +137,35 @@ def sitemap_grant_urls(pages: DataFrame, hosts: Sequence[str], pattern: str) ->
     return best.select("loc", "s.sitemap_url", "s.lastmod")
 
 
+# Where each funder's sitemap keeps its grant pages.
+GRANT_PAGE_RULES = (
+    ("www.leadership-fund.example", "/grants/"),
+    ("helm-trust.example", "/grants/"),
+    ("hew-foundation.example", "/grants/"),
+    ("www.macro-fund.example", "/grantee/"),
+    ("gepris.research-de.example", "/projekt/"),
+)
+
+
+def recrawl_list(pages: DataFrame, rules: Sequence[tuple[str, str]] = GRANT_PAGE_RULES) -> DataFrame:
+    """Grant pages to fetch next: listed in a current sitemap and never landed, or changed
+    after the day (UTC) of their last fetch.
+
+    ``rules`` are pairs of a host and a regular expression that the url must match.
+    A page that only ever landed empty counts as never landed.
+    """
+    wanted = F.lit(False)
+    for host, pattern in rules:
+        wanted |= (url_host("loc") == host.lower()) & F.col("loc").rlike(pattern)
+    listed = sitemap_entries(pages).where(wanted).groupBy("loc").agg(F.max("lastmod").alias("lastmod"))
+    landed = (pages.where(~is_empty_page(F.col("html"))).groupBy(F.col("url").alias("loc"))
+              .agg(F.max("fetched_at").alias("last_fetched")))
+    fetched_on = F.to_date(F.to_utc_timestamp("last_fetched", F.current_timezone()))
+    reason = F.when(F.col("last_fetched").isNull(), "new").when(F.col("lastmod") > fetched_on, "updated")
+    return listed.join(landed, "loc", "left").select("loc", reason.alias("reason"), "lastmod", "last_fetched") \
+        .where("reason is not null")
+
+
 def first_download_links(pages: DataFrame, ext: str = ".csv") -> DataFrame:
     """(page_id, url, link): per latest HTML page, the first anchor in
     document order whose href, before any ``?``, ends in ``ext``, made

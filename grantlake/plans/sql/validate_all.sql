@@ -22,9 +22,16 @@ v AS (
     UNION ALL SELECT 3, 'negative_amount' FROM awards WHERE award_amount_usd < 0 AND NOT isnan(award_amount_usd)
     UNION ALL SELECT 3, 'missing_currency' FROM awards WHERE award_amount IS NOT NULL AND award_currency IS NULL
     UNION ALL SELECT 4, 'participant_schema' FROM people WHERE p.full_name IS NULL OR p.full_name = ''
-    UNION ALL SELECT 4, 'pi_without_pi_name' FROM (
-        SELECT DISTINCT record_id FROM people
-        WHERE coalesce(p.is_pi, false) AND (pi_name IS NULL OR pi_name = ''))
+    UNION ALL SELECT 4, 'pi_without_pi_name' FROM people
+        WHERE coalesce(p.is_pi, false) AND (pi_name IS NULL OR pi_name = '')
+    UNION ALL SELECT 5, 'required' FROM awards WHERE _crawled_at IS NULL
+    UNION ALL SELECT 5, 'required' FROM awards WHERE source IS NULL
+    UNION ALL SELECT 5, 'required' FROM awards WHERE grant_id IS NULL
+    UNION ALL SELECT 5, 'required' FROM awards WHERE funder_org_name IS NULL
+    UNION ALL SELECT 5, 'required' FROM awards WHERE recipient_org_name IS NULL
+    UNION ALL SELECT 5, 'version' FROM awards WHERE _award_schema_version IS NULL
+    UNION ALL SELECT 5, 'participant_type' FROM people WHERE p.full_name IS NULL
+    UNION ALL SELECT 5, 'participant_type' FROM people WHERE p.is_pi IS NULL
 )
 SELECT stage, rule, count(*) AS n
 FROM v

@@ -10,7 +10,7 @@ from grantlake.plans import jobs
 from grantlake.plans.reference_sql import reference_sql, reference_sql_names
 from tests.frames import assert_same_rows
 
-TABLES = ["awards", "fx_rates", "nih_rows", "payloads", "grant_pages", "agencies", "gates_rows", "neh_rows",
+TABLES = ["awards", "fx_rates", "nih_rows", "payloads", "grant_pages", "site_pages", "agencies", "gates_rows", "neh_rows",
           "giving_rows"]
 
 # Columns holding JSON text, compared as parsed values.
