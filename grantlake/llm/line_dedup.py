@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from grantlake.llm.links import PAIRS, bounded, connected_components, sorted_neighbours
-from grantlake.sinks.intermediate import save
+from grantlake.llm.links import bounded, sorted_neighbours
 from grantlake.llm.text_arrays import NOT_SPACE, find_words, hash_spans, map_texts, mix, text_buffer
+from grantlake.operators.components import PAIRS, connected_components
+from grantlake.sinks.intermediate import save
 
 SHINGLE_BYTES = 8
 # Twelve bands of five: lines of similarity 0.8 meet with probability 0.99, of 0.9 always.

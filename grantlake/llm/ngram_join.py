@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from grantlake.llm.links import PAIRS, bounded, connected_components, sorted_neighbours, unite_pairs
-from grantlake.sinks.intermediate import save
+from grantlake.llm.links import bounded, sorted_neighbours
 from grantlake.llm.text_arrays import LETTER_OR_DIGIT, find_words, hash_spans, map_texts, mix, text_buffer
+from grantlake.operators.components import PAIRS, connected_components, unite_pairs
+from grantlake.sinks.intermediate import save
 
 TREES, DEPTH = 16, 8
 # Documents compared with each other in one step.

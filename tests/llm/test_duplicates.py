@@ -6,7 +6,8 @@ import re
 
 from pyspark.sql import functions as F
 
-from grantlake.llm import line_dedup, links, ngram_join
+from grantlake.llm import line_dedup, ngram_join
+from grantlake.operators.components import connected_components
 from tests.llm.rows import by_id, changed, documents, odd_texts, prose
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -19,9 +20,9 @@ def shingles(text, n=5):
 
 def test_components_are_named_by_their_smallest_node(spark):
     edges = [(i, i + 1) for i in range(1, 60)] + [(100, 200), (300, 100), (7, 7), (500, 400), (500, 400)]
-    found = {row.node: row.root for row in links.connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
+    found = {row.node: row.root for row in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert found == {i: 1 for i in range(1, 61)} | {100: 100, 200: 100, 300: 100, 400: 400, 500: 400}
-    assert links.connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
+    assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
 def test_documents_join_exactly_the_similar_ones(spark, monkeypatch):
