@@ -59,38 +59,50 @@ class _Mixture:
         self.by_two, self.by_one = (np.zeros(blocks * _CONTEXTS, np.uint16) for _ in range(2))
         self.at_two, self.at_one = self.base, self.base
         # One row per symbol, so that a step reads the same symbol of all blocks side by side.
-        self.counts = np.full((_SYMBOLS, blocks), 4, np.int64)
-        self.last = np.zeros(blocks, np.int64)
-        self.steps = 0
+        self.counts = np.full(_SYMBOLS * blocks, 4, np.int64)
+        # Where the symbols since the last look at the frequencies belong in the counts.
+        self.coded: list[np.ndarray] = []
+        self.before = np.zeros(blocks, np.int64)
+        self._share()
+
+    def _share(self) -> None:
+        """Give each symbol its share of the probability, by how often it came so far."""
+        if self.coded:
+            self.counts += 24 * np.bincount(np.concatenate(self.coded), minlength=len(self.counts))
+            self.coded.clear()
+        sums = np.zeros((_SYMBOLS + 1, len(self.rows)), np.int64)
+        np.cumsum(self.counts.reshape(_SYMBOLS, -1), axis=0, out=sums[1:])
+        free = (1 << _TOTAL_BITS) - _LEAST * _SYMBOLS
+        bounds = (sums * (free / sums[-1])).astype(np.int64) + _LEAST * np.arange(_SYMBOLS + 1)[:, None]
+        self.bounds, self.inner = bounds.ravel().view(_U), bounds[1:-1].astype(np.uint16)
 
     def guess(self) -> tuple[np.ndarray, np.ndarray]:
-        if self.steps % _REFRESH == 0:
-            sums = np.zeros((_SYMBOLS + 1, len(self.rows)), np.int64)
-            np.cumsum(self.counts, axis=0, out=sums[1:])
-            free = (1 << _TOTAL_BITS) - _LEAST * _SYMBOLS
-            bounds = sums * free // sums[-1] + _LEAST * np.arange(_SYMBOLS + 1)[:, None]
-            self.bounds, self.inner = bounds.ravel(), bounds[1:-1].astype(np.uint16)
         return self.by_two.take(self.at_two), self.by_one.take(self.at_one)
 
     def span(self, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and size of the symbol's share of the probability."""
         at = symbol * len(self.rows) + self.rows
+        self.coded.append(at)
         start = self.bounds.take(at)
-        return start.view(_U), (self.bounds.take(at + len(self.rows)) - start).view(_U)
+        return start, self.bounds.take(at + len(self.rows)) - start
 
     def find(self, point: np.ndarray) -> np.ndarray:
         """The symbol whose share holds the point."""
         passed = self.inner <= point.astype(np.uint16)
         return np.add.reduce(passed.view(np.uint8), axis=0, dtype=np.uint8).astype(np.int64)
 
-    def learn(self, ids: np.ndarray, kept: np.ndarray, symbol: np.ndarray) -> None:
+    def learn(self, ids: np.ndarray, kept: np.ndarray) -> None:
         self.by_two[self.at_two] = kept
         self.by_one[self.at_one] = kept
-        self.counts.ravel()[symbol * len(self.rows) + self.rows] += 24
-        self.at_two = self.base + ((ids * 5 + self.last * 1237) & _CONTEXTS - 1)
+        self.at_two = self.base + ((ids * 5 + self.before * 1237) & _CONTEXTS - 1)
         self.at_one = self.base + (ids & _CONTEXTS - 1)
-        self.last = ids
-        self.steps += 1
+        self.before = ids
+        if len(self.coded) == _REFRESH:
+            self._share()
+
+
+# The coder's interval: 48 bits, of which 16 leave as soon as it is narrower than 32.
+_WHOLE, _NARROW, _REST = _U((1 << 48) - 1), _U(1 << 32), _U((1 << 32) - 1)
 
 
 def encode_blocks(ids: np.ndarray) -> list[bytes]:
@@ -107,14 +119,14 @@ def encode_blocks(ids: np.ndarray) -> list[bytes]:
     steps = padded.reshape(blocks, BLOCK_IDS).T.copy()
     keeps, symbols = (steps + 1).astype(np.uint16), _RANGE[steps] + 2
     model = _Mixture(blocks)
-    low, width = np.zeros(blocks, _U), np.full(blocks, (1 << 64) - 1, _U)
-    out, used = np.zeros((blocks, 2 * BLOCK_IDS + 8), np.uint16), np.zeros(blocks, np.int64)
+    low, width = np.zeros(blocks, _U), np.full(blocks, _WHOLE)
+    out, used = np.zeros((blocks, BLOCK_IDS + 3), np.uint32), np.zeros(blocks, np.int64)
 
     def emit(rows: np.ndarray) -> None:
-        out[rows, used[rows]] = low[rows] >> _U(48)
+        own = low[rows]
+        out[rows, used[rows]] = own >> _U(32)
         used[rows] += 1
-        low[rows] <<= _U(16)
-        width[rows] <<= _U(16)
+        low[rows] = (own & _REST) << _U(16)
 
     for step in range(int(sizes.max())):
         kept = keeps[step]
@@ -125,46 +137,41 @@ def encode_blocks(ids: np.ndarray) -> list[bytes]:
         width >>= _U(_TOTAL_BITS)
         low += width * start
         width *= size
-        _renew(low, width, emit)
-        model.learn(steps[step], kept, symbol)
-    for _ in range(4):
+        narrow = np.flatnonzero(width < _NARROW)
+        emit(narrow)
+        width[narrow] <<= _U(16)
+        model.learn(steps[step], kept)
+    for _ in range(3):
         emit(model.rows)
+    # A word may have grown past 16 bits: what is over belongs to the word before it.
+    while (over := out >> 16).any():
+        out &= 0xFFFF
+        out[:, :-1] += over[:, 1:]
 
     # The places inside the ranges, as plain bits in order.
-    result = []
-    places, plain = padded.reshape(blocks, BLOCK_IDS), symbols.T > 1
-    for block, size in enumerate(sizes.tolist()):
-        own = places[block, :size][plain[block, :size]]
-        bits = _bits(own - _FIRST[_RANGE[own]], _WIDTH[_RANGE[own]])
-        coded = out[block, :used[block]].astype("<u2").tobytes()
-        body = size.to_bytes(4, "little") + len(coded).to_bytes(4, "little") + coded + bits
+    plain = (symbols.T > 1) & (np.arange(BLOCK_IDS) < sizes[:, None])
+    kinds = _RANGE[steps.T]
+    bits, ends = _pack(steps.T - _FIRST[kinds], np.where(plain, _WIDTH[kinds], 0))
+    result, words, begin = [], out.astype("<u2"), 0
+    for block, (size, end) in enumerate(zip(sizes.tolist(), ends.tolist())):
+        coded = words[block, :used[block]].tobytes()
+        body = size.to_bytes(4, "little") + len(coded).to_bytes(4, "little") + coded + bits[begin:end]
         result.append(MAGIC + zlib.crc32(body).to_bytes(4, "little") + body)
+        begin = end
     return result
 
 
-def _renew(low: np.ndarray, width: np.ndarray, shift) -> None:
-    """Shift out the leading 16 bits where they are settled or the width runs low."""
-    rows = None
-    while True:
-        own_low, own_width = (low, width) if rows is None else (low[rows], width[rows])
-        settled = (own_low ^ (own_low + own_width)) < _U(1 << 48)
-        scarce = ~settled & (own_width < _U(1 << 32))
-        moved = np.flatnonzero(settled | scarce)
-        if not len(moved):
-            return
-        short = np.flatnonzero(scarce)
-        if rows is not None:
-            moved, short = rows[moved], rows[short]
-        width[short] = (~low[short] + _U(1)) & _U((1 << 32) - 1)
-        shift(moved)
-        rows = moved
-
-
-def _bits(values: np.ndarray, widths: np.ndarray) -> bytes:
-    ends = np.cumsum(widths)
-    total = int(ends[-1]) if len(ends) else 0
-    owner = np.repeat(np.arange(len(values)), widths)
-    return np.packbits((values[owner] >> (ends[owner] - 1 - np.arange(total))) & 1).tobytes()
+def _pack(values: np.ndarray, widths: np.ndarray) -> tuple[bytes, np.ndarray]:
+    """The lowest ``widths`` bits of the values in a row, each row from a new byte, and the rows' ends."""
+    to = np.cumsum(widths, axis=1)
+    ends = np.cumsum((to[:, -1] + 7) >> 3)
+    at = to - widths + 8 * np.concatenate([[0], ends[:-1]])[:, None]
+    used = widths > 0
+    at, values, widths = at[used], values[used], widths[used]
+    # A value touches three bytes at most, and no bit twice, so bytes add up.
+    window, byte = values << (24 - widths - (at & 7)), at >> 3
+    data = sum(np.bincount(byte + i, window >> (16 - 8 * i) & 255, int(ends[-1]) + 2) for i in range(3))
+    return data.astype(np.uint8).tobytes(), ends
 
 
 def decode_blocks(blocks: list[bytes]) -> np.ndarray:
@@ -176,46 +183,41 @@ def decode_blocks(blocks: list[bytes]) -> np.ndarray:
             raise ValueError(f"block {number} is damaged")
     sizes = np.array([int.from_bytes(block[8:12], "little") for block in blocks])
     coded = [int.from_bytes(block[12:16], "little") for block in blocks]
-    words = np.zeros((len(blocks), max(coded) // 2 + 8), np.uint16)
+    # A block that is shorter than the others goes on with zeros, which nobody reads.
+    words = np.zeros((len(blocks), int(sizes.max()) + 3), _U)
     for row, (block, size) in enumerate(zip(blocks, coded)):
         words[row, :size // 2] = np.frombuffer(block, "<u2", size // 2, 16)
     model = _Mixture(len(blocks))
-    low, width = np.zeros(len(blocks), _U), np.full(len(blocks), (1 << 64) - 1, _U)
-    value, read = np.zeros(len(blocks), _U), np.zeros(len(blocks), np.int64)
-
-    def take(rows: np.ndarray) -> None:
-        value[rows] = (value[rows] << _U(16)) | words[rows, read[rows]].astype(_U)
-        read[rows] += 1
-
-    def shift(rows: np.ndarray) -> None:
-        take(rows)
-        low[rows] <<= _U(16)
-        width[rows] <<= _U(16)
-
-    for _ in range(4):
-        take(model.rows)
+    width, read = np.full(len(blocks), _WHOLE), np.full(len(blocks), 3)
+    # How far the coded number lies above the start of the interval.
+    above = words[:, 0] << _U(32) | words[:, 1] << _U(16) | words[:, 2]
     ids = np.zeros((int(sizes.max()), len(blocks)), np.int64)
     # Three bytes of the plain bits from each byte on, so that a place is one look-up.
     bits = np.frombuffer(b"".join(block[16 + size:] + bytes(3) for block, size in zip(blocks, coded)) + bytes(2), np.uint8).astype(np.int32)
     windows = bits[:-2] << 16 | bits[1:-1] << 8 | bits[2:]
     ends = np.cumsum([8 * (len(block) - 13 - size) for block, size in zip(blocks, coded)])
     cursor, last = np.concatenate([[0], ends[:-1]]), ends - 8
+    # By symbol; the two guesses need no plain bits.
+    first, wide_of = (np.concatenate([[0, 0], table]) for table in (_FIRST + 1, _WIDTH))
 
     for step in range(len(ids)):
         two, one = model.guess()
         width >>= _U(_TOTAL_BITS)
-        symbol = model.find(np.minimum((value - low) // width, _U((1 << _TOTAL_BITS) - 1)).view(np.int64))
-        kind = np.maximum(symbol - 2, 0)
-        wide = np.where(symbol > 1, _WIDTH[kind], 0)
-        now = _FIRST[kind] + (windows[np.minimum(cursor, last) >> 3] >> (24 - wide - (cursor & 7)) & (1 << wide) - 1)
-        now = np.where(symbol == 0, two, np.where(symbol == 1, one, now + 1)).astype(np.int64) - 1
+        symbol = model.find(np.minimum(above // width, _U((1 << _TOTAL_BITS) - 1)))
+        wide = wide_of.take(symbol)
+        place = windows.take(np.minimum(cursor, last) >> 3) >> (24 - wide - (cursor & 7)) & (1 << wide) - 1
+        kept = np.where(symbol == 0, two, np.where(symbol == 1, one, first.take(symbol) + place))
         start, size = model.span(symbol)
         cursor += wide
-        low += width * start
+        above -= width * start
         width *= size
-        _renew(low, width, shift)
-        ids[step] = now
-        model.learn(now, (now + 1).astype(np.uint16), symbol)
+        narrow = np.flatnonzero(width < _NARROW)
+        above[narrow] = above[narrow] << _U(16) | words[narrow, read[narrow]]
+        read[narrow] += 1
+        width[narrow] <<= _U(16)
+        now = ids[step]
+        np.subtract(kept, 1, out=now)
+        model.learn(now, kept.astype(np.uint16))
     return np.concatenate([ids[:size, block] for block, size in enumerate(sizes.tolist())])
 
 
