@@ -1,8 +1,8 @@
 """Keep one copy of each line that repeats across a corpus, small changes included.
 
-Lines get MinHash signatures over their character shingles.  Bands of the signature
-bring alike lines together, exact Jaccard similarity decides, and union-find joins the
-pairs.  The first line of a component, by document and position, stays.
+Lines get MinHash signatures over their character shingles.  Lines that share a band of
+the signature are all compared, first by signature and then by exact Jaccard similarity,
+and union-find joins the pairs.  The first line of a component, by document and position, stays.
 """
 
 from __future__ import annotations
@@ -13,19 +13,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from grantlake.llm.links import bounded, sorted_neighbours
+from grantlake.llm.links import bounded, bucket_links
+from grantlake.llm.ngram_join import compare_blocks
 from grantlake.llm.text_arrays import NOT_SPACE, find_words, hash_spans, map_texts, mix, text_buffer
-from grantlake.operators.components import PAIRS, connected_components
+from grantlake.operators.components import connected_components
 from grantlake.sinks.intermediate import save
 
 SHINGLE_BYTES = 8
 # Twelve bands of five: lines of similarity 0.8 meet with probability 0.99, of 0.9 always.
 BANDS, BAND_ROWS = 12, 5
+# Signatures of short lines stray from the similarity by up to this much.
+MARGIN = 0.3
 _EMPTY = np.uint64((1 << 64) - 1)
 
 LINES = T.StructType([
     T.StructField("doc_key", T.LongType()), T.StructField("doc_id", T.LongType()), T.StructField("line_no", T.IntegerType()),
-    T.StructField("line", T.LongType()), *(T.StructField(f"band{i}", T.LongType()) for i in range(BANDS))])
+    T.StructField("line", T.LongType()), T.StructField("signature", T.BinaryType())])
 
 
 def _shingles(data: np.ndarray) -> np.ndarray:
@@ -34,8 +37,16 @@ def _shingles(data: np.ndarray) -> np.ndarray:
     return np.ndarray(len(data), "<u8", padded.tobytes(), strides=(1,))
 
 
+def _line_shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of all lines of a column, and where each line's start."""
+    offsets, data = text_buffer(column)
+    counts = np.maximum(np.diff(offsets) - SHINGLE_BYTES + 1, 1)
+    rows = np.concatenate([[0], np.cumsum(counts)])
+    return _shingles(data)[np.arange(rows[-1]) + np.repeat(offsets[:-1] - rows[:-1], counts)], rows
+
+
 def signatures(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """One-permutation MinHash of each span's shingles; empty bins take the value of a later one."""
+    """One-permutation MinHash of each span's shingles, a byte a bin; empty bins take the value of a later one."""
     bins = BANDS * BAND_ROWS
     counts = np.maximum(ends - starts - SHINGLE_BYTES + 1, 1)
     owner = np.repeat(np.arange(len(starts)), counts)
@@ -51,12 +62,10 @@ def signatures(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
             break
         moved = np.roll(found, -step, axis=1)
         filled[gaps] = np.where(moved[gaps] == _EMPTY, _EMPTY, moved[gaps] + np.uint64(step << 40))
-    return filled
+    return (mix(filled) >> np.uint64(56)).astype(np.uint8)
 
 
 def _line_table(documents: DataFrame, min_words: int) -> DataFrame:
-    weights = np.random.RandomState(3).randint(1, 1 << 62, BAND_ROWS).astype(np.uint64) * np.uint64(2) + np.uint64(1)
-
     def compute(part: pa.RecordBatch) -> dict:
         offsets, data = text_buffer(part.column("text"))
         starts, ends, rows = find_words(offsets, data, data_lines)
@@ -73,53 +82,32 @@ def _line_table(documents: DataFrame, min_words: int) -> DataFrame:
         # Space around a line doesn't count.
         _, word_ends, _ = find_words(offsets, data, NOT_SPACE)
         starts, ends = words[first], word_ends[last - 1]
-        bands = signatures(data, starts, ends).reshape(-1, BANDS, BAND_ROWS)
-        keys = mix((bands * weights).sum(axis=2, dtype=np.uint64)).view(np.int64)
         picked = {name: part.column(name).take(pa.array(owner)) for name in ("doc_key", "doc_id")}
-        return picked | {"line_no": number, "line": hash_spans(data, starts, ends).view(np.int64)} | {
-            f"band{i}": keys[:, i] for i in range(BANDS)}
+        return picked | {"line_no": number, "line": hash_spans(data, starts, ends).view(np.int64),
+                         "signature": [row.tobytes() for row in signatures(data, starts, ends)]}
 
     data_lines = np.ones(256, bool)
     data_lines[10] = False
     return map_texts(documents, LINES, compute)
 
 
-def _alike(pairs: DataFrame, similarity: float) -> DataFrame:
-    """Pairs whose lines reach the Jaccard similarity on their sets of shingles."""
-    def compute(part: pa.RecordBatch) -> dict:
-        sides = []
-        for name in ("text_a", "text_b"):
-            offsets, data = text_buffer(part.column(name))
-            shingles = _shingles(data)
-            sides.append([np.unique(shingles[a:max(a + 1, b - SHINGLE_BYTES + 1)]) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())])
-        keep = []
-        for a, b in zip(*sides):
-            both = np.sort(np.concatenate([a, b]), kind="stable")
-            shared = int((both[1:] == both[:-1]).sum())
-            keep.append(shared >= similarity * (len(both) - shared))
-        return {name: part.column(name).filter(pa.array(keep, pa.bool_())) for name in ("a", "b")}
-
-    return map_texts(pairs, PAIRS, compute, "text_a")
-
-
 def find_repeated_lines(documents: DataFrame, similarity: float = 0.8, min_words: int = 5) -> DataFrame:
     """``doc_key`` and the numbers (from 0) of the ``repeated`` lines of each document that has any."""
     lines = save(_line_table(documents, min_words), "lines")
     place = F.struct("doc_id", "doc_key", "line_no")
     distinct = save(lines.groupBy("line").agg(
-        F.min(place).alias("first"), F.count("*").alias("n"), *(F.min(f"band{i}").alias(f"band{i}") for i in range(BANDS))), "distinct-lines")
-    entries = distinct.select("line", F.posexplode(F.array(*(f"band{i}" for i in range(BANDS)))).alias("tree", "label"))
-    pairs = save(sorted_neighbours(entries.select("tree", "label", F.col("line").alias("member"))), "line-pairs")
+        F.min(place).alias("first"), F.count("*").alias("n"), F.first("signature").alias("signature")), "distinct-lines")
+    pairs = bucket_links(distinct.select(F.col("line").alias("member"), "signature"), BANDS, BAND_ROWS, BAND_ROWS, similarity - MARGIN)
+    groups = connected_components(pairs)
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
-    wanted = save(distinct.join(wanted, "line").select("line", "first.doc_key", "first.line_no"), "wanted-lines")
-    texts = documents.join(bounded(wanted.groupBy("doc_key").agg(F.collect_list(F.struct("line_no", "line")).alias("wanted"))), "doc_key")
+    wanted = save(distinct.join(groups, distinct.line == groups.node).select("root", "line", "first.doc_key", "first.line_no"), "wanted-lines")
+    texts = documents.join(bounded(wanted.groupBy("doc_key").agg(F.collect_list(F.struct("line_no", "line", "root")).alias("wanted"))), "doc_key")
     texts = texts.select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("one")).select(
-        "one.line", F.regexp_replace(F.get("lines", F.col("one.line_no")), r"^[ \t\r\x0B\f]+|[ \t\r\x0B\f]+$", "").alias("text"))
-    texts = save(texts.dropDuplicates(["line"]), "line-texts")
-    pairs = pairs.join(texts.select(F.col("line").alias("a"), F.col("text").alias("text_a")), "a") \
-        .join(texts.select(F.col("line").alias("b"), F.col("text").alias("text_b")), "b")
-    groups = connected_components(_alike(pairs, similarity))
+        "one.root", F.col("one.line").alias("words"),
+        F.regexp_replace(F.get("lines", F.col("one.line_no")), r"^[ \t\r\x0B\f]+|[ \t\r\x0B\f]+$", "").alias("text"))
+    texts = save(texts.dropDuplicates(["words"]), "line-texts")
+    found = save(compare_blocks(texts, _line_shingles, similarity), "line-links")
+    groups = connected_components(found.where("b is not null").select("a", "b"))
 
     # The first place of a component is that of its first line.
     grouped = distinct.join(groups.withColumnRenamed("node", "line"), "line").select("line", "root", "first")

@@ -8,7 +8,7 @@ probability.  Groups found that way are then compared exactly, block by block.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from grantlake.llm.links import bounded, sorted_neighbours
+from grantlake.llm.links import bounded, sorted_neighbours, unite
 from grantlake.llm.text_arrays import LETTER_OR_DIGIT, find_words, hash_spans, map_texts, mix, text_buffer
-from grantlake.operators.components import PAIRS, connected_components, unite_pairs
+from grantlake.operators.components import PAIRS, connected_components
 from grantlake.sinks.intermediate import save
 
 TREES, DEPTH = 16, 8
@@ -100,10 +100,11 @@ def _promising(pairs: DataFrame, labels: DataFrame, least: float) -> DataFrame:
 FOUND = T.StructType([*PAIRS, T.StructField("links", T.LongType())])
 
 
-def _compare_blocks(members: DataFrame, n: int, similarity: float) -> DataFrame:
+def compare_blocks(members: DataFrame, shingles: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]], similarity: float) -> DataFrame:
     """Exact comparison inside groups: links per text (b null), and pairs that connect the linked texts.
 
-    A group is cut into blocks of about ``BLOCK`` texts and every two blocks meet in one
+    ``shingles`` gives the hashes of all texts of a column and where each text's start.  A
+    group is cut into blocks of about ``BLOCK`` texts and every two blocks meet in one
     task, so no task holds a whole large group and no row per pair is made.
     """
     sizes = members.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
@@ -115,30 +116,34 @@ def _compare_blocks(members: DataFrame, n: int, similarity: float) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
+        found: list[tuple] = []
         key = None
         for batch in batches:
             for root, i, j, own, words, text in zip(*(batch.column(c).to_pylist() for c in ("root", "i", "j", "own", "words", "text"))):
                 if (root, i, j) != key:
                     if len(held) > 1:
-                        yield _links(held, key[1] != key[2], n, similarity, arrow)
+                        found += _links(held, key[1] != key[2], shingles, similarity)
                     held, key = [], (root, i, j)
                 held.append((words, own, text))
-        if len(held) > 1:
-            yield _links(held, key[1] != key[2], n, similarity, arrow)
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(side, pa.int64()) for side in zip(*found)], schema=arrow)
+                found = []
+        if len(held) > 1 and (found := _links(held, key[1] != key[2], shingles, similarity)):
+            yield pa.RecordBatch.from_arrays([pa.array(side, pa.int64()) for side in zip(*found)], schema=arrow)
 
     return placed.repartition("root", "i", "j").sortWithinPartitions(*order).mapInArrow(compare, FOUND)
 
 
-def _links(held: list[tuple], across: bool, n: int, similarity: float, arrow: pa.Schema) -> pa.RecordBatch:
+def _links(held: list[tuple], across: bool, shingles: Callable, similarity: float) -> list[tuple]:
     words = np.array([row[0] for row in held])
-    hashes, rows = word_shingles(pa.array([row[2] for row in held], pa.string()), n)
+    hashes, rows = shingles(pa.array([row[2] for row in held], pa.string()))
     owner = np.repeat(np.arange(len(held)), np.diff(rows))
     _, codes = np.unique(hashes, return_inverse=True)
     cells = np.unique(codes * len(held) + owner)
     codes, owner = cells // len(held), cells % len(held)
     sizes = np.bincount(owner, minlength=len(held))
     shared = np.zeros((len(held), len(held)), np.float32)
-    width = max(1, (1 << 22) // len(held))
+    width = min(max(1, (1 << 22) // len(held)), int(codes[-1]) + 1)
     for start in range(0, int(codes[-1]) + 1, width):
         a, b = np.searchsorted(codes, [start, start + width])
         table = np.zeros((len(held), width), np.float32)
@@ -152,11 +157,10 @@ def _links(held: list[tuple], across: bool, n: int, similarity: float, arrow: pa
     counts = alike.sum(axis=1)
     linked = np.flatnonzero(counts)
     a, b = np.nonzero(np.triu(alike))
-    joined = unite_pairs(words[a].tolist(), words[b].tolist())
-    return pa.RecordBatch.from_arrays([
-        pa.array([*words[linked].tolist(), *joined.keys()], pa.int64()),
-        pa.array([*[None] * len(linked), *joined.values()], pa.int64()),
-        pa.array([*counts[linked].tolist(), *[0] * len(joined)], pa.int64())], schema=arrow)
+    root = unite(np.arange(len(held)), a, b)
+    joined = np.flatnonzero(root != np.arange(len(held)))
+    return [*((word, None, n) for word, n in zip(words[linked].tolist(), counts[linked].tolist())),
+            *((word, first, 0) for word, first in zip(words[joined].tolist(), words[root[joined]].tolist()))]
 
 
 def join_similar(documents: DataFrame, n: int = 5, similarity: float = 0.8, recall: float = 0.9995) -> DataFrame:
@@ -183,7 +187,7 @@ def join_similar(documents: DataFrame, n: int = 5, similarity: float = 0.8, reca
 
     wanted = save(groups.join(texts, groups.node == texts.words).select("root", "words", F.col("first.doc_key").alias("doc_key")), "members")
     members = keyed.join(bounded(wanted), "doc_key").dropDuplicates(["words"]).select("root", "words", "text")
-    found = save(_compare_blocks(members, n, similarity), "found")
+    found = save(compare_blocks(members, lambda column: word_shingles(column, n), similarity), "found")
     links = found.where("b is null").groupBy(F.col("a").alias("words")).agg(F.sum("links").alias("n_links"))
     clusters = connected_components(found.where("b is not null").select("a", "b")).withColumnRenamed("node", "words")
     named = texts.select("words", "first.doc_id", "n_copies").join(clusters, "words", "left").join(links, "words", "left")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 from pyspark.sql import functions as F
@@ -80,6 +81,21 @@ def test_lines_stay_where_they_come_first(spark):
     assert found[6].text == "" and len(found[6].removed_lines) == 5
 
 
+def test_copies_like_one_line_but_not_each_other_all_go(spark):
+    original = prose(70, 60, 60)
+    copies = [original]
+    for i in range(200):
+        rng = random.Random(i)
+        copy = original
+        for at in rng.sample(range(60), 3):
+            copy = changed(copy, at, "".join(rng.choices("abcdefgh", k=len(original.split(" ")[at]))))
+        copies.append(copy)
+    sets = [{text.encode()[i:i + 8] for i in range(len(text.encode()) - 7)} for text in copies]
+    alike = [text for text, own in zip(copies, sets) if len(own & sets[0]) >= 0.8 * len(own | sets[0])]
+    found = by_id(line_dedup.remove_repeated_lines(documents(spark, alike)))
+    assert len(alike) > 100 and [i for i in found if found[i].text] == [0]
+
+
 def test_repeated_lines_in_odd_texts(spark):
     texts = odd_texts()
     found = by_id(line_dedup.remove_repeated_lines(documents(spark, texts)))
