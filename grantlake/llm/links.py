@@ -95,33 +95,6 @@ def unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
             root = root[root]
 
 
-def sorted_neighbours(entries: DataFrame, shared_bits: int = 64) -> DataFrame:
-    """Distinct pairs of ``member`` values next to each other in (tree, label, member) order.
-
-    Two neighbours pair up when they are in the same ``tree`` and the first ``shared_bits``
-    bits of their 64-bit ``label`` agree.  Members that are alike but
-    not next to each other in any tree don't pair up.
-    """
-    arrow, shift = to_arrow_schema(PAIRS), np.uint64(64 - shared_bits)
-
-    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = [np.zeros(0, np.int64)] * 3
-        for batch in batches:
-            tree, label, member = (np.concatenate([end, batch.column(name).to_numpy()])
-                                   for end, name in zip(last, ("tree", "label", "member")))
-            label = label.view(np.uint64) >> shift
-            same = (tree[1:] == tree[:-1]) & (label[1:] == label[:-1]) & (member[1:] != member[:-1])
-            if same.any():
-                a, b = member[:-1][same], member[1:][same]
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], schema=arrow)
-            last = [batch.column(name).to_numpy()[-1:] for name in ("tree", "label", "member")]
-
-    parts = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    order = [F.col("tree"), F.col("label"), F.col("member")]
-    return entries.select(*order).repartitionByRange(parts, *order).sortWithinPartitions(*order) \
-        .mapInArrow(pair, PAIRS).distinct()
-
-
 def bounded(frame: DataFrame) -> DataFrame:
     """Mark a saved table for broadcast if it is small; beyond that, joins shuffle it."""
     return F.broadcast(frame) if frame.count() <= MAX_BROADCAST_ROWS else frame

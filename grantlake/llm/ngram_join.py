@@ -1,9 +1,9 @@
 """Find documents that share most of their word 5-grams.
 
 A document's MinHash values form the labels of several prefix tries, the LSH forest.
-A trie is a sorted table: entries with a common prefix stand together.  The prefix that
-two documents must share is shortened until alike documents meet with the wanted
-probability.  Groups found that way are then compared exactly, block by block.
+The prefix that two documents must share is shortened until alike documents meet with
+the wanted probability.  All documents with a common prefix are compared by their
+labels, and the groups found that way exactly, both block by block.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from grantlake.llm.links import bounded, sorted_neighbours, unite
+from grantlake.llm.links import bounded, bucket_links, unite
 from grantlake.llm.text_arrays import LETTER_OR_DIGIT, find_words, hash_spans, map_texts, mix, text_buffer
 from grantlake.operators.components import PAIRS, connected_components
 from grantlake.sinks.intermediate import save
@@ -83,20 +83,6 @@ def _sign(documents: DataFrame, n: int) -> DataFrame:
     return map_texts(documents, TEXTS, compute)
 
 
-def _promising(pairs: DataFrame, labels: DataFrame, least: float) -> DataFrame:
-    """Pairs whose labels agree in at least this share of places."""
-    arrow = to_arrow_schema(PAIRS)
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch.column(name).to_pylist()), np.uint8).reshape(-1, TREES * DEPTH) for name in ("la", "lb"))
-            keep = pa.array((a == b).mean(axis=1) >= least)
-            yield pa.RecordBatch.from_arrays([batch.column(name).filter(keep) for name in ("a", "b")], schema=arrow)
-
-    return pairs.join(labels.select(F.col("words").alias("a"), F.col("labels").alias("la")), "a") \
-        .join(labels.select(F.col("words").alias("b"), F.col("labels").alias("lb")), "b").mapInArrow(compare, PAIRS)
-
-
 FOUND = T.StructType([*PAIRS, T.StructField("links", T.LongType())])
 
 
@@ -179,11 +165,9 @@ def join_similar(documents: DataFrame, n: int = 5, similarity: float = 0.8, reca
     signed = save(_sign(keyed, n), "signatures")
     texts = save(signed.where("words is not null").groupBy("words").agg(
         F.min(F.struct("doc_id", "doc_key")).alias("first"), F.count("*").alias("n_copies"), F.first("labels").alias("labels")), "texts")
-    # A label's bytes are read as one number, so that numeric order is trie order.
-    label = lambda i: F.conv(F.hex(F.substring("labels", i * DEPTH + 1, DEPTH)), 16, -10).cast("long")
-    entries = texts.select(F.col("words").alias("member"), F.posexplode(F.array(*(label(i) for i in range(TREES)))).alias("tree", "label"))
-    pairs = sorted_neighbours(entries, 8 * prefix_depth(similarity, recall))
-    groups = save(connected_components(_promising(pairs, texts, similarity - MARGIN)), "groups")
+    pairs = bucket_links(texts.select(F.col("words").alias("member"), F.col("labels").alias("signature")),
+                         TREES, DEPTH, prefix_depth(similarity, recall), similarity - MARGIN)
+    groups = save(connected_components(pairs), "groups")
 
     wanted = save(groups.join(texts, groups.node == texts.words).select("root", "words", F.col("first.doc_key").alias("doc_key")), "members")
     members = keyed.join(bounded(wanted), "doc_key").dropDuplicates(["words"]).select("root", "words", "text")

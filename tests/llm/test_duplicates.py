@@ -52,6 +52,17 @@ def test_documents_join_exactly_the_similar_ones(spark, monkeypatch):
     assert sorted(kept) == sorted(set(roots)) and kept[5].text == texts[5]
 
 
+def test_alike_pages_meet_among_many_of_one_template(spark):
+    texts, pairs = [], []
+    for site in range(3):
+        template = prose(1000 + site, 204)
+        texts += [template + " " + prose(10_000 + 1000 * site + i, 80) for i in range(1000)]
+        pairs.append((len(texts), len(texts) + 1))
+        texts += [template + " " + prose(50_000 + 2 * site + i, 3) for i in range(2)]
+    found = by_id(ngram_join.join_similar(documents(spark, texts), similarity=0.95))
+    assert [found[b].cluster_id for _, b in pairs] == [a for a, _ in pairs]
+
+
 def test_prefixes_shorten_until_the_recall_is_met():
     depth = ngram_join.prefix_depth(0.8, 0.999)
     meets = lambda d: 1 - (1 - 0.8 ** d) ** ngram_join.TREES
