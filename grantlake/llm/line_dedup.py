@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from grantlake.llm.links import bounded, bucket_links
 from grantlake.llm.ngram_join import compare_blocks
-from grantlake.llm.text_arrays import NOT_SPACE, find_words, hash_spans, map_texts, mix, text_buffer
+from grantlake.llm.text_arrays import LETTER_OR_DIGIT, NOT_SPACE, find_words, hash_spans, map_texts, mix, text_buffer
 from grantlake.operators.components import connected_components
 from grantlake.sinks.intermediate import save
 
@@ -65,37 +65,45 @@ def signatures(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return (mix(filled) >> np.uint64(56)).astype(np.uint8)
 
 
-def _line_table(documents: DataFrame, min_words: int) -> DataFrame:
+def _line_table(documents: DataFrame, min_chars: int, min_words: int) -> DataFrame:
+    """All lines with a letter or digit or of some length; short ones have no signature."""
     def compute(part: pa.RecordBatch) -> dict:
         offsets, data = text_buffer(part.column("text"))
         starts, ends, rows = find_words(offsets, data, data_lines)
-        words, _, _ = find_words(offsets, data, NOT_SPACE)
+        words, word_ends, _ = find_words(offsets, data, NOT_SPACE)
         # Lines are counted by the line breaks before them in their text.
         breaks = np.flatnonzero(data == 10)
         owner = np.repeat(np.arange(part.num_rows), np.diff(rows))
         number = np.searchsorted(breaks, starts) - np.searchsorted(breaks, offsets[owner])
         first, last = np.searchsorted(words, starts), np.searchsorted(words, ends)
-        long = np.flatnonzero(last - first >= min_words)
-        starts, ends, owner, number, first, last = starts[long], ends[long], owner[long], number[long], first[long], last[long]
-        if not len(starts):
+        filled = np.flatnonzero(last > first)
+        if not len(filled):
             return {name: [] for name in LINES.names}
+        owner, number, first, last = owner[filled], number[filled], first[filled], last[filled]
         # Space around a line doesn't count.
-        _, word_ends, _ = find_words(offsets, data, NOT_SPACE)
         starts, ends = words[first], word_ends[last - 1]
+        count = lambda marks: np.diff(np.concatenate([[0], np.cumsum(marks)])[np.stack([starts, ends])], axis=0)[0]
+        long = (count((data & 0xC0) != 0x80) >= min_chars) | (last - first >= min_words)
+        # Short lines of signs alone, such as brackets and rules, are structure.
+        kept = np.flatnonzero(long | (count(LETTER_OR_DIGIT[data]) > 0))
+        starts, ends, owner, number, long = starts[kept], ends[kept], owner[kept], number[kept], long[kept]
+        signed = np.full(len(kept), None, object)
+        signed[long] = [row.tobytes() for row in signatures(data, starts[long], ends[long])]
         picked = {name: part.column(name).take(pa.array(owner)) for name in ("doc_key", "doc_id")}
         return picked | {"line_no": number, "line": hash_spans(data, starts, ends).view(np.int64),
-                         "signature": [row.tobytes() for row in signatures(data, starts, ends)]}
+                         "signature": signed}
 
     data_lines = np.ones(256, bool)
     data_lines[10] = False
     return map_texts(documents, LINES, compute)
 
 
-def find_repeated_lines(documents: DataFrame, similarity: float = 0.8, min_words: int = 5) -> DataFrame:
+def find_repeated_lines(documents: DataFrame, similarity: float = 0.8, min_chars: int = 20, min_words: int = 5,
+                        min_documents: int = 10) -> DataFrame:
     """``doc_key`` and the numbers (from 0) of the ``repeated`` lines of each document that has any."""
-    lines = save(_line_table(documents, min_words), "lines")
+    lines = save(_line_table(documents, min_chars, min_words), "lines")
     place = F.struct("doc_id", "doc_key", "line_no")
-    distinct = save(lines.groupBy("line").agg(
+    distinct = save(lines.where("signature is not null").groupBy("line").agg(
         F.min(place).alias("first"), F.count("*").alias("n"), F.first("signature").alias("signature")), "distinct-lines")
     pairs = bucket_links(distinct.select(F.col("line").alias("member"), "signature"), BANDS, BAND_ROWS, BAND_ROWS, similarity - MARGIN)
     groups = connected_components(pairs)
@@ -114,23 +122,27 @@ def find_repeated_lines(documents: DataFrame, similarity: float = 0.8, min_words
     firsts = grouped.groupBy("root").agg(F.min("first").alias("keep"))
     grouped = grouped.join(firsts, "root").select("line", "keep")
     keep = distinct.where("n > 1").select("line", F.col("first").alias("keep")).join(grouped.select("line"), "line", "left_anti").union(grouped)
+    short = lines.where("signature is null").groupBy("line").agg(F.min(place).alias("keep"), F.count_distinct("doc_key").alias("n"))
+    keep = keep.union(short.where(F.col("n") >= min_documents).select("line", "keep"))
     repeated = lines.select("line", "doc_key", "line_no").join(keep, "line").where(
         "doc_key != keep.doc_key or line_no != keep.line_no")
     return repeated.groupBy("doc_key").agg(F.collect_set("line_no").alias("repeated"))
 
 
-def remove_repeated_lines(documents: DataFrame, similarity: float = 0.8, min_words: int = 5) -> DataFrame:
+def remove_repeated_lines(documents: DataFrame, similarity: float = 0.8, min_chars: int = 20, min_words: int = 5,
+                          min_documents: int = 10) -> DataFrame:
     """Take repeated lines out of the texts; adds ``removed_lines``, their numbers from 0.
 
-    Lines end at a line feed.  Lines of fewer than ``min_words`` words stay: on their own they
-    say too little to count as copies.  Null and empty texts stay as they are.  Rows that
+    Lines end at a line feed.  A line of fewer than ``min_chars`` characters and ``min_words``
+    words says little on its own: it goes only as an exact copy of a line that at least
+    ``min_documents`` documents have, and stays when it has no letter or digit.  Null and empty texts stay as they are.  Rows that
     are equal in doc_id and text count as one document and stay alike.  An input column
     ``removed_lines`` is replaced.
     """
     columns = [name for name in documents.columns if name.lower() != "removed_lines"]
     key = F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     keyed = documents.select(key.alias("doc_key"), F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    repeated = find_repeated_lines(keyed, similarity, min_words)
+    repeated = find_repeated_lines(keyed, similarity, min_chars, min_words, min_documents)
     # The one-element array lets the text be split once for all its lines.
     rest = F.transform(F.array(F.split("_text", "\n", -1)), lambda lines: F.array_join(F.transform(
         F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_removed")), lambda i: F.get(lines, i)), "\n"))

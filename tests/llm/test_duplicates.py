@@ -107,6 +107,15 @@ def test_copies_like_one_line_but_not_each_other_all_go(spark):
     assert len(alike) > 100 and [i for i in found if found[i].text] == [0]
 
 
+def test_lines_without_spaces_and_short_lines_in_many_documents_go(spark):
+    long = "これは空白のない長い行であり、二つの文書に出てきます。"
+    texts = [f"{prose(i, 12)}\nRead more\n}}" for i in range(200, 212)] + [long + "\nhome", long + "\nhome\nnews"]
+    found = by_id(line_dedup.remove_repeated_lines(documents(spark, texts)))
+    assert found[0].text == texts[0] and found[12].text == texts[12]
+    assert all(found[i].text == f"{prose(200 + i, 12)}\n}}" for i in range(1, 12))
+    assert found[13].removed_lines == [0]
+
+
 def test_repeated_lines_in_odd_texts(spark):
     texts = odd_texts()
     found = by_id(line_dedup.remove_repeated_lines(documents(spark, texts)))
