@@ -40,6 +40,10 @@ def _common_hashes() -> np.ndarray:
 
 _COMMON = _common_hashes()
 N_BINS = N_KINDS + len(_COMMON) + 1
+# Beyond this length word distances hardly shrink further.
+MAX_SCALED_WORDS = 4096
+# The least spread of a language's distances as a share of their median: a few documents may agree by chance.
+MIN_SPREAD = 0.2
 
 
 def _histograms(offsets: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -87,19 +91,48 @@ def language_references(documents: DataFrame) -> dict[str | None, list[int]]:
     return found
 
 
-def judge_quality(documents: DataFrame, max_kind_distance: float = 0.3, max_word_distance: float = 0.65,
+def _scaled(distances: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+    """Word distances made comparable: by chance alone they shrink with the root of a text's length."""
+    return distances * np.sqrt(np.minimum(n_words, MAX_SCALED_WORDS))
+
+
+def word_limits(documents: DataFrame, references: dict[str | None, list[int]], spreads: float, min_words: int) -> dict[str | None, float]:
+    """The largest usual scaled word distance of each language, from the spread of its own documents.
+
+    The spread is taken below the median, where poor documents don't widen it.
+    """
+    schema = T.StructType([T.StructField("lang", T.StringType()), T.StructField("distance", T.DoubleType())])
+
+    def compute(part: pa.RecordBatch) -> dict:
+        offsets, data = text_buffer(part.column("text"))
+        starts, ends, rows = find_words(offsets, data, NOT_SPACE)
+        own = _histograms(offsets, data, starts, ends, rows)[:, N_KINDS:]
+        langs = [lang or None for lang in part.column("lang").to_pylist()]
+        reference = np.array([references.get(lang, references[None]) for lang in langs], float)[:, N_KINDS:]
+        long = np.flatnonzero(np.diff(rows) >= min_words)
+        return {"lang": [langs[i] for i in long], "distance": _scaled(_distance(own, reference), np.diff(rows))[long]}
+
+    rows = map_texts(documents.select(F.col("lang").cast("string"), F.col("text").cast("string")), schema, compute)
+    found = rows.groupBy("lang").agg(F.percentile_approx("distance", [0.25, 0.5]).alias("q")).collect()
+    # A quarter of a normal distribution lies 0.6745 deviations below its median.
+    return {row.lang: row.q[1] + spreads * max((row.q[1] - row.q[0]) / 0.6745, MIN_SPREAD * row.q[1]) for row in found}
+
+
+def judge_quality(documents: DataFrame, max_kind_distance: float = 0.3, max_word_spreads: float = 3.0,
                   min_characters: int = 200, min_words: int = 100) -> DataFrame:
     """Add text counts, both distances to the language's reference and a verdict.
 
     Words are separated by ASCII white space.  Adds ``n_words``, ``word_chars`` (characters
     in words), ``n_symbols``, ``n_dup_lines`` (lines with a word that equal an earlier
     line), ``n_repeat_words`` (words in three-word windows that occur at least twice),
-    ``kind_distance``, ``word_distance`` and ``typical``.  A text under the minimum length for
+    ``kind_distance``, ``word_distance`` and ``typical``.  The limit for words follows from how
+    far the documents of a language usually are from its reference.  A text under the minimum length for
     a histogram isn't judged by it: too few characters or words say nothing.  A null or
     unknown language uses the reference of all documents.  A null or empty text has no
     words and counts as typical.  Input columns with these names are replaced.
     """
     references = language_references(documents)
+    limits = word_limits(documents, references, max_word_spreads, min_words)
     kept, schema = with_columns_schema(documents, [
         *(T.StructField(name, T.LongType()) for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")),
         T.StructField("kind_distance", T.DoubleType()), T.StructField("word_distance", T.DoubleType()),
@@ -120,7 +153,8 @@ def judge_quality(documents: DataFrame, max_kind_distance: float = 0.3, max_word
         kinds = _distance(own[:, :N_KINDS], reference[:, :N_KINDS])
         words = _distance(own[:, N_KINDS:], reference[:, N_KINDS:])
         odd = (np.diff(offsets) >= min_characters) & (kinds > max_kind_distance)
-        odd |= (counts["n_words"] >= min_words) & (words > max_word_distance)
+        limit = np.array([limits.get(lang or None, np.inf) for lang in langs])
+        odd |= (counts["n_words"] >= min_words) & (_scaled(words, counts["n_words"]) > limit)
         return {name: part.column(name) for name in kept} | counts | {
             "kind_distance": kinds, "word_distance": words, "typical": ~odd}
 

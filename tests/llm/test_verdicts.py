@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
@@ -33,6 +34,17 @@ def test_unusual_texts_are_told_from_prose(spark):
     assert quality.judge_quality(documents(spark, [])).count() == 0
 
 
+def test_texts_without_common_words_are_unusual(spark):
+    def text(seed, common):
+        rng = random.Random(seed)
+        others = re.sub(r"(?i)\b(and|on)\b", "ker", prose(seed, 50)).split()
+        return " ".join(rng.choice(["the", "of", "and", "to", "in"] if rng.random() < common else others) for _ in range(rng.randint(120, 400)))
+
+    texts = [text(i, 0.4) for i in range(40)] + [text(i, 0) for i in range(40, 44)]
+    found = by_id(quality.judge_quality(documents(spark, texts)))
+    assert [i for i in found if not found[i].typical] == [40, 41, 42, 43]
+
+
 def test_toxic_terms_are_learned_and_found_in_disguise(spark):
     # "blarg" and "snork" are invented terms of abuse.
     rows = [(prose(i, 60) + (" you blarg, total snork!" if i % 5 == 0 else ""), int(i % 5 == 0)) for i in range(300)] + [(None, 1), ("x", None), ("", 0)]
