@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantlake.llm import (decontamination, language_model, line_dedup, ngram_join, packing, quality,
-                           token_counts, token_files, toxicity, url_filter)
+from grantlake.llm import (decontamination, language_model, line_dedup, ngram_join, packing, piece_ids, quality,
+                           ranked_search, token_counts, token_files, toxicity, url_filter)
 from grantlake.sinks.intermediate import shared_dir
 from grantlake.sources.tables import read_table
 
@@ -96,3 +96,18 @@ def remove_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the lines that an earlier document has."""
     deduped = line_dedup.remove_repeated_lines(read_table(spark, tables_dir, "documents"))
     return deduped.select("doc_id", "removed_lines", "text")
+
+
+def rank_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best-matching documents for every benchmark item."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return ranked_search.search(documents, read_table(spark, tables_dir, "benchmark"), k=10)
+
+
+def encode_document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's piece ids and of the text that they decode to."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    encoded = piece_ids.encode_pieces(documents).select(
+        "doc_id", "piece_ids", (F.octet_length("piece_ids") / 4).cast("long").alias("n_tokens"), F.sha2("piece_ids", 256).alias("ids_sha256"))
+    decoded = piece_ids.decode_pieces(encoded)
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"))
