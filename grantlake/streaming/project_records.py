@@ -1,10 +1,11 @@
 """Current project records from search payloads that keep arriving.
 
-A stream reads the payload files it hasn't seen and appends what they say about each
-project, one partition per batch, so a batch that runs again replaces its own rows.
-The current record of a project is derived from all of that by fetch time.  Neither
-the order of arrival nor the split into batches matters, and a payload that is loaded
-twice counts once.
+A stream reads the payload files it hasn't seen and adds what they say about each project
+to a table in buckets of neighbouring project numbers.  Only the current records of the
+buckets that a batch touches are derived again, from the rows of these buckets alone; the
+projects of one day have neighbouring numbers, so a day's payloads touch few.  Neither the
+order of arrival nor the split into batches matters, and a payload that is loaded twice
+counts once.
 """
 
 from __future__ import annotations
@@ -13,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantlake.operators.dedupe import keep_first
+from grantlake.sinks import bucketed
 from grantlake.sources.payloads import explode_payloads, parsed
 
-BATCH = "_load_batch"
-SIGHTINGS = ("appl_id bigint, payload_id bigint, fetched_at timestamp, project_title string, award_amount double, "
-             f"{BATCH} bigint")
+SIGHTINGS = "appl_id bigint, payload_id bigint, fetched_at timestamp, project_title string, award_amount double"
 CURRENT = ("appl_id bigint, payload_id bigint, fetched_at timestamp, first_fetched_at timestamp, n_payloads bigint, "
-           f"project_title string, award_amount double, {BATCH} bigint")
+           "project_title string, award_amount double")
+# Project numbers in one bucket.
+BUCKET_WIDTH = 5000
 
 
 def sightings(payloads: DataFrame) -> DataFrame:
@@ -42,32 +44,31 @@ def current_records(seen: DataFrame) -> DataFrame:
                         "r.project_title", "r.award_amount"))
 
 
-def load_new_payloads(spark: SparkSession, landing: str, out_dir: str, source: str = "nih") -> DataFrame:
+def load_new_payloads(spark: SparkSession, landing: str, out_dir: str, source: str = "nih",
+                      bucket_width: int = BUCKET_WIDTH) -> DataFrame:
     """Load payload files that ``out_dir`` doesn't hold yet; return the current records.
 
-    ``out_dir`` gets the tables ``sightings``, ``quarantine`` (``payload_id`` and ``reason``
-    of bodies that can't be parsed) and ``current``, which holds a version per run that
-    loaded something, numbered by its last batch.
+    ``out_dir`` gets the tables ``sightings`` (what each payload says about each project),
+    ``current`` (one version of a bucket per batch that touched it), ``batches`` (which buckets
+    each batch touched) and ``quarantine`` (``payload_id`` and ``reason`` of bodies that can't
+    be parsed).  ``bucket_width`` must stay the same for one ``out_dir``.
     """
-    tables = {name: f"{out_dir.rstrip('/')}/{name}" for name in ("sightings", "quarantine", "current", "progress")}
-
-    def write(rows: DataFrame, table: str, batch: int) -> None:
-        (rows.withColumn(BATCH, F.lit(batch).cast("long")).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(tables[table]))
+    tables = {name: f"{out_dir.rstrip('/')}/{name}" for name in ("sightings", "quarantine", "current", "batches", "progress")}
+    bucket = F.floor(F.col("appl_id") / bucket_width).cast("long")
 
     def load(batch: DataFrame, number: int) -> None:
         payloads = batch.where(F.col("source") == source)
-        write(sightings(payloads), "sightings", number)
         broken = parsed(payloads).where("v is null").select("payload_id", F.lit("unparsable").alias("reason"))
-        write(broken, "quarantine", number)
-        seen = spark.read.schema(SIGHTINGS).parquet(tables["sightings"]).where(F.col(BATCH) <= number)
-        write(current_records(seen), "current", number)
+        bucketed.write_batch(broken.withColumn(bucketed.BUCKET, F.lit(0)), tables["quarantine"], number)
+        bucketed.write_batch(sightings(payloads).withColumn(bucketed.BUCKET, bucket), tables["sightings"], number)
+        touched = bucketed.buckets_of(spark, tables["sightings"], number)
+        seen = bucketed.read_buckets(spark, tables["sightings"], SIGHTINGS, touched, number)
+        bucketed.write_batch(current_records(seen).withColumn(bucketed.BUCKET, bucket), tables["current"], number)
+        bucketed.log_batch(spark, tables["batches"], touched, number)
 
     # A stream takes a single file only by a glob, here one that matches the path alone.
     path = landing.rstrip("/")
     landed = spark.readStream.schema(spark.read.parquet(path).schema).parquet(f"{path[:-1]}[{path[-1]}]")
     landed.writeStream.foreachBatch(load).option("checkpointLocation", tables["progress"]) \
         .trigger(availableNow=True).start().awaitTermination()
-    versions = spark.read.schema(CURRENT).parquet(tables["current"])
-    last = versions.agg(F.max(BATCH)).first()[0]
-    return versions.where(F.col(BATCH) == last).drop(BATCH)
+    return bucketed.newest(spark, tables["current"], tables["batches"], CURRENT)

@@ -81,3 +81,26 @@ def test_order_splits_and_repeats_leave_the_same_records(spark, tmp_path):
     assert parts == whole
     bad = spark.read.parquet(f"{tmp_path}/parts-out/quarantine").collect()
     assert [(r.payload_id, r.reason) for r in bad] == [(4, "unparsable")]
+
+
+def test_batches_open_only_the_buckets_they_touch(spark, tmp_path):
+    # Made-up payloads about projects in three buckets of a hundred numbers.
+    schema = "payload_id long, source string, url string, body string, fetched_at timestamp"
+
+    def land(*rows: tuple) -> dict:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{tmp_path}/landing")
+        found = load_new_payloads(spark, f"{tmp_path}/landing", f"{tmp_path}/out", bucket_width=100)
+        return {r.appl_id: (r.payload_id, r.n_payloads, r.project_title) for r in found.collect()}
+
+    assert land(_payload(1, 5, (7, "a", 1.0), (101, "b", 1.0)), _payload(2, 5, (250, "c", 1.0))) == {
+        7: (1, 1, "a"), 101: (1, 1, "b"), 250: (2, 1, "c")}
+    # A file of an untouched bucket that can't be read any more doesn't stop the next batch.
+    for file in (tmp_path / "out/sightings").glob("*/_bucket=2/*.parquet"):
+        file.write_bytes(b"damaged for the test")
+        (file.parent / f".{file.name}.crc").unlink()
+    untouched = sorted((tmp_path / "out/current").glob("*/_bucket=2/*.parquet"))
+    assert land(_payload(3, 4, (7, "older", 1.0)), _payload(4, 6, (120, "new", 1.0))) == {
+        7: (1, 2, "a"), 101: (1, 1, "b"), 120: (4, 1, "new"), 250: (2, 1, "c")}
+    assert sorted((tmp_path / "out/current").glob("*/_bucket=2/*.parquet")) == untouched
+    # Payloads without any project leave all records as they are.
+    assert len(land(_payload(5, 7))) == 4
