@@ -9,7 +9,7 @@ length) are keyword arguments with the defaults the reports use.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from grantlake.adapters import bulk_funders as bulk
 from grantlake.adapters import pages_funders as web
 from grantlake.adapters import payload_funders as api
 from grantlake.adapters import site_pages as site
-from grantlake.plans import award_history, funding_reports, lake, nih_api, nih_bulk, pages, people
+from grantlake.plans import award_history, funding_reports, lake, nih_api, nih_bulk, organisations, pages, people
 from grantlake.sinks.intermediate import shared_dir
 from grantlake.sources import payloads as pl
 from grantlake.sources.tables import read_table, table_path
@@ -198,6 +198,18 @@ def resolve_people(spark: SparkSession, base_dir: str) -> DataFrame:
     return people.resolve_people(_awards(spark, base_dir))
 
 
+# Columns with recipient names, by landed table.
+RECIPIENT_NAMES = {"awards": "recipient_org_name", "giving_rows": "recipient_org_name", "nih_rows": "org_name",
+                   "gates_rows": "grantee", "neh_rows": "institution"}
+
+
+def match_organisations(spark: SparkSession, base_dir: str,
+                        abbreviations: Mapping[str, str] = organisations.ABBREVIATIONS) -> DataFrame:
+    """Every written recipient name of all landed tables with the organisation that it stands for."""
+    names = [read_table(spark, base_dir, table).select(column) for table, column in RECIPIENT_NAMES.items()]
+    return organisations.match_organisations(names, abbreviations)
+
+
 # Bulk project files -------------------------------------------------------
 
 def clean_nih_batches(spark: SparkSession, base_dir: str, fiscal_years: tuple[int, int] | None = None) -> DataFrame:
