@@ -12,9 +12,9 @@ range ``(e.node_id, e.end_id]``.  An element's ``text`` is its visible text
 (descendant text runs, trimmed, joined by single spaces, script and style
 left out); it is left null on ``html``, ``body`` and any element with more
 than ``MAX_TEXT_DESCENDANTS`` descendants, so a page's text is not copied
-into every wrapper around it.  ``first_element`` and ``all_texts`` join the
-text runs of such an element when it is read, so no text is lost.  Everything
-after this pass is Spark expressions over the array.
+into every wrapper around it.  ``elements`` joins the text runs of such an
+element when it is read, so no text is lost.  Everything after this pass is
+Spark expressions over the array.
 
 The tree is built the way browsers tolerate sloppy markup: void tags never
 open, an end tag closes every element opened after its match, an unmatched
@@ -161,8 +161,10 @@ class _TreeBuilder(HTMLParser):
             self._pop()
 
     def handle_endtag(self, tag):
-        self._flush()
-        self._close_to(tag)
+        # An end tag with nothing to close is ignored; only those of paragraphs and line breaks become elements.
+        if self.open_tags[tag] or tag in ("p", "br"):
+            self._flush()
+            self._close_to(tag)
 
     def handle_comment(self, data):
         self._flush()
@@ -237,12 +239,16 @@ def inside(node: Column, container: Column) -> Column:
         node.getField("node_id") <= container.getField("end_id"))
 
 
-def elements(nodes: str | Column, pred) -> Column:
-    """Element nodes matching ``pred`` (a function of a node Column)."""
+def _matching(nodes: str | Column, pred) -> Column:
     n = F.col(nodes) if isinstance(nodes, str) else nodes
     return F.filter(n, lambda x: (x.getField("tag") != TEXT_TAG) & pred(x))
 
 
+def elements(nodes: str | Column, pred) -> Column:
+    """Element nodes matching ``pred`` (a function of a node Column), with their whole texts."""
+    return _filled(nodes, _matching(nodes, pred))
+
+
 def _filled(nodes: str | Column, found: Column) -> Column:
     """The elements with the text of large ones joined from their runs."""
     return F.transform(found, lambda e: e.withField(
@@ -250,7 +256,7 @@ def _filled(nodes: str | Column, found: Column) -> Column:
 
 
 def first_element(nodes: str | Column, pred) -> Column:
-    return F.get(_filled(nodes, F.slice(elements(nodes, pred), 1, 1)), 0)
+    return F.get(_filled(nodes, F.slice(_matching(nodes, pred), 1, 1)), 0)
 
 
 def first_text(nodes: str | Column, pred) -> Column:
@@ -259,7 +265,7 @@ def first_text(nodes: str | Column, pred) -> Column:
 
 
 def all_texts(nodes: str | Column, pred) -> Column:
-    return F.transform(_filled(nodes, elements(nodes, pred)), lambda x: x.getField("text"))
+    return F.transform(elements(nodes, pred), lambda x: x.getField("text"))
 
 
 def visible_text(nodes: str | Column) -> Column:

@@ -361,6 +361,11 @@ def recrawl_list(spark: SparkSession, base_dir: str,
     return pages.recrawl_list(lake.union_batches([_pages(spark, base_dir), read_table(spark, base_dir, "site_pages")]), rules)
 
 
+def find_page_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The repeated records (cards, rows, list items) of every latest landed page."""
+    return pages.find_page_records(_pages(spark, base_dir), read_table(spark, base_dir, "site_pages"))
+
+
 # Funder adapters and the lake ---------------------------------------------
 
 def _page_adapter(fn, *tables: str):

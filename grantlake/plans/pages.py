@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,9 @@ from grantlake.functions.text import strip_text
 from grantlake.functions.urls import absolute_url, url_host, url_scheme
 from grantlake.operators import html_nodes as hn
 from grantlake.operators.dedupe import keep_first
+from grantlake.operators.joins import join_dimension
+from grantlake.operators.page_blocks import with_blocks
+from grantlake.sinks.intermediate import save
 
 # What may stand before the root of an XML page: a byte-order mark, instructions, comments.
 _PROLOG = r"(?s)^\uFEFF?\s*(?:<\?.*?\?>\s*|<!--.*?-->\s*)*"
@@ -103,12 +107,26 @@ def page_links(pages: DataFrame) -> DataFrame:
                     .groupBy("from_url", "to_url").agg(F.count(F.lit(1)).alias("n")))
 
 
+_XML_ENTITIES = {"lt": "<", "gt": ">", "quot": '"', "apos": "'", "amp": "&"}
+
+
 def _xml_text(col: Column) -> Column:
-    """Decode the five predefined XML entities."""
-    out = col
-    for ent, ch in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "'"), ("&amp;", "&")):
-        out = F.replace(out, F.lit(ent), F.lit(ch))
-    return out
+    """The text of an XML element without child elements: a CDATA section as it stands, else entities decoded."""
+    cdata = r"(?s)^<!\[CDATA\[(.*)\]\]>$"
+
+    def decode(part: Column) -> Column:
+        """Text that follows an ampersand."""
+        name = F.regexp_extract(part, r"^(lt|gt|quot|apos|amp|#[0-9]{1,7}|#x[0-9A-Fa-f]{1,6});", 1)
+        code = F.when(name.startswith("#x"), F.substring(name, 3, 6)).when(name != "", F.hex(F.substring(name, 2, 7).try_cast("long")))
+        char = F.decode(F.unhex(F.lpad(code, 8, "0")), "UTF-32")
+        for entity, meant in _XML_ENTITIES.items():
+            char = F.when(name == entity, meant).otherwise(char)
+        return F.when(name == "", F.concat(F.lit("&"), part)).otherwise(F.concat(char, F.substring(part, F.length(name) + 2, F.length(part))))
+
+    parts = F.split(col, "&")
+    rest = F.transform(F.slice(parts, 2, F.greatest(F.size(parts) - 1, F.lit(0))), decode)
+    decoded = F.concat(F.get(parts, 0), F.array_join(rest, ""))
+    return strip_text(F.when(col.rlike(cdata), F.regexp_extract(col, cdata, 1)).when(col.contains("&"), decoded).otherwise(col))
 
 
 def sitemap_entries(pages: DataFrame) -> DataFrame:
@@ -178,3 +196,32 @@ def first_download_links(pages: DataFrame, ext: str = ".csv") -> DataFrame:
                            & F.lower(F.substring_index(h, "?", 1)).endswith(ext.lower())), 0)
     return parsed.select("page_id", "url", first.alias("href")).select(
         "page_id", "url", absolute_url(F.col("url"), F.col("href")).alias("link"))
+
+
+def latest_of_tables(*tables: DataFrame) -> DataFrame:
+    """The latest fetch of each url over several page tables: ``url``, ``source`` and ``html``.
+
+    Ties go to the larger page_id, then to the later table.
+    """
+    stacked = [table.select("url", "source", "html", "fetched_at", (F.col("page_id") * len(tables) + i).alias("page_id"))
+               for i, table in enumerate(tables)]
+    return latest_fetches(reduce(DataFrame.union, stacked)).select("url", "source", "html")
+
+
+def find_page_records(*tables: DataFrame) -> DataFrame:
+    """``url``, ``pos`` and ``text`` of the repeated records of every page, without rules per site.
+
+    A kind of block repeats if some page of the same source has several in one parent.  The records
+    of a page are its blocks of the repeating kind that holds most of its text, so the only card of a
+    page is found too.  Pages without such a kind have no rows.
+    """
+    latest = latest_of_tables(*tables).where(~is_empty_page(F.col("html")) & ~is_xml(F.col("html")))
+    blocks = save(with_blocks(latest), "page-blocks")
+    kinds = blocks.select("url", "source", F.explode("kinds").alias("k")).select("url", "source", "k.*")
+    repeating = kinds.where("repeats").select("source", "kind").distinct()
+    most = F.max(F.struct("chars", (-F.col("place")).alias("minus_place"), "kind"))["kind"].alias("kind")
+    chosen = join_dimension(kinds, repeating, ["source", "kind"], "left_semi").groupBy("url").agg(most)
+    records = blocks.join(chosen, "url").select(
+        "url", "runs", F.posexplode(F.filter("blocks", lambda block: block["kind"] == F.col("kind"))).alias("pos", "block"))
+    text = F.array_join(F.slice("runs", F.col("block.first") + 1, F.col("block.end") - F.col("block.first")), " ")
+    return records.select("url", "pos", text.alias("text"))
