@@ -20,9 +20,10 @@ from grantlake.adapters import bulk_funders as bulk
 from grantlake.adapters import pages_funders as web
 from grantlake.adapters import payload_funders as api
 from grantlake.adapters import site_pages as site
-from grantlake.plans import award_history, funding_reports, lake, nih_api, nih_bulk, organisations, pages, people
-from grantlake.sinks.intermediate import shared_dir
+from grantlake.plans import award_history, date_formats, funding_reports, lake, nih_api, nih_bulk, organisations, page_graph, pages, people
+from grantlake.sinks.intermediate import save, shared_dir
 from grantlake.sources import payloads as pl
+from grantlake.sources import payload_schema
 from grantlake.sources.tables import read_table, table_path
 from grantlake.streaming import project_records
 
@@ -210,6 +211,12 @@ def match_organisations(spark: SparkSession, base_dir: str,
     return organisations.match_organisations(names, abbreviations)
 
 
+def institutions_in_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Known recipient organisations that award texts and landed pages name."""
+    tables = {name: read_table(spark, base_dir, name) for name in ("grant_pages", "site_pages")}
+    return organisations.institutions_in_text(_awards(spark, base_dir), tables)
+
+
 # Bulk project files -------------------------------------------------------
 
 def clean_nih_batches(spark: SparkSession, base_dir: str, fiscal_years: tuple[int, int] | None = None) -> DataFrame:
@@ -265,6 +272,20 @@ def agency_year_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return nih_bulk.agency_year_totals(_nih_base(spark, base_dir), read_table(spark, base_dir, "agencies"))
 
 
+def date_formats_by_file(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whether day or month comes first, per bulk file and date column.  With ``out_dir``, the
+    dates read that way go to ``<out_dir>/dates``, and the files and columns that give no
+    evidence to ``<out_dir>/without_evidence``."""
+    rows = read_table(spark, base_dir, "nih_rows")
+    found = date_formats.date_formats_by_file(rows, nih_bulk.DATE_COLUMNS)
+    if out_dir:
+        base = out_dir.rstrip("/")
+        found = save(found, "date-formats")
+        date_formats.read_file_dates(rows, found, nih_bulk.DATE_COLUMNS).write.mode("overwrite").parquet(f"{base}/dates")
+        found.where("date_order is null").write.mode("overwrite").parquet(f"{base}/without_evidence")
+    return found
+
+
 def compare_source_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bulk-file and API project counts per fiscal year, matched on the year."""
     return nih_api.compare_source_counts(_nih_base(spark, base_dir), pl.nih_records(_payloads(spark, base_dir)))
@@ -293,6 +314,11 @@ def payload_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     return pl.payload_quarantine(_payloads(spark, base_dir))
 
 
+def payload_schema_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fields that appear, vanish or change type in each source's responses from month to month."""
+    return payload_schema.payload_schema_changes(_payloads(spark, base_dir))
+
+
 def nih_backfill_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per day of additions: pages, unreadable pages, declared totals and received records."""
     return pl.nih_backfill_audit(_payloads(spark, base_dir)).select(
@@ -366,6 +392,11 @@ def find_page_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return pages.find_page_records(_pages(spark, base_dir), read_table(spark, base_dir, "site_pages"))
 
 
+def link_depths(spark: SparkSession, base_dir: str, listings: str = page_graph.LISTINGS) -> DataFrame:
+    """Clicks from a listing or sitemap to each landed page, and how many pages link to it."""
+    return page_graph.link_depths(_pages(spark, base_dir), read_table(spark, base_dir, "site_pages"), listings=listings)
+
+
 # Funder adapters and the lake ---------------------------------------------
 
 def _page_adapter(fn, *tables: str):

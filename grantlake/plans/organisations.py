@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from grantlake.functions.text import matching_key
 from grantlake.operators.components import connected_components
+from grantlake.operators.name_search import find_names
 from grantlake.operators.similar_text import similar_pairs
+from grantlake.plans.pages import page_text
 from grantlake.sinks.intermediate import save
 
 ABBREVIATIONS = {"univ": "university", "inst": "institute", "coll": "college", "ctr": "center", "hosp": "hospital",
@@ -47,3 +49,17 @@ def match_organisations(names: list[DataFrame], abbreviations: Mapping[str, str]
                    .withColumn("org", F.struct("org", F.when(F.col("org").isNull(), F.col("name_key")).alias("alone"))))
     most = grouped.groupBy("org").agg(F.min(F.struct(-F.col("n_rows"), "name_key"))["name_key"].alias("org_key"))
     return grouped.join(most, "org").select("name_key", "org_key", "n_rows")
+
+
+def institutions_in_text(awards: DataFrame, pages: Mapping[str, DataFrame]) -> DataFrame:
+    """``table_name``, ``row_id``, ``organisation`` and ``n_mentions`` for every award and landed page that
+    names a known recipient.
+
+    Award titles and descriptions are searched each for itself, pages by their visible text.
+    Recipients of a single word are left out, since most such words have other meanings.
+    """
+    fields = F.explode(F.array("grant_title", "grant_description"))
+    texts = awards.select(F.lit("awards").alias("table_name"), F.col("record_id").alias("row_id"), fields.alias("text"))
+    for name, table in pages.items():
+        texts = texts.union(page_text(table).select(F.lit(name), "page_id", "text"))
+    return find_names(texts, awards.select("recipient_org_name")).withColumnRenamed("name", "organisation")

@@ -96,15 +96,18 @@ def page_links(pages: DataFrame) -> DataFrame:
     absolute http(s) urls, counted per page and target."""
     latest = latest_fetches(pages.select("page_id", "url", "html", "fetched_at")).filter(
         ~is_empty_page(F.col("html")))
-    parsed = hn.parse_pages(latest)
-    anchors = parsed.select(
+    return (anchor_targets(latest).filter(url_scheme("to_url").isin("http", "https"))
+            .groupBy("from_url", "to_url").agg(F.count(F.lit(1)).alias("n")))
+
+
+def anchor_targets(pages: DataFrame) -> DataFrame:
+    """(from_url, to_url) of every anchor that leads somewhere, made absolute."""
+    anchors = hn.parse_pages(pages).select(
         F.col("url").alias("from_url"),
         F.explode(hn.elements("nodes", lambda x: hn.is_tag(x, "a"))).alias("a"))
     hrefs = anchors.select("from_url", F.col("a.attrs").getItem("href").alias("href")).filter(
         F.col("href").isNotNull() & (F.trim(F.col("href")) != ""))
-    resolved = hrefs.select("from_url", absolute_url("from_url", "href").alias("to_url"))
-    return (resolved.filter(url_scheme("to_url").isin("http", "https"))
-                    .groupBy("from_url", "to_url").agg(F.count(F.lit(1)).alias("n")))
+    return hrefs.select("from_url", absolute_url("from_url", "href").alias("to_url"))
 
 
 _XML_ENTITIES = {"lt": "<", "gt": ">", "quot": '"', "apos": "'", "amp": "&"}
@@ -129,6 +132,18 @@ def _xml_text(col: Column) -> Column:
     return strip_text(F.when(col.rlike(cdata), F.regexp_extract(col, cdata, 1)).when(col.contains("&"), decoded).otherwise(col))
 
 
+def sitemap_pages(pages: DataFrame) -> DataFrame:
+    """The pages that are XML url sets."""
+    return pages.where(F.col("html").rlike(_PROLOG + r"<urlset\b"))
+
+
+def sitemap_locations(pages: DataFrame) -> DataFrame:
+    """(from_url, to_url) of every location in the sitemaps among the latest pages."""
+    entries = sitemap_pages(pages).select(F.col("url").alias("from_url"), F.explode(
+        F.regexp_extract_all("html", F.lit(r"(?s)<loc>(.*?)</loc>"), F.lit(1))).alias("loc"))
+    return entries.select("from_url", _xml_text(strip_text("loc")).alias("to_url"))
+
+
 def sitemap_entries(pages: DataFrame) -> DataFrame:
     """(sitemap_url, loc, lastmod) of every url entry in latest sitemap pages.
 
