@@ -18,13 +18,13 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from grantlake.llm.links import bounded, bucket_links, unite
-from grantlake.llm.text_arrays import LETTER_OR_DIGIT, find_words, hash_spans, map_texts, mix, text_buffer
+from grantlake.llm.text_arrays import LETTER_OR_DIGIT, find_words, hash_spans, map_texts, mix, slices, text_buffer
 from grantlake.operators.components import PAIRS, connected_components
 from grantlake.sinks.intermediate import save
 
 TREES, DEPTH = 16, 8
-# Documents compared with each other in one step.
-BLOCK = 128
+# Texts of one block, and their size in bytes unless one alone is longer; two blocks are compared in one step.
+BLOCK, BLOCK_BYTES = 128, 1 << 21
 # Estimates from 128 values of 8 bits stray from the similarity by 0.15 once in ten thousand.
 MARGIN = 0.17
 
@@ -90,10 +90,11 @@ def compare_blocks(members: DataFrame, shingles: Callable[[pa.Array], tuple[np.n
     """Exact comparison inside groups: links per text (b null), and pairs that connect the linked texts.
 
     ``shingles`` gives the hashes of all texts of a column and where each text's start.  A
-    group is cut into blocks of about ``BLOCK`` texts and every two blocks meet in one
-    task, so no task holds a whole large group and no row per pair is made.
+    group is cut into blocks of about ``BLOCK`` texts, fewer if they are long, and every two
+    blocks meet in one task, so no task holds a whole large group and no row per pair is made.
     """
-    sizes = members.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    blocks = F.greatest(F.ceil(F.count("*") / BLOCK), F.ceil(F.sum(F.octet_length("text")) / BLOCK_BYTES), F.lit(1))
+    sizes = members.groupBy("root").agg(blocks.cast("int").alias("blocks"))
     placed = members.join(sizes, "root").withColumn("own", F.pmod(F.xxhash64("words"), F.col("blocks")).cast("int"))
     placed = placed.select("root", "words", "text", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     placed = placed.select("root", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "words", "text")
@@ -104,7 +105,7 @@ def compare_blocks(members: DataFrame, shingles: Callable[[pa.Array], tuple[np.n
         held: list[tuple] = []
         found: list[tuple] = []
         key = None
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, "text")):
             for root, i, j, own, words, text in zip(*(batch.column(c).to_pylist() for c in ("root", "i", "j", "own", "words", "text"))):
                 if (root, i, j) != key:
                     if len(held) > 1:
@@ -129,7 +130,7 @@ def _links(held: list[tuple], across: bool, shingles: Callable, similarity: floa
     codes, owner = cells // len(held), cells % len(held)
     sizes = np.bincount(owner, minlength=len(held))
     shared = np.zeros((len(held), len(held)), np.float32)
-    width = min(max(1, (1 << 22) // len(held)), int(codes[-1]) + 1)
+    width = min(max(1, (1 << 19) // len(held)), int(codes[-1]) + 1)
     for start in range(0, int(codes[-1]) + 1, width):
         a, b = np.searchsorted(codes, [start, start + width])
         table = np.zeros((len(held), width), np.float32)

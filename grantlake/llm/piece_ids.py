@@ -13,14 +13,13 @@ import heapq
 import os
 import re
 from array import array
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from grantlake.llm.text_arrays import map_texts, with_columns_schema
+from grantlake.llm.text_arrays import kept_in_worker, map_texts, with_columns_schema
 
 WORD_START = "▁"
 # Runs that a worker keeps the ids of, and their greatest length: about 150 MB.
@@ -125,9 +124,9 @@ class PieceEncoder(dict):
         return [run[i:end] for i, end in enumerate(ends) if end]
 
 
-@lru_cache(maxsize=1)
+@kept_in_worker
 def worker_encoder(path: str) -> PieceEncoder:
-    """The encoder of this Python worker, which Spark uses for many tasks."""
+    """The encoder of this Python worker."""
     return PieceEncoder(path)
 
 

@@ -8,6 +8,7 @@ on its bytes alone: it is the same in every task and every run.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -109,6 +110,19 @@ def slices(batch: pa.RecordBatch, text: str, limit: int = SLICE_BYTES) -> Iterat
         at = to
 
 
+_kept: list = []
+
+
+def kept_in_worker(make: Callable) -> Callable:
+    """Call ``make`` once per Python worker, which Spark uses for many tasks, and keep what it returns.
+
+    A task of ``map_texts`` that starts nothing frees it, so that it doesn't take memory from other steps.
+    """
+    cached = lru_cache(maxsize=1)(make)
+    _kept.append(cached)
+    return cached
+
+
 def map_texts(frame: DataFrame, schema: T.StructType, compute: Callable[[pa.RecordBatch], dict], text: str = "text",
               start: Callable[[], object] | None = None) -> DataFrame:
     """Apply ``compute`` to slices of rows; it returns the columns of ``schema`` by name.
@@ -120,6 +134,8 @@ def map_texts(frame: DataFrame, schema: T.StructType, compute: Callable[[pa.Reco
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         state = (start(),) if start else ()
+        for cached in () if start else _kept:
+            cached.cache_clear()
         for batch in batches:
             for part in slices(batch, text):
                 columns = compute(part, *state)

@@ -10,7 +10,8 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from functools import lru_cache
+
+from grantlake.llm.text_arrays import kept_in_worker
 
 # Words that a worker keeps, new ones and those of the list before: about 140 MB.
 MAX_CACHED_WORDS = 800_000
@@ -66,7 +67,7 @@ class WordIds(dict):
         return list(map(self.__getitem__, text.split()))
 
 
-@lru_cache(maxsize=1)
+@kept_in_worker
 def worker_words(path: str) -> WordIds:
-    """The word list of this Python worker, which Spark uses for many tasks."""
+    """The word list of this Python worker."""
     return WordIds(path)
