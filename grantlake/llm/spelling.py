@@ -30,9 +30,11 @@ PARTS = 8
 
 def text_words(documents: DataFrame, text: str = "text") -> DataFrame:
     """One row per word of each text: ``doc_id`` and ``word``, a run of Latin letters with A-Z lower-cased."""
-    runs = F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
-    return documents.select("doc_id", F.explode(runs).alias("word")).withColumn(
-        "word", F.translate("word", string.ascii_uppercase, string.ascii_lowercase))
+    runs = documents.select("doc_id", F.explode(F.regexp_extract_all(text, F.lit(WORD), F.lit(0))).alias("word"))
+    # For words of ASCII letters alone, the quicker function means the same.
+    ascii_only = F.octet_length("word") == F.char_length("word")
+    return runs.withColumn("word", F.when(ascii_only, F.lower("word")).otherwise(
+        F.translate("word", string.ascii_uppercase, string.ascii_lowercase)))
 
 
 def group_spellings(words: DataFrame, least_length: int = 6, least_count: int = 5, dominance: int = 5) -> DataFrame:
