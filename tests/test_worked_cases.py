@@ -164,3 +164,28 @@ def test_ranks_are_dense_and_ordered_on_skewed_input(spark):
     by_rank = sorted(ranked, key=lambda r: r["rank"])
     keys = [(-r["k"], r["id"]) for r in by_rank]
     assert keys == sorted(keys)
+
+
+def test_deep_pages_come_from_a_narrow_stretch(spark, monkeypatch):
+    import datetime as dt
+    import random
+
+    from grantlake.operators import ordering
+    from grantlake.plans.award_reports import page_awards
+
+    rng = random.Random(6)
+    # Made-up rows with nulls, NaN and many ties in every key but the last.
+    rows = [(i, rng.choice([None, "a", "b", "c"]), rng.choice([None, float("nan"), 1.0, 2.0, rng.random()]),
+             rng.choice([None, dt.datetime(2025, 1, 1, rng.randrange(24))])) for i in range(6000)]
+    frame = spark.createDataFrame(rows, "record_id long, grant_id string, award_amount double, _crawled_at timestamp").repartition(5)
+    monkeypatch.setattr(ordering, "SAMPLE_ROWS", 400)
+    for column in ("award_amount", "_crawled_at", "grant_id"):
+        for descending in (True, False):
+            monkeypatch.setattr(ordering, "MAX_TOP_K", 100_000)
+            whole = [tuple(r) for r in page_awards(frame, column, descending, 0, 6000).orderBy("pos").collect()]
+            monkeypatch.setattr(ordering, "MAX_TOP_K", 200)
+            for offset in (190, 3100, 5990, 7000):
+                found = [tuple(r) for r in page_awards(frame, column, descending, offset, 20).orderBy("pos").collect()]
+                assert found == whole[offset:offset + 20]
+    narrowed, before = ordering.narrow(frame, [("_crawled_at", True), ("grant_id", False), ("record_id", False)], 3000, 20)
+    assert narrowed.count() <= 200 and before <= 3000
