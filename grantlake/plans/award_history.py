@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,3 +51,30 @@ def award_revisions(awards: DataFrame) -> DataFrame:
                          F.explode(changes).alias("c"))
                  .select("record_id", "c.field", "grant_id", "previous_record_id", "changed_at",
                          "c.old_text", "c.new_text", "c.old_number", "c.new_number"))
+
+
+def release_changes(awards: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """``grant_id``, ``change``, ``record_id``, ``previous_record_id`` and ``changed_fields`` of every grant
+    that was added or updated between two releases.
+
+    A release holds the last landing of each grant before its date, at midnight UTC.  A grant that
+    landed again unchanged, or changed and back again, isn't listed.
+    """
+    landing = F.struct("_crawled_at", "record_id")
+
+    def last_before(day: dt.date) -> Column:
+        return F.max(F.when(F.to_date(F.to_utc_timestamp("_crawled_at", F.current_timezone())) < F.lit(day), landing))["record_id"]
+
+    # Only ids are grouped, so the wide rows move once, and only for grants with a new landing.
+    versions = awards.where("grant_id is not null").groupBy("grant_id").agg(
+        last_before(end).alias("record_id"), last_before(start).alias("previous_record_id"))
+    versions = versions.where("record_id is not null and not record_id <=> previous_record_id")
+    fields = sorted(set(awards.columns) - {"record_id", "grant_id", "_crawled_at"})
+    later = awards.select("record_id", F.struct(*fields).alias("new"))
+    earlier = awards.select(F.col("record_id").alias("previous_record_id"), F.struct(*fields).alias("old"))
+    compared = versions.join(later, "record_id").join(earlier, "previous_record_id", "left")
+    differing = F.array_compact(F.array(*[F.when(~F.equal_null(f"old.{name}", f"new.{name}"), F.lit(name)) for name in fields]))
+    added = F.col("previous_record_id").isNull()
+    return compared.select(
+        "grant_id", F.when(added, "added").otherwise("updated").alias("change"), "record_id", "previous_record_id",
+        F.when(~added, differing).alias("changed_fields")).where("change = 'added' or size(changed_fields) > 0")

@@ -9,7 +9,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantlake.functions.text import matching_key, normalise_key
@@ -83,3 +83,41 @@ def topic_funding(awards: DataFrame, rates: DataFrame, terms: Sequence[str]) ->
             .select("funder_org_name", "usd", text.alias("text"))
             .select("funder_org_name", "usd", F.explode(found).alias("term"))
             .groupBy("term", "funder_org_name").agg(F.count("*").alias("n_awards"), F.sum("usd").alias("total_usd")))
+
+
+def funding_gaps(awards: DataFrame) -> DataFrame:
+    """Spells in which a recipient was funded every day: ``recipient_key``, ``spell_start``, ``spell_end``,
+    ``n_awards``, ``n_funders`` and ``gap_days``, the days until its next spell.
+
+    Awards without both dates, or that end before they start, are left out.  A recipient's awards are
+    first combined per start day and funder, so the rows that are put in order are bounded by the
+    calendar, however many awards it has.
+    """
+    current = current_awards(awards.select("record_id", "grant_id", "_crawled_at", "recipient_org_name", "funder_org_name", "grant_start_date", "grant_end_date"))
+    keys = ["recipient_org_name", "funder_org_name", "grant_start_date"]
+    combined = (current.where("grant_start_date <= grant_end_date").groupBy(*keys).agg(F.max("grant_end_date").alias("end"), F.count("*").alias("n"))
+                .withColumn("recipient_key", matching_key("recipient_org_name")).where("recipient_key is not null")
+                .groupBy("recipient_key", "funder_org_name", F.col("grant_start_date").alias("start")).agg(F.max("end").alias("end"), F.sum("n").alias("n")))
+    in_time = Window.partitionBy("recipient_key").orderBy("start", "end", "funder_org_name")
+    covered = F.max("end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    combined = combined.withColumn("opens", F.coalesce((F.col("start") > F.date_add(covered, 1)).cast("int"), F.lit(1)))
+    combined = combined.withColumn("spell", F.sum("opens").over(in_time))
+    spells = combined.groupBy("recipient_key", "spell").agg(
+        F.min("start").alias("spell_start"), F.max("end").alias("spell_end"), F.sum("n").alias("n_awards"), F.count_distinct("funder_org_name").alias("n_funders"))
+    following = F.lead("spell_start").over(Window.partitionBy("recipient_key").orderBy("spell"))
+    return spells.withColumn("gap_days", F.datediff(following, "spell_end") - 1).drop("spell")
+
+
+def funding_by_place(awards: DataFrame, rates: DataFrame) -> DataFrame:
+    """``place``, ``level``, ``n_awards`` and ``total_usd`` per country, region and town of the recipients.
+
+    Locations run from the smallest place to the largest, with commas between; an award counts for
+    each of them, so places with the same name in different regions stay apart.
+    """
+    per_location = (_current_usd(awards, rates, "recipient_org_location").groupBy("recipient_org_location")
+                    .agg(F.count("*").alias("n"), F.sum("usd").alias("usd")).withColumn("location", matching_key("recipient_org_location")))
+    parts = F.filter(F.transform(F.split("location", ","), lambda part: F.trim(part)), lambda part: part != "")
+    placed = per_location.select("n", "usd", parts.alias("parts")).where(F.size("parts") > 0)
+    placed = placed.select("n", "usd", "parts", F.explode(F.sequence(F.lit(1), F.size("parts"))).alias("level"))
+    place = F.array_join(F.slice("parts", -F.col("level"), F.col("level")), ", ")
+    return placed.groupBy(place.alias("place"), "level").agg(F.sum("n").alias("n_awards"), F.sum("usd").alias("total_usd"))

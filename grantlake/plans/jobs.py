@@ -194,6 +194,28 @@ def award_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
     return award_history.award_revisions(_awards(spark, base_dir))
 
 
+def release_changes(spark: SparkSession, base_dir: str, start_date: dt.date = dt.date(2025, 1, 1),
+                    end_date: dt.date = dt.date(2026, 1, 1), out_dir: str | None = None) -> DataFrame:
+    """Grants added or updated between two releases.  With ``out_dir``, the later version of
+    each is written there in full, to bring copies of the data up to date."""
+    awards = _awards(spark, base_dir)
+    changes = award_history.release_changes(awards, start_date, end_date)
+    if out_dir:
+        changes = save(changes, "release-changes")
+        awards.join(changes.select("record_id"), "record_id", "left_semi").write.mode("overwrite").parquet(out_dir)
+    return changes
+
+
+def funding_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Unbroken spells of funding per recipient, and the gaps between them."""
+    return funding_reports.funding_gaps(_awards(spark, base_dir))
+
+
+def funding_by_place(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Awards and US dollars per country, region and town of the recipients."""
+    return funding_reports.funding_by_place(_awards(spark, base_dir), _rates(spark, base_dir))
+
+
 def resolve_people(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each named participant with the first participant that is the same person."""
     return people.resolve_people(_awards(spark, base_dir))
