@@ -239,14 +239,15 @@ def inside(node: Column, container: Column) -> Column:
         node.getField("node_id") <= container.getField("end_id"))
 
 
-def _matching(nodes: str | Column, pred) -> Column:
+def tags(nodes: str | Column, pred) -> Column:
+    """Like ``elements``, for reading tags and attributes alone: large elements have no text."""
     n = F.col(nodes) if isinstance(nodes, str) else nodes
     return F.filter(n, lambda x: (x.getField("tag") != TEXT_TAG) & pred(x))
 
 
 def elements(nodes: str | Column, pred) -> Column:
     """Element nodes matching ``pred`` (a function of a node Column), with their whole texts."""
-    return _filled(nodes, _matching(nodes, pred))
+    return _filled(nodes, tags(nodes, pred))
 
 
 def _filled(nodes: str | Column, found: Column) -> Column:
@@ -256,7 +257,7 @@ def _filled(nodes: str | Column, found: Column) -> Column:
 
 
 def first_element(nodes: str | Column, pred) -> Column:
-    return F.get(_filled(nodes, F.slice(_matching(nodes, pred), 1, 1)), 0)
+    return F.get(_filled(nodes, F.slice(tags(nodes, pred), 1, 1)), 0)
 
 
 def first_text(nodes: str | Column, pred) -> Column:

@@ -104,7 +104,7 @@ def anchor_targets(pages: DataFrame) -> DataFrame:
     """(from_url, to_url) of every anchor that leads somewhere, made absolute."""
     anchors = hn.parse_pages(pages).select(
         F.col("url").alias("from_url"),
-        F.explode(hn.elements("nodes", lambda x: hn.is_tag(x, "a"))).alias("a"))
+        F.explode(hn.tags("nodes", lambda x: hn.is_tag(x, "a"))).alias("a"))
     hrefs = anchors.select("from_url", F.col("a.attrs").getItem("href").alias("href")).filter(
         F.col("href").isNotNull() & (F.trim(F.col("href")) != ""))
     return hrefs.select("from_url", absolute_url("from_url", "href").alias("to_url"))
@@ -205,7 +205,7 @@ def first_download_links(pages: DataFrame, ext: str = ".csv") -> DataFrame:
     absolute against the page url; null when the page has none (a page that
     should offer an export but does not is then easy to list)."""
     parsed = html_pages(pages.select("page_id", "url", "html", "fetched_at"))
-    hrefs = F.transform(hn.elements("nodes", lambda x: hn.is_tag(x, "a")),
+    hrefs = F.transform(hn.tags("nodes", lambda x: hn.is_tag(x, "a")),
                         lambda a: a.getField("attrs").getItem("href"))
     first = F.get(F.filter(hrefs, lambda h: h.isNotNull()
                            & F.lower(F.substring_index(h, "?", 1)).endswith(ext.lower())), 0)
