@@ -193,5 +193,6 @@ def keep_one_per_cluster(documents: DataFrame, n: int = 5, similarity: float = 0
     joined = join_similar(documents, n, similarity)
     keep = joined.groupBy("cluster_key").agg(F.min(F.struct("doc_id", "doc_key")).alias("keep")).select("keep.doc_key")
     key = F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    kept = documents.withColumn("_key", key).join(keep.withColumnRenamed("doc_key", "_key"), "_key", "left_semi")
-    return kept.dropDuplicates(["_key"]).drop("_key").select(*documents.columns)
+    # The rows travel as one column, so none of theirs can clash with the key.
+    rows = documents.select(F.struct(*documents.columns).alias("row"), key.alias("doc_key")).join(keep, "doc_key", "left_semi")
+    return rows.dropDuplicates(["doc_key"]).select("row.*")

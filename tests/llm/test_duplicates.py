@@ -73,6 +73,9 @@ def test_repeated_rows_and_empty_tables(spark):
     twice = documents(spark, [prose(1, 50), prose(1, 50), None, None, ""], ids=[1, 1, 2, 2, None])
     assert ngram_join.join_similar(twice).count() >= 5
     assert ngram_join.keep_one_per_cluster(twice).count() == 3
+    clashing = twice.withColumnsRenamed({"lang": "_key", "source": "doc_key", "n_chars": "row"})
+    kept = ngram_join.keep_one_per_cluster(clashing)
+    assert kept.columns == clashing.columns and {row.doc_key for row in kept.collect()} == {"s"} and kept.count() == 3
     empty = documents(spark, [])
     assert ngram_join.join_similar(empty).count() == 0
     assert line_dedup.remove_repeated_lines(empty).count() == 0
