@@ -20,7 +20,7 @@ from grantlake.adapters import bulk_funders as bulk
 from grantlake.adapters import pages_funders as web
 from grantlake.adapters import payload_funders as api
 from grantlake.adapters import site_pages as site
-from grantlake.plans import award_history, date_formats, funding_reports, lake, nih_api, nih_bulk, organisations, page_graph, pages, people
+from grantlake.plans import award_history, award_search, column_rules, date_formats, funding_reports, lake, nih_api, nih_bulk, organisations, page_graph, pages, people
 from grantlake.sinks.intermediate import save, shared_dir
 from grantlake.sources import payloads as pl
 from grantlake.sources import payload_schema
@@ -206,6 +206,20 @@ def release_changes(spark: SparkSession, base_dir: str, start_date: dt.date = dt
     return changes
 
 
+def find_column_rules(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Which award columns determine others, with few exceptions.  With ``out_dir``, the record_id
+    of each award that breaks a rule is written there, to be checked for errors."""
+    awards = _awards(spark, base_dir)
+    columns = [c for c in awards.columns if c not in ("record_id", "named_participants")]
+    return column_rules.find_column_rules(awards, "record_id", columns, out_dir=out_dir)
+
+
+def search_awards(spark: SparkSession, base_dir: str,
+                  queries: Sequence[str] = ("research data archive", "community training network"), k: int = 50) -> DataFrame:
+    """The ``k`` current awards that match each query's words best."""
+    return award_search.search_awards(_awards(spark, base_dir), queries, k)
+
+
 def funding_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     """Unbroken spells of funding per recipient, and the gaps between them."""
     return funding_reports.funding_gaps(_awards(spark, base_dir))
