@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantlake.operators import currency, validate
+from grantlake.operators.periods import filter_period
 from grantlake.plans import award_reports as ar
 from grantlake.adapters import bulk_funders as bulk
 from grantlake.adapters import pages_funders as web
@@ -49,10 +50,15 @@ def _payloads(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # Awards table -------------------------------------------------------------
 
-def award_totals_by_program_year(spark: SparkSession, base_dir: str) -> DataFrame:
+def award_totals_by_program_year(spark: SparkSession, base_dir: str, start: dt.date | None = None,
+                                 end: dt.date | None = None) -> DataFrame:
     """Awards breaking no required-field or currency rule, counted and summed
-    in US dollars (cents) per funder program and grant year."""
-    return ar.award_totals_by_program_year(_awards(spark, base_dir))
+    in US dollars (cents) per funder program and grant year.  With ``start`` or
+    ``end``, only awards that begin from ``start`` on and before ``end``."""
+    awards = _awards(spark, base_dir)
+    if start is not None or end is not None:
+        awards = filter_period(awards, "grant_start_date", start, end)
+    return ar.award_totals_by_program_year(awards)
 
 
 def validate_required_fields(spark: SparkSession, base_dir: str,

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantlake.schema import AWARD_COLUMNS
+from grantlake.sinks.whole_folder import write_whole
 
 DEFAULT_MAX_BYTES = 80_000_000
 DEFAULT_BUCKETS = 1024
@@ -94,11 +95,12 @@ def written_summary(spark, out_dir: str, key: str = "source") -> DataFrame:
 
 
 def write_shards(planned: DataFrame, out_dir: str, key: str = "source") -> None:
-    """Write one folder per key value with one text file per shard."""
-    (planned.repartition(key, "shard")
-            .sortWithinPartitions(key, "shard")
-            .select(key, "shard", "line")
-            .write.mode("overwrite").partitionBy(key, "shard").text(out_dir))
+    """Write one folder per key value with one text file per shard: all of them, or none.
+
+    Shards of an earlier run stay readable until the new ones are complete (see ``write_whole``).
+    """
+    shards = planned.repartition(key, "shard").sortWithinPartitions(key, "shard").select(key, "shard", "line")
+    write_whole(planned.sparkSession, out_dir, lambda folder: shards.write.partitionBy(key, "shard").text(folder))
 
 
 def write_awards(awards: DataFrame, path: str, fmt: str = "jsonl", max_bytes: int = DEFAULT_MAX_BYTES) -> None:

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from grantlake.operators.periods import decades, filter_period, fiscal_year_range
-from grantlake.plans import pages
+from grantlake.plans import jobs, pages
 from grantlake.sources import payloads as pl
 
 
@@ -22,6 +22,14 @@ def test_period_bounds_are_half_open(spark):
     assert decades(1965, 1990) == [1960, 1970, 1980, 1990]
 
 
+def test_totals_of_a_period(spark, sf_tiny):
+    years = [(dt.date(y, 1, 1), dt.date(y + 1, 1, 1)) for y in (2015, 2016)]
+    both = jobs.award_totals_by_program_year(spark, sf_tiny, years[0][0], years[1][1])
+    each = [jobs.award_totals_by_program_year(spark, sf_tiny, *year) for year in years]
+    n = [sum(r["n_awards"] for r in found.collect()) for found in (both, *each)]
+    assert n[0] == n[1] + n[2] > 0
+
+
 def test_flatten_records_by_level(spark, sf_small):
     recs = pl.explode_payloads(spark.read.parquet(f"{sf_small}/payloads.parquet").filter("source = 'nih'"))
     schema = "struct<appl_id:bigint, organization:struct<org_name:string, geo:struct<lat:double>>, " \

@@ -6,6 +6,7 @@ import json
 import os
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from grantlake.operators import validate
@@ -134,3 +135,30 @@ def test_json_array_export_round_trip(spark, sf_small, tmp_path):
     assert back.count() + too_long == awards.count()
     assert spark.read.text(f"{out}/shard=*").count() > 1
     assert set(back.columns) <= set(awards.columns)
+
+
+def test_a_failed_run_leaves_the_earlier_shards(spark, tmp_path):
+    (tmp_path / "pub").mkdir()
+    out = str(tmp_path / "pub" / "awards")
+    lines = spark.createDataFrame([("a", 0, "one"), ("a", 1, "two"), ("b", 0, "three")], "source string, shard int, line string")
+
+    def written():
+        return sorted(r["value"] for r in spark.read.text(out).collect())
+
+    failing = lines.withColumn("line", F.when(F.col("source") == "b", F.raise_error(F.lit("made up for the test"))).otherwise("new"))
+    with pytest.raises(Exception, match="made up for the test"):
+        jsonl.write_shards(failing, out)
+    assert os.listdir(tmp_path / "pub") == []
+
+    jsonl.write_shards(lines, out)
+    assert written() == ["one", "three", "two"]
+    with pytest.raises(Exception, match="made up for the test"):
+        jsonl.write_shards(failing, out)
+    assert written() == ["one", "three", "two"]
+    assert os.listdir(tmp_path / "pub") == ["awards"]
+
+    jsonl.write_shards(lines.where("source = 'a'"), out)
+    assert written() == ["one", "two"]
+    # The shards that were replaced are kept beside the new ones, out of readers' sight.
+    kept = [name for name in os.listdir(tmp_path / "pub") if name != "awards"]
+    assert len(kept) == 1 and kept[0].startswith("_awards-")
