@@ -86,6 +86,13 @@ def test_templates_follow_the_rules_of_their_kind(spark):
     assert url_filter.filter_urls(spark.createDataFrame([], "page_id long, url string"), RULES).count() == 0
 
 
+def test_a_few_blocked_urls_leave_other_branches_alone(spark):
+    urls = [f"http://small.com/{part}/{i}" for part in ("ads", "news", "shop") for i in range(3)] + ["http://small.com//ads/7"]
+    rows = url_filter.filter_urls(spark.createDataFrame([*enumerate(urls)], "page_id long, url string"), RULES).collect()
+    assert sorted(r.page_id for r in rows if r.verdict == "block") == [0, 1, 2]
+    assert {r.template for r in rows if "/ads/" in r.path} == {"/ads/*0"} and {r.template for r in rows if "/ads/" not in r.path} == {"/*/*0"}
+
+
 def test_url_filter_runs_without_python(spark):
     plan = url_filter.filter_urls(spark.createDataFrame([(1, "http://a.b/c")], "page_id long, url string"), RULES)._jdf.queryExecution().toString()
     assert not re.search("Python|Arrow|Pandas|CartesianProduct", plan)
