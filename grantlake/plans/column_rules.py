@@ -8,6 +8,7 @@ one already determines the column, and where counts of the smaller sets leave it
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from itertools import combinations
 from typing import NamedTuple
@@ -18,6 +19,10 @@ from pyspark.sql import functions as F
 from grantlake.sinks.intermediate import save
 
 RULE_SCHEMA = "determinants string, dependent string, n_rows bigint, n_broken bigint"
+# Rules are tried on one row in so many, and on one group of equal determinants in so many.
+PARTS = (16, 4)
+# Rules counted at once over all rows, so that what a task gathers and sends stays in bounds.
+RULES_AT_ONCE = 16
 
 
 class Rule(NamedTuple):
@@ -30,7 +35,6 @@ class Rule(NamedTuple):
 class Counts(NamedTuple):
     n_rows: int     # rows without nulls that share their determinants' values with another such row
     n_broken: int   # the fewest of them to leave out so that the rule has no exception
-    n_alike: int    # rows that share the values of all the rule's columns with another row
 
 
 def hashed_cells(rows: DataFrame, row_id: str, columns: Sequence[str]) -> DataFrame:
@@ -49,36 +53,56 @@ def hashed_cells(rows: DataFrame, row_id: str, columns: Sequence[str]) -> DataFr
     return rows.select(row_id, F.array(F.lit(0).cast("bigint"), *[cell(c) for c in columns]).alias("cells"))
 
 
-def _rule_rows(cells: DataFrame, rules: Sequence[Rule], *keep: str) -> DataFrame:
-    """Each row once per rule in which it has no null: ``rule``, ``group`` (its determinants) and ``value``."""
-    listed = F.from_json(F.lit(json.dumps([[i, *rule] for i, rule in enumerate(rules)])), "array<array<int>>")
-    at = [F.get("cells", F.col("r")[i]) for i in (1, 2, 3)]
-    rows = cells.select(*keep, "cells", F.explode(listed).alias("r")).select(
-        *keep, F.col("r")[0].alias("rule"), *[c.alias(name) for c, name in zip(at, ("first", "second", "value"))])
-    return (rows.where("first is not null and second is not null and value is not null")
-                .select(*keep, "rule", F.xxhash64("first", "second").alias("group"), "value"))
+def _rule_rows(cells: DataFrame, rules: Sequence[Rule], *keep: str, part: int = 1) -> DataFrame:
+    """Each row once per rule in which it has no null: ``rule``, ``group`` (its determinants) and ``value``.
 
-
-def _count(cells: DataFrame, rules: Sequence[Rule]) -> dict[Rule, Counts]:
+    With ``part``, only one group in so many and, of the others, one row in so many.
+    """
+    dependents = defaultdict(list)
+    for i, rule in enumerate(rules):
+        dependents[rule.first, rule.second].append([i, rule.dependent])
+    listed = F.from_json(F.lit(json.dumps([{"x": x, "y": y, "of": of} for (x, y), of in dependents.items()])),
+                         "array<struct<x: int, y: int, of: array<array<int>>>>")
+    rows = cells.select(*keep, "cells", F.xxhash64("cells").alias("row"), F.explode(listed).alias("r")).select(
+        *keep, "cells", "row", "r.of", F.get("cells", F.col("r.x")).alias("first"), F.get("cells", F.col("r.y")).alias("second"))
+    groups = rows.where("first is not null and second is not null").withColumn("group", F.xxhash64("first", "second"))
+    if part > 1:
+        groups = groups.where((F.pmod("group", F.lit(part)) == 0) | (F.pmod("row", F.lit(part)) == 0))
+    return (groups.select(*keep, "cells", "group", F.explode("of").alias("d"))
+                  .select(*keep, F.col("d")[0].alias("rule"), "group", F.get("cells", F.col("d")[1]).alias("value"))
+                  .where("value is not null"))
+
+
+def _count(cells: DataFrame, rules: Sequence[Rule], part: int = 1) -> dict[Rule, Counts]:
     """Counts of each rule; the result has one row per rule, however many rows there are."""
     if not rules:
         return {}
-    alike = _rule_rows(cells, rules).groupBy("rule", "group", "value").agg(F.count("*").alias("n"))
-    groups = alike.groupBy("rule", "group").agg(
-        F.sum("n").alias("n"), F.max("n").alias("usual"), F.sum(F.when(F.col("n") > 1, F.col("n")).otherwise(0)).alias("alike"))
-    found = groups.where("n > 1").groupBy("rule").agg(F.sum("n"), F.sum(F.col("n") - F.col("usual")), F.sum("alike")).collect()
-    return {rule: Counts(0, 0, 0) for rule in rules} | {rules[number]: Counts(*counts) for number, *counts in found}
+    if len(rules) > RULES_AT_ONCE * part:
+        return _count(cells, rules[:RULES_AT_ONCE * part], part) | _count(cells, rules[RULES_AT_ONCE * part:], part)
+    alike = _rule_rows(cells, rules, part=part).groupBy("rule", "group", "value").agg(F.count("*").alias("n"))
+    groups = alike.groupBy("rule", "group").agg(F.sum("n").alias("n"), F.max("n").alias("usual"))
+    found = groups.where("n > 1").groupBy("rule").agg(F.sum("n"), F.sum(F.col("n") - F.col("usual"))).collect()
+    return {rule: Counts(0, 0) for rule in rules} | {rules[number]: Counts(*counts) for number, *counts in found}
+
+
+def _count_alike(cells: DataFrame, sets: Sequence[tuple[int, int]]) -> dict[tuple[int, int], int]:
+    """For each two columns, the rows that share both values with another row."""
+    if not sets:
+        return {}
+    groups = _rule_rows(cells, [Rule(x, y, 0) for x, y in sets]).groupBy("rule", "group").agg(F.count("*").alias("n"))
+    return dict.fromkeys(sets, 0) | {sets[number]: n for number, n in groups.where("n > 1").groupBy("rule").agg(F.sum("n")).collect()}
 
 
 def search_rules(cells: DataFrame, n_columns: int, min_percent: int, broken_percent: int) -> dict[Rule, Counts]:
     """The smallest rules over at least ``min_percent`` of all rows with at most ``broken_percent`` exceptions.
 
-    Two bounds leave out rules before they are counted.  A rule has no more rows than one with fewer
-    determinants.  And of the rows that are alike with no other row in all columns of the rule, at
-    least half are exceptions, so most of a rule's rows must be alike with another row already in
-    fewer columns.
+    Three exact bounds leave out rules before they are counted over all rows.  A rule has no more
+    rows than are alike in its determinants.  Of the rows that are alike with no other row in all
+    columns of the rule, at least half are exceptions, so most of a rule's rows must be alike with
+    another row already in fewer columns.  And no part of the rows has more exceptions than all.
     """
-    least_rows = min_percent * cells.count()
+    n_rows = cells.count()
+    least_rows = min_percent * n_rows
 
     def enough_rows(n: int) -> bool:
         return n > 0 and 100 * n >= least_rows
@@ -86,27 +110,28 @@ def search_rules(cells: DataFrame, n_columns: int, min_percent: int, broken_perc
     def enough_alike(n: int) -> bool:
         return 10_000 * n >= (100 - 2 * broken_percent) * least_rows
 
-    def holding(counts: dict[Rule, Counts]) -> dict[Rule, Counts]:
-        return {r: c for r, c in counts.items() if enough_rows(c.n_rows) and 100 * c.n_broken <= broken_percent * c.n_rows}
-
     columns = range(1, n_columns + 1)
-    alone = _count(cells, [Rule(0, 0, a) for a in columns])
-    found = holding(alone)
-    open_columns = [a for a in columns if Rule(0, 0, a) not in found and enough_alike(alone[Rule(0, 0, a)].n_alike)]
-    determinants = [x for x in columns if enough_rows(alone[Rule(0, 0, x)].n_alike)]
-
-    single = _count(cells, [Rule(0, x, a) for a in open_columns for x in determinants if x != a])
-    found |= holding(single)
-
-    def possible(x: int, y: int, a: int) -> bool:
-        smaller = [single[Rule(0, x, a)], single[Rule(0, y, a)]]
-        together = single.get(Rule(0, x, y)) or single.get(Rule(0, y, x))
-        return (Rule(0, x, a) not in found and Rule(0, y, a) not in found
-                and all(enough_rows(c.n_rows) and enough_alike(c.n_alike) for c in smaller)
-                and (together is None or enough_rows(together.n_alike)))
-
-    pairs = [Rule(x, y, a) for a in open_columns for x, y in combinations([d for d in determinants if d != a], 2) if possible(x, y, a)]
-    return found | holding(_count(cells, pairs))
+    alike = {(0, 0): n_rows} | _count_alike(cells, [(0, a) for a in columns])
+
+    def holding(rules: list[Rule]) -> dict[Rule, Counts]:
+        for part in PARTS:
+            tried = _count(cells, rules, part)
+            rules = [r for r in rules if 100 * tried[r].n_broken <= broken_percent * alike[r[:2]]]
+        return {r: c for r, c in _count(cells, rules).items() if enough_rows(c.n_rows) and 100 * c.n_broken <= broken_percent * c.n_rows}
+
+    found = holding([Rule(0, 0, a) for a in columns])
+    open_columns = [a for a in columns if Rule(0, 0, a) not in found and enough_alike(alike[0, a])]
+    determinants = [x for x in columns if enough_rows(alike[0, x])]
+    alike |= _count_alike(cells, [(x, y) for x, y in combinations(columns, 2)
+                                  if x in determinants and y in {*determinants, *open_columns} or y in determinants and x in open_columns])
+
+    def possible(x: int, a: int) -> bool:
+        return x != a and enough_alike(alike[min(x, a), max(x, a)])
+
+    found |= holding([Rule(0, x, a) for a in open_columns for x in determinants if possible(x, a)])
+    return found | holding([
+        Rule(x, y, a) for a in open_columns
+        for x, y in combinations([d for d in determinants if possible(d, a) and Rule(0, d, a) not in found], 2) if enough_rows(alike[x, y])])
 
 
 def _names(rule: Rule, columns: Sequence[str]) -> tuple[str, str]:

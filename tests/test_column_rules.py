@@ -8,7 +8,7 @@ from itertools import combinations
 
 import pytest
 
-from grantlake.plans import jobs
+from grantlake.plans import column_rules, jobs
 from grantlake.plans.column_rules import find_column_rules
 from grantlake.sources.tables import read_table
 
@@ -74,6 +74,22 @@ def test_rules_equal_a_plain_comparison(spark, tmp_path, seed, n, min_percent, b
         assert all(len(v) == 1 for v in values.values())
 
 
+def test_only_rules_that_may_hold_are_counted_over_all_rows(spark, monkeypatch):
+    rng = random.Random(6)
+    # Made up for the test: the town gives the place, all else is chance.
+    rows = [(i, f"in {town}", town, rng.randrange(5), rng.random() // 0.2, rng.choice("uvwxyz")) for i in range(3000) for town in [rng.choice("abcdef")]]
+    counted, count = [], column_rules._count
+
+    def watched(cells, rules, part=1):
+        counted.extend(rules if part == 1 else [])
+        return count(cells, rules, part)
+
+    monkeypatch.setattr(column_rules, "_count", watched)
+    found = find_column_rules(spark.createDataFrame(rows, SCHEMA), "id", ["place", "town", "year", "amount", "note"]).collect()
+    assert {(r.determinants, r.dependent, r.n_rows, r.n_broken) for r in found} == {("place", "town", 3000, 0), ("town", "place", 3000, 0)}
+    assert len(counted) == 2
+
+
 def test_an_empty_table_has_no_rules(spark):
     assert find_column_rules(spark.createDataFrame([], SCHEMA), "id", ["place", "town"]).count() == 0
 
