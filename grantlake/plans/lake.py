@@ -34,9 +34,11 @@ def union_batches(frames: Sequence[DataFrame]) -> DataFrame:
     return out
 
 
-def kress_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Catalogue responses, which land in two tables."""
-    return read_table(spark, base_dir, "payloads").where("source = 'kress'").unionByName(
+def kress_payloads(spark: SparkSession, base_dir: str, payloads: DataFrame | None = None) -> DataFrame:
+    """Catalogue responses, which land in two tables; ``payloads`` is the first one, if it was read already."""
+    if payloads is None:
+        payloads = read_table(spark, base_dir, "payloads")
+    return payloads.where("source = 'kress'").unionByName(
         read_table(spark, base_dir, "kress_payloads"))
 
 
@@ -46,9 +48,10 @@ def adapter_outputs(spark: SparkSession, base_dir: str,
     def t(name: str) -> DataFrame:
         return read_table(spark, base_dir, name)
 
-    rates, payloads, giving = t("fx_rates"), t("payloads"), t("giving_rows")
-    # Every page is picked and parsed once for all page adapters.
-    pages, sites = (save(parse_latest(t(name)), name) for name in ("grant_pages", "site_pages"))
+    rates, giving = t("fx_rates"), t("giving_rows")
+    # Every page is picked and parsed once for all page adapters, and each adapter reads its own source alone.
+    pages, sites = (save(parse_latest(t(name)), name, by="source") for name in ("grant_pages", "site_pages"))
+    payloads = save(t("payloads"), "payloads", by="source")
     # Counted once for every adapter that converts at the as-of rate.
     rate_rows = count_upto(rates, MAX_BROADCAST_ROWS)
     return [
@@ -62,7 +65,7 @@ def adapter_outputs(spark: SparkSession, base_dir: str,
         api.awards_knight(payloads),
         api.awards_nasa(payloads),
         api.awards_mellon(payloads),
-        api.awards_kress(kress_payloads(spark, base_dir)),
+        api.awards_kress(kress_payloads(spark, base_dir, payloads)),
         web.awards_dfg(pages),
         web.awards_helmsley(pages),
         web.awards_templeton(pages),

@@ -5,11 +5,15 @@ from __future__ import annotations
 
 import datetime as dt
 import html as htmllib
+import os
 import re
+import time
 
 from grantlake.adapters.pages_funders import awards_dfg, awards_moore
+from grantlake.adapters.site_pages import awards_doris_duke
 from grantlake.plans import jobs
 from grantlake.plans.pages import parse_latest
+from grantlake.sinks.intermediate import save
 from tests.test_pages import _latest_pages
 from grantlake.sources.tables import read_table
 
@@ -131,3 +135,30 @@ def test_applicants_carry_person_ids_and_institutions(spark):
         assert (one["recipient_org_name"], one["recipient_org_location"], one["pi_name"]) == ("Inst", "Street", "Ann")
         assert (two["recipient_org_name"], two["named_participants"], two["grant_title"]) == \
             ("Institution Not Listed", None, "T2")
+
+
+def test_time_of_a_grant_page_grows_with_its_paragraphs(spark):
+    # Pages made up for the test.
+    site, n = "https://arts.example/grants", 12_000
+    texts = ["Awarded: Mar 5, 2020", "$1,000 over 2 years", *(f"part {i}" for i in range(n)), "<a href='/project'>Project</a>"]
+    grant = "<div class='ddcf-module--content-wysiwyg'>" + "".join(f"<p>{t}</p>" for t in texts) + "</div>"
+    index = f'<script>var grants = [["a","b","c","{site}/one"]];;</script>'
+    pages = spark.createDataFrame(
+        [(i, "dorisduke", f"{site}/{name}", html, dt.datetime(2024, 1, 1)) for i, (name, html) in enumerate(
+            [("index", index), ("one", grant), ("unlisted", "<p>text</p>")])],
+        "page_id long, source string, url string, html string, fetched_at timestamp")
+    began = time.monotonic()
+    award, = awards_doris_duke(pages).collect()
+    assert time.monotonic() - began < 30
+    assert award.grant_description == " ".join(f"part {i}" for i in range(n))
+    assert (award.award_amount, award.grant_duration, award.grant_start_date) == (1000.0, "2 years", dt.date(2020, 3, 5))
+
+
+def test_a_saved_source_is_read_without_the_others(spark):
+    rows = spark.createDataFrame([("007", 1), ("b", 2), (None, 3)], "source string, n int")
+    saved = save(rows, "by-source", by="source")
+    assert sorted(saved.select("source", "n").collect(), key=lambda r: r.n) == rows.collect()
+    for file in saved.inputFiles():
+        if "source=b" in file:
+            os.truncate(file.removeprefix("file:").replace("//", "/"), 3)
+    assert [row.n for row in saved.where("source = '007'").collect()] == [1]
