@@ -18,8 +18,7 @@ from grantlake.operators.joins import MAX_BROADCAST_ROWS, count_upto, join_dimen
 from grantlake.operators.dedupe import current_awards
 from grantlake.schema import AWARD_COLUMNS
 from grantlake.plans.pages import parse_latest
-from grantlake.sinks import jsonl
-from grantlake.sinks.intermediate import save
+from grantlake.sinks import intermediate, jsonl
 from grantlake.sources.tables import read_table
 
 # Crawl time stamped on bulk exports whose landing carries none.
@@ -42,6 +41,11 @@ def kress_payloads(spark: SparkSession, base_dir: str, payloads: DataFrame | Non
         read_table(spark, base_dir, "kress_payloads"))
 
 
+def save(pages: DataFrame, name: str) -> DataFrame:
+    """Save parsed pages, one folder per source."""
+    return intermediate.save(pages, name, by="source")
+
+
 def adapter_outputs(spark: SparkSession, base_dir: str,
                     crawled_at: dt.datetime = DEFAULT_CRAWLED_AT) -> list[DataFrame]:
     """Every adapter's canonical awards from the landed tables."""
@@ -50,8 +54,8 @@ def adapter_outputs(spark: SparkSession, base_dir: str,
 
     rates, giving = t("fx_rates"), t("giving_rows")
     # Every page is picked and parsed once for all page adapters, and each adapter reads its own source alone.
-    pages, sites = (save(parse_latest(t(name)), name, by="source") for name in ("grant_pages", "site_pages"))
-    payloads = save(t("payloads"), "payloads", by="source")
+    pages, sites = (save(parse_latest(t(name)), name) for name in ("grant_pages", "site_pages"))
+    payloads = intermediate.save(t("payloads"), "payloads", by="source")
     # Counted once for every adapter that converts at the as-of rate.
     rate_rows = count_upto(rates, MAX_BROADCAST_ROWS)
     return [
