@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from grantlake.llm import packing, token_counts, token_files
+from grantlake.llm import packing, token_counts, token_files, word_ids
 from grantlake.llm.word_ids import WordIds, default_vocabulary
 from tests.llm.rows import by_id, documents, odd_texts, prose
 
@@ -41,6 +41,18 @@ def test_counts_equal_the_tokenizer_at_every_prefix(spark, encode):
     assert len(encode(" ".join(words[:kept]))) <= 50 < len(encode(" ".join(words[:kept + 1])))
 
 
+def test_full_word_list_keeps_early_words(monkeypatch, encode):
+    monkeypatch.setattr(word_ids, "MAX_CACHED_WORDS", 100)
+    ids = WordIds(default_vocabulary())
+    ids.words(b"early words")
+    # Invented words, each met once.
+    for i in range(300):
+        late = "Neu" + "".join("abcdefghij"[int(digit)] for digit in str(i)) + "\u00e9"[:i % 2] + ")."[:i % 3]
+        found = np.frombuffer(b"".join(ids.words(late.encode())), "<u4")
+        assert found.tolist() == encode(late)
+        assert len(ids) < 110 and b"early" in ids and b"words" in ids
+
+
 def test_packing_places_every_token_once_and_wastes_little(spark, encode):
     texts = odd_texts() + [prose(i, 5 + 7 * i) for i in range(200)] + ["same text"] * 100
     rows = packing.pack_documents(documents(spark, texts), capacity=256, with_ids=True).collect()
