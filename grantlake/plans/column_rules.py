find_column_rules: read the column hashes half as often

Symptom: The search for column rules went through all awards 13 times, mostly to count rules that cannot hold.
Evidence: On 210,000 awards it read 2,729,987 rows and shuffled 378 MB. Rules without determinants took three passes, though the counts per column already decide them, and 437 larger rules were tried though the counts per pair of columns rule out most.
Fix: The counts per column and per pair now also give the number and size of the groups. They decide the rules without determinants and bound the exceptions of all others, so 81 rules are left to count or try. Row and exception counts of the rules found are as before.
Effect: at 1 GB of input CPU 926 -> 721 s, shuffle 4.89 -> 3.03 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 1.86 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 8068 -> 5237 s, shuffle 30.40 -> 18.85 GB, spill 13.22 -> 9.63 GB, read 22.23 -> 12.99 GB, longest task 169 -> 156 s, peak JVM execution memory of a task 1510 -> 1510 MB; with hot keys, at 1 GB of input CPU 1029 -> 734 s, shuffle 5.64 -> 3.37 GB, spill 0.00 -> 0.00 GB, read 3.61 -> 1.86 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -8,8 +8,9 @@ one already determines the column, and where counts of the smaller sets leave it
 from __future__ import annotations
 
 import json
+import math
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import combinations
 from typing import NamedTuple
 
@@ -37,6 +38,15 @@ class Counts(NamedTuple):
     n_broken: int   # the fewest of them to leave out so that the rule has no exception
 
 
+class Groups(NamedTuple):
+    """Rows without nulls in two columns, grouped by their values there."""
+    n_rows: int
+    n_alike: int     # rows that share both values with another row
+    n_usual: int     # rows of the largest group
+    n_groups: int
+    squares: float   # sum of the groups' squared numbers of rows
+
+
 def hashed_cells(rows: DataFrame, row_id: str, columns: Sequence[str]) -> DataFrame:
     """``row_id`` and ``cells``: a 64-bit hash of each column's value, null for null, after a constant.
 
@@ -85,24 +95,39 @@ def _count(cells: DataFrame, rules: Sequence[Rule], part: int = 1) -> dict[Rule,
     return {rule: Counts(0, 0) for rule in rules} | {rules[number]: Counts(*counts) for number, *counts in found}
 
 
-def _count_alike(cells: DataFrame, sets: Sequence[tuple[int, int]]) -> dict[tuple[int, int], int]:
-    """For each two columns, the rows that share both values with another row."""
+def _count_alike(cells: DataFrame, sets: Sequence[tuple[int, int]]) -> dict[tuple[int, int], Groups]:
+    """For each two columns, how many rows are alike in both, and in how many groups."""
     if not sets:
         return {}
+    n = F.col("n")
     groups = _rule_rows(cells, [Rule(x, y, 0) for x, y in sets]).groupBy("rule", "group").agg(F.count("*").alias("n"))
-    return dict.fromkeys(sets, 0) | {sets[number]: n for number, n in groups.where("n > 1").groupBy("rule").agg(F.sum("n")).collect()}
+    found = groups.groupBy("rule").agg(F.sum(n), F.sum(F.when(n > 1, n).otherwise(0)), F.max(n), F.count("*"), F.sum(n.cast("double") * n)).collect()
+    return dict.fromkeys(sets, Groups(0, 0, 0, 0, 0.0)) | {sets[number]: Groups(*counts) for number, *counts in found}
+
+
+def _bounds(rule: Rule, alike: Mapping[tuple[int, int], Groups]) -> Counts:
+    """The most rows that a rule can have and the fewest that can break it, from counts of two columns each."""
+    known, *parts = (alike[min(pair), max(pair)] for pair in combinations(rule, 2))
+    n_rows = sum(part.n_rows for part in parts) - alike[0, rule.dependent].n_rows  # at least so many have no null
+    # Each group keeps one value.  Every other value breaks the rule in at least one row.
+    n_values = max(n_rows - part.n_rows + part.n_groups for part in parts)
+    # By the Cauchy-Schwarz inequality, the values kept have no more rows than this.  The margin is for rounding.
+    n_kept = math.sqrt(known.n_groups * min(part.squares for part in parts)) * (1 + 1e-6)
+    return Counts(min(known.n_alike, *(part.n_rows for part in parts)), max(0, n_values - known.n_groups, math.ceil(n_rows - n_kept)))
 
 
 def search_rules(cells: DataFrame, n_columns: int, min_percent: int, broken_percent: int) -> dict[Rule, Counts]:
     """The smallest rules over at least ``min_percent`` of all rows with at most ``broken_percent`` exceptions.
 
-    Three exact bounds leave out rules before they are counted over all rows.  A rule has no more
+    Exact bounds leave out rules before they are counted over all rows.  A rule has no more
     rows than are alike in its determinants.  Of the rows that are alike with no other row in all
     columns of the rule, at least half are exceptions, so most of a rule's rows must be alike with
-    another row already in fewer columns.  And no part of the rows has more exceptions than all.
+    another row already in fewer columns.  Few groups cannot hold many values without exceptions
+    (see ``_bounds``).  And no part of the rows has more exceptions than all.
     """
-    n_rows = cells.count()
-    least_rows = min_percent * n_rows
+    columns = range(1, n_columns + 1)
+    alike = _count_alike(cells, [(0, a) for a in (0, *columns)])
+    least_rows = min_percent * alike[0, 0].n_rows
 
     def enough_rows(n: int) -> bool:
         return n > 0 and 100 * n >= least_rows
@@ -110,28 +135,38 @@ def search_rules(cells: DataFrame, n_columns: int, min_percent: int, broken_perc
     def enough_alike(n: int) -> bool:
         return 10_000 * n >= (100 - 2 * broken_percent) * least_rows
 
-    columns = range(1, n_columns + 1)
-    alike = {(0, 0): n_rows} | _count_alike(cells, [(0, a) for a in columns])
+    def few_broken(n_broken: int, n_rows: int) -> bool:
+        return 100 * n_broken <= broken_percent * n_rows
 
-    def holding(rules: list[Rule]) -> dict[Rule, Counts]:
-        for part in PARTS:
-            tried = _count(cells, rules, part)
-            rules = [r for r in rules if 100 * tried[r].n_broken <= broken_percent * alike[r[:2]]]
-        return {r: c for r, c in _count(cells, rules).items() if enough_rows(c.n_rows) and 100 * c.n_broken <= broken_percent * c.n_rows}
+    def holding(counts: dict[Rule, Counts]) -> dict[Rule, Counts]:
+        return {r: c for r, c in counts.items() if enough_rows(c.n_rows) and few_broken(c.n_broken, c.n_rows)}
 
-    found = holding([Rule(0, 0, a) for a in columns])
-    open_columns = [a for a in columns if Rule(0, 0, a) not in found and enough_alike(alike[0, a])]
-    determinants = [x for x in columns if enough_rows(alike[0, x])]
+    def search(rules: list[Rule], untried: int = 0) -> dict[Rule, Counts]:
+        """The rules that hold.  Up to ``untried`` rules are counted over all rows without a trial."""
+        bounds = {r: _bounds(r, alike) for r in rules}
+        rules = list(holding(bounds))
+        for part in PARTS:
+            if len(rules) > untried:
+                tried = _count(cells, rules, part)
+                rules = [r for r in rules if few_broken(tried[r].n_broken, bounds[r].n_rows)]
+        return holding(_count(cells, rules))
+
+    # Without determinants, all rows but those with the most frequent value are exceptions.
+    found = holding({Rule(0, 0, a): Counts(alike[0, a].n_rows, alike[0, a].n_rows - alike[0, a].n_usual)
+                     for a in columns if alike[0, a].n_rows > 1})
+    open_columns = [a for a in columns if Rule(0, 0, a) not in found and enough_alike(alike[0, a].n_alike)]
+    determinants = [x for x in columns if enough_rows(alike[0, x].n_alike)]
     alike |= _count_alike(cells, [(x, y) for x, y in combinations(columns, 2)
                                   if x in determinants and y in {*determinants, *open_columns} or y in determinants and x in open_columns])
 
     def possible(x: int, a: int) -> bool:
-        return x != a and enough_alike(alike[min(x, a), max(x, a)])
+        return x != a and enough_alike(alike[min(x, a), max(x, a)].n_alike)
 
-    found |= holding([Rule(0, x, a) for a in open_columns for x in determinants if possible(x, a)])
-    return found | holding([
+    # With one determinant, few rules within the bounds fail, so a trial saves little.
+    found |= search([Rule(0, x, a) for a in open_columns for x in determinants if possible(x, a)], untried=RULES_AT_ONCE)
+    return found | search([
         Rule(x, y, a) for a in open_columns
-        for x, y in combinations([d for d in determinants if possible(d, a) and Rule(0, d, a) not in found], 2) if enough_rows(alike[x, y])])
+        for x, y in combinations([d for d in determinants if possible(d, a) and Rule(0, d, a) not in found], 2) if enough_rows(alike[x, y].n_alike)])
 
 
 def _names(rule: Rule, columns: Sequence[str]) -> tuple[str, str]:

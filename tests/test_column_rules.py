@@ -90,6 +90,38 @@ def test_only_rules_that_may_hold_are_counted_over_all_rows(spark, monkeypatch):
     assert len(counted) == 2
 
 
+def test_columns_pairs_and_rules_of_one_determinant_take_a_pass_each(spark, monkeypatch):
+    passes, rule_rows = [], column_rules._rule_rows
+
+    def watched(cells, rules, *keep, part=1):
+        passes.append(len(rules))
+        return rule_rows(cells, rules, *keep, part=part)
+
+    monkeypatch.setattr(column_rules, "_rule_rows", watched)
+    # Made up for the test: the town gives the place, all else is independent of it.  A trial ends the rules of two determinants.
+    rows = [(i, f"in {i % 7}", str(i % 7), i % 5, float(i % 3), str(i % 11)) for i in range(2310)]
+    found = find_column_rules(spark.createDataFrame(rows, SCHEMA), "id", ["place", "town", "year", "amount", "note"]).collect()
+    assert {(r.determinants, r.dependent) for r in found} == {("place", "town"), ("town", "place")}
+    assert passes == [6, 10, 2, 7]
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_bounds_hold_for_every_rule(spark, seed):
+    rng = random.Random(seed)
+    # Made up for the test: columns of few and of many values, some mostly null, some that follow from others.
+    rows = []
+    for _ in range(rng.choice([1, 7, 60, 400])):
+        a, b = rng.randrange(1, 4), rng.randrange(1, 60)
+        rows.append([0, *[v if rng.random() < share else None for v, share in ((a, 0.9), (b, 1), (a * b, 0.3), (b % 5, 0.7), (1, 0.8))]])
+    cells = spark.createDataFrame([(r,) for r in rows], "cells array<bigint>")
+    pairs = [(0, 0), *combinations(range(6), 2)]
+    alike = column_rules._count_alike(cells, pairs)
+    rules = [column_rules.Rule(x, y, a) for x, y in pairs[1:] for a in range(1, 6) if a not in (x, y)]
+    for rule, counts in column_rules._count(cells, rules).items():
+        bounds = column_rules._bounds(rule, alike)
+        assert counts.n_rows <= bounds.n_rows and counts.n_broken >= bounds.n_broken
+
+
 def test_an_empty_table_has_no_rules(spark):
     assert find_column_rules(spark.createDataFrame([], SCHEMA), "id", ["place", "town"]).count() == 0
 
