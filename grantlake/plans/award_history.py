release_changes: compare versions by short values, shuffled once

Symptom: Listing the changes between two releases shuffled every award in full, and twice.
Evidence: On 210,000 awards (43 MB) it wrote 324 MB of shuffle and read 379 MB. Each of the two joins had a scan and a shuffle of its own, with descriptions, participants and source records in full.
Fix: Texts and lists of 64 characters or more are compared by their SHA-256 digest, taken where the rows are read. Both joins use one shuffle of these contents. Grants without an earlier version are spread over tasks instead of meeting under a null key.
Effect: at 1 GB of input CPU 290 -> 271 s, shuffle 3.23 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.44 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 174 -> 178 MB; at 6 GB of input CPU 931 -> 755 s, shuffle 19.56 -> 4.98 GB, spill 0.00 -> 0.00 GB, read 5.12 -> 2.67 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 241 -> 141 MB; with hot keys, at 1 GB of input CPU 347 -> 270 s, shuffle 3.23 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.44 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 174 -> 178 MB.

@@ -53,6 +53,12 @@ def award_revisions(awards: DataFrame) -> DataFrame:
                          "c.old_text", "c.new_text", "c.old_number", "c.new_number"))
 
 
+def _short(field: str, kind: str) -> Column:
+    """The field's value, or its SHA-256 digest where that is shorter; equal where the values are equal."""
+    text = F.col(field) if kind == "string" else F.to_json(field, {"ignoreNullFields": "false"})
+    return F.when(F.length(text) < 64, text).otherwise(F.sha2(text, 256)).alias(field)
+
+
 def release_changes(awards: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """``grant_id``, ``change``, ``record_id``, ``previous_record_id`` and ``changed_fields`` of every grant
     that was added or updated between two releases.
@@ -65,16 +71,20 @@ def release_changes(awards: DataFrame, start: dt.date, end: dt.date) -> DataFram
     def last_before(day: dt.date) -> Column:
         return F.max(F.when(F.to_date(F.to_utc_timestamp("_crawled_at", F.current_timezone())) < F.lit(day), landing))["record_id"]
 
-    # Only ids are grouped, so the wide rows move once, and only for grants with a new landing.
+    # Only ids are grouped.  Long values are compared by digest, so that no long text is shuffled.
     versions = awards.where("grant_id is not null").groupBy("grant_id").agg(
         last_before(end).alias("record_id"), last_before(start).alias("previous_record_id"))
     versions = versions.where("record_id is not null and not record_id <=> previous_record_id")
-    fields = sorted(set(awards.columns) - {"record_id", "grant_id", "_crawled_at"})
-    later = awards.select("record_id", F.struct(*fields).alias("new"))
-    earlier = awards.select(F.col("record_id").alias("previous_record_id"), F.struct(*fields).alias("old"))
-    compared = versions.join(later, "record_id").join(earlier, "previous_record_id", "left")
-    differing = F.array_compact(F.array(*[F.when(~F.equal_null(f"old.{name}", f"new.{name}"), F.lit(name)) for name in fields]))
+    kinds = {name: kind for name, kind in sorted(awards.dtypes) if name not in _LANDING}
+    contents = awards.select("record_id", F.struct(*[
+        _short(name, kind) if kind == "string" or "<" in kind else name for name, kind in kinds.items()]).alias("fields"))
+    # Both joins read one shuffle of the contents.  Grants without an earlier version find none, but are
+    # dealt out by their later one, since under a null key they would all meet in one task.
     added = F.col("previous_record_id").isNull()
+    with_earlier = versions.alias("version").join(contents.alias("old"), ~added & (
+        F.coalesce("previous_record_id", "version.record_id") == F.col("old.record_id")), "left")
+    compared = with_earlier.join(contents.alias("new"), F.col("version.record_id") == F.col("new.record_id"))
+    differing = F.array_compact(F.array(*[F.when(~F.equal_null(f"old.fields.{name}", f"new.fields.{name}"), F.lit(name)) for name in kinds]))
     return compared.select(
-        "grant_id", F.when(added, "added").otherwise("updated").alias("change"), "record_id", "previous_record_id",
+        "grant_id", F.when(added, "added").otherwise("updated").alias("change"), "version.record_id", "previous_record_id",
         F.when(~added, differing).alias("changed_fields")).where("change = 'added' or size(changed_fields) > 0")
